@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mapledger import config
-from mapledger.plans import fact, intake, layers, rollup
+from mapledger.operators import roster
+from mapledger.plans import fact, geo_reports, intake, layers, reports, rollup
 from mapledger.sources import snapshot, tables
 
 
@@ -118,3 +118,157 @@ def daily_points(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_bboxes(spark: SparkSession, root: str) -> DataFrame:
     return layers.daily_bboxes(fact.report_rows(spark, root))
+
+
+# --- reports on the fact table ---------------------------------------------
+
+def dataset_profile(spark: SparkSession, root: str) -> DataFrame:
+    return reports.dataset_profile(fact.rollup_snapshot(spark, root))
+
+
+def chapter_engagement(spark: SparkSession, root: str) -> DataFrame:
+    roster_rows = roster.valid_roster(tables.read_members(spark, root))
+    return reports.chapter_engagement(roster_rows, fact.report_rows(spark, root))
+
+
+def hashtag_counts(spark: SparkSession, root: str) -> DataFrame:
+    return reports.hashtag_counts(fact.report_rows(spark, root))
+
+
+def monthly_activity(spark: SparkSession, root: str) -> DataFrame:
+    return reports.monthly_activity(fact.report_rows(spark, root))
+
+
+def recent_monthly_activity(spark: SparkSession, root: str) -> DataFrame:
+    return reports.recent_monthly_activity(fact.report_rows(spark, root))
+
+
+def period_participation(spark: SparkSession, root: str) -> DataFrame:
+    return reports.period_participation(fact.report_rows(spark, root))
+
+
+def period_object_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    return reports.period_object_breakdown(fact.report_rows(spark, root))
+
+
+def top_chapters(spark: SparkSession, root: str) -> DataFrame:
+    return reports.top_chapters(fact.report_rows(spark, root))
+
+
+def top_home_countries(spark: SparkSession, root: str) -> DataFrame:
+    return reports.top_home_countries(fact.report_rows(spark, root))
+
+
+def edit_concentration(spark: SparkSession, root: str) -> DataFrame:
+    return reports.edit_concentration(fact.report_rows(spark, root))
+
+
+def monthly_totals(spark: SparkSession, root: str) -> DataFrame:
+    return reports.monthly_totals(fact.report_rows(spark, root))
+
+
+def active_contributors(spark: SparkSession, root: str) -> DataFrame:
+    return reports.active_contributors(fact.report_rows(spark, root))
+
+
+def monthly_chapters_rolling(spark: SparkSession, root: str) -> DataFrame:
+    return reports.monthly_chapters_rolling(fact.report_rows(spark, root))
+
+
+def monthly_mappers_rolling(spark: SparkSession, root: str) -> DataFrame:
+    return reports.monthly_mappers_rolling(fact.report_rows(spark, root))
+
+
+def editor_tool_usage(spark: SparkSession, root: str) -> DataFrame:
+    return reports.editor_tool_usage(fact.report_rows(spark, root))
+
+
+def hashtag_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
+    return reports.hashtag_monthly_trend(fact.report_rows(spark, root))
+
+
+def mapper_activity_summary(spark: SparkSession, root: str) -> DataFrame:
+    return reports.mapper_activity_summary(fact.report_rows(spark, root))
+
+
+def chapter_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    return reports.chapter_leaderboard(fact.report_rows(spark, root))
+
+
+def top_mappers_per_chapter(spark: SparkSession, root: str) -> DataFrame:
+    return reports.top_mappers_per_chapter(fact.report_rows(spark, root))
+
+
+def cohort_monthly_retention(spark: SparkSession, root: str) -> DataFrame:
+    return reports.cohort_monthly_retention(fact.report_rows(spark, root))
+
+
+def chapter_monthly_activity(spark: SparkSession, root: str) -> DataFrame:
+    return reports.chapter_monthly_activity(fact.report_rows(spark, root))
+
+
+def campus_distance_by_chapter(spark: SparkSession, root: str) -> DataFrame:
+    return reports.campus_distance_by_chapter(fact.report_rows(spark, root))
+
+
+def approx_daily_mappers(spark: SparkSession, root: str) -> DataFrame:
+    return reports.approx_daily_mappers(fact.report_rows(spark, root))
+
+
+# --- reports on fact rows tagged with their edited country -----------------
+
+def geo_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows joined to the countries containing their centroids."""
+    return geo_reports.geo_rows(fact.report_rows(spark, root), tables.read_boundaries(spark, root))
+
+
+def tag_edit_countries(spark: SparkSession, root: str) -> DataFrame:
+    return geo_reports.tag_edit_countries(fact.report_rows(spark, root), tables.read_boundaries(spark, root))
+
+
+def top_edited_countries(spark: SparkSession, root: str) -> DataFrame:
+    return geo_reports.top_edited_countries(geo_rows(spark, root))
+
+
+def top_country_chapters(spark: SparkSession, root: str) -> DataFrame:
+    return geo_reports.top_country_chapters(geo_rows(spark, root))
+
+
+def median_campus_distance(spark: SparkSession, root: str) -> DataFrame:
+    return geo_reports.median_campus_distance(geo_rows(spark, root))
+
+
+def monthly_gender_activity(spark: SparkSession, root: str) -> DataFrame:
+    return geo_reports.monthly_gender_activity(geo_rows(spark, root))
+
+
+def monthly_gender_mappers_pivot(spark: SparkSession, root: str) -> DataFrame:
+    return geo_reports.monthly_gender_mappers_pivot(geo_rows(spark, root))
+
+
+def gender_totals(spark: SparkSession, root: str) -> DataFrame:
+    return geo_reports.gender_totals(geo_rows(spark, root))
+
+
+def continent_daily_mappers(spark: SparkSession, root: str) -> DataFrame:
+    return geo_reports.continent_daily_mappers(geo_rows(spark, root))
+
+
+def continent_cumulative_features(spark: SparkSession, root: str) -> DataFrame:
+    return geo_reports.continent_cumulative_features(geo_rows(spark, root))
+
+
+def edits_per_country(spark: SparkSession, root: str) -> DataFrame:
+    return geo_reports.edits_per_country(geo_rows(spark, root))
+
+
+def country_monthly_activity(spark: SparkSession, root: str) -> DataFrame:
+    return geo_reports.country_monthly_activity(geo_rows(spark, root))
+
+
+def home_vs_edit_country(spark: SparkSession, root: str) -> DataFrame:
+    return geo_reports.home_vs_edit_country(geo_rows(spark, root))
+
+
+def approx_campus_distance_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return geo_reports.approx_campus_distance_quantiles(geo_rows(spark, root))
