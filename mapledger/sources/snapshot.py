@@ -56,6 +56,9 @@ def read_snapshot(spark: SparkSession, root: str, ds: str | None = None,
     df = spark.read.option("basePath", root).parquet(root)
     if ds is not None:
         df = df.where(F.col("ds") == F.lit(ds))
+    # Partition discovery types ``ds`` as a date; the column is text.
+    df = df.withColumn("ds", F.date_format(F.col("ds"), "yyyy-MM-dd")
+                       if dict(df.dtypes).get("ds") == "date" else F.col("ds"))
     if with_filename:
         df = df.withColumn("source_file", F.col("_metadata.file_path"))
     return df
