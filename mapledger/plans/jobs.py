@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapledger.operators import roster
-from mapledger.plans import fact, geo_reports, intake, layers, reports, rollup
+from mapledger import config
+from mapledger.plans import export, fact, geo_reports, intake, layers, reports, rollup, tiles
 from mapledger.sources import snapshot, tables
 
 
@@ -272,3 +273,53 @@ def home_vs_edit_country(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_campus_distance_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return geo_reports.approx_campus_distance_quantiles(geo_rows(spark, root))
+
+
+# --- tiles, exports and snapshots --------------------------------------------
+
+def _tile_assignments(spark: SparkSession, root: str) -> DataFrame:
+    r = fact.report_rows(spark, root)
+    return tiles.tile_assignments(layers.weekly_tile_summary(r), layers.daily_tile_summary(r),
+                                  layers.daily_points(r), layers.daily_bboxes(r))
+
+
+def tile_pyramid(spark: SparkSession, root: str) -> DataFrame:
+    """Write tile assignments by layer and zoom, then summarise per tile."""
+    out = f"{fact.snapshot_root(spark, root).rsplit('/', 1)[0]}/tiles"
+    (_tile_assignments(spark, root).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("layer", "z").parquet(out))
+    written = spark.read.parquet(out).withColumn("z", F.col("z").cast("int"))
+    return tiles.tile_pyramid(written).select("layer", "z", "x", "y", "features", "all_feats")
+
+
+def merge_tile_layers(spark: SparkSession, root: str) -> DataFrame:
+    return tiles.merge_tile_layers(tiles.tile_pyramid(_tile_assignments(spark, root)))
+
+
+def export_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """Write all dashboard files from the snapshot; return the manifest."""
+    out = f"{fact.snapshot_root(spark, root).rsplit('/', 1)[0]}/dashboard"
+    return export.export_dashboard(spark, fact.report_rows(spark, root), out)
+
+
+def decode_rollup_geometry(spark: SparkSession, root: str) -> DataFrame:
+    return export.decode_rollup_geometry(fact.rollup_snapshot(spark, root))
+
+
+def snapshot_series_counts(spark: SparkSession, root: str,
+                           days=("2024-10-06", "2024-10-13", "2024-10-20")) -> DataFrame:
+    """Three weekly full snapshots in one partitioned table, counted per ds.
+
+    Each snapshot is rebuilt from the changesets created before its day ends,
+    written as its own partition (rewriting it replaces only it), and the
+    table is read back with all partitions.
+    """
+    config.ship_package(spark)
+    cs, hist, members = fact.inputs(spark, root)
+    out = f"{fact.snapshot_root(spark, root).rsplit('/', 1)[0]}/series"
+    for d in days:
+        upto = cs.where(F.col("created_at") < F.date_add(F.lit(d).cast("date"), 1).cast("timestamp_ntz"))
+        snapshot.write_snapshot(rollup.build_rollup(upto, hist, members, d), out)
+    allp = snapshot.read_snapshot(spark, out).where(F.col("ds").isin(*days))
+    return (allp.groupBy("ds").agg(F.count(F.lit(1)).alias("row_count"),
+                                   F.sum(F.col("new_features") + F.col("edited_features")).alias("all_feats")))
