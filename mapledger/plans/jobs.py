@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from mapledger.operators import roster
 from mapledger import config
-from mapledger.plans import export, fact, geo_reports, intake, layers, reports, rollup, tiles
+from mapledger.plans import analytics, export, fact, geo_reports, intake, layers, reports, rollup, tiles
 from mapledger.sources import snapshot, tables
 
 
@@ -323,3 +323,33 @@ def snapshot_series_counts(spark: SparkSession, root: str,
     allp = snapshot.read_snapshot(spark, out).where(F.col("ds").isin(*days))
     return (allp.groupBy("ds").agg(F.count(F.lit(1)).alias("row_count"),
                                    F.sum(F.col("new_features") + F.col("edited_features")).alias("all_feats")))
+
+
+# --- analyses ------------------------------------------------------------------
+
+def active_tile_regions(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.active_tile_regions(fact.report_rows(spark, root))
+
+
+def co_mapping_groups(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.co_mapping_groups(fact.report_rows(spark, root))
+
+
+def hotspot_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.hotspot_clusters(fact.report_rows(spark, root))
+
+
+def approx_hashtag_heavy_hitters(spark: SparkSession, root: str) -> DataFrame:
+    config.ship_package(spark)
+    return analytics.approx_hashtag_heavy_hitters(fact.report_rows(spark, root))
+
+
+def contributor_churn_model(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.contributor_churn_model(fact.report_rows(spark, root))
+
+
+def changeset_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
+    cs, hist, members = fact.inputs(spark, root)
+    geom = rollup.changeset_geometry(cs, members)
+    mcs = rollup.member_changesets(geom, rollup.changeset_totals(hist, geom))
+    return analytics.changeset_anomaly_scores(mcs, cs)
