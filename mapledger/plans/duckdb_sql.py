@@ -510,3 +510,10 @@ SELECT country AS home_country, edit_A3, count(*) AS row_count, count(DISTINCT u
   CAST(sum(all_feats) AS BIGINT) AS all_feats, coalesce(country = min(edit_country), false) AS is_local
 FROM geo GROUP BY country, edit_A3
 """
+
+STREAM_DAILY_ACTIVITY = _with("x AS (SELECT 1)") + """
+SELECT _day AS day, CAST(sum(all_feats) AS BIGINT) AS all_feats, CAST(sum(buildings) AS BIGINT) AS buildings,
+  CAST(sum(highways) AS BIGINT) AS highways, CAST(sum(amenities) AS BIGINT) AS amenities,
+  count(DISTINCT uid) AS users, count(DISTINCT chapter_id) AS chapters
+FROM r GROUP BY _day
+"""

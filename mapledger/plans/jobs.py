@@ -353,3 +353,43 @@ def changeset_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
     geom = rollup.changeset_geometry(cs, members)
     mcs = rollup.member_changesets(geom, rollup.changeset_totals(hist, geom))
     return analytics.changeset_anomaly_scores(mcs, cs)
+
+
+# --- streaming ingest --------------------------------------------------------------
+
+def _stream_dirs(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
+    base = fact.snapshot_root(spark, root).rsplit("/", 1)[0]
+    return f"{base}/streams/{name}/out", f"{base}/streams/{name}/checkpoint"
+
+
+def stream_changeset_intake(spark: SparkSession, root: str) -> DataFrame:
+    """Run the streaming intake over all available files; return accepted rows."""
+    from mapledger.streaming import intake as stream_intake
+    out, ck = _stream_dirs(spark, root, "changeset_intake")
+    stream_intake.run_changeset_intake(spark, tables.table_path(root, "changesets"), out, ck)
+    return stream_intake.read_accepted(spark, out)
+
+
+def _incremental(spark: SparkSession, root: str):
+    from mapledger.streaming import rollup as stream_rollup
+    config.ship_package(spark)
+    out, ck = _stream_dirs(spark, root, "rollup")
+    return stream_rollup.run_incremental_rollup(
+        spark, tables.table_path(root, "changesets"), tables.table_path(root, "planet_history"),
+        tables.read_members(spark, root), out, ck)
+
+
+def stream_member_changesets(spark: SparkSession, root: str) -> DataFrame:
+    return _incremental(spark, root).member_changesets()
+
+
+def stream_daily_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return _incremental(spark, root).facts()
+
+
+def stream_daily_activity(spark: SparkSession, root: str) -> DataFrame:
+    return _incremental(spark, root).daily_activity()
+
+
+def stream_hashtag_counts(spark: SparkSession, root: str) -> DataFrame:
+    return _incremental(spark, root).hashtag_counts()
