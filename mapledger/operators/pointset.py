@@ -97,11 +97,21 @@ def distinct_points(df: DataFrame, keys: list[str], lon: str, lat: str) -> DataF
             .dropDuplicates([*keys, "lon", "lat"]))
 
 
+def exact_mean(col: str):
+    """Mean of a coordinate column that does not depend on summation order.
+
+    Degrees fit ``DECIMAL(38,18)`` with room for 10^17 terms; a decimal sum is
+    exact, so the same point set always yields the same bits, whatever the
+    partitioning or the order rows arrive in.
+    """
+    return F.avg(F.col(col).cast("decimal(38,18)")).cast("double")
+
+
 def centroids(points: DataFrame, keys: list[str]) -> DataFrame:
     """Plain mean of each group's distinct points, with the point count."""
     return points.groupBy(*keys).agg(
-        F.avg("lon").alias("centroid_lon"),
-        F.avg("lat").alias("centroid_lat"),
+        exact_mean("lon").alias("centroid_lon"),
+        exact_mean("lat").alias("centroid_lat"),
         F.count(F.lit(1)).alias("distinct_points"))
 
 

@@ -164,7 +164,8 @@ d AS (SELECT DISTINCT ON (id) * FROM changesets),
 b AS (
   SELECT date_trunc('month', created_at)::DATE AS month_start, count(*) AS changesets,
     count_if(min_lat IS NULL AND min_lon IS NULL AND max_lat IS NULL AND max_lon IS NULL) AS null_box,
-    count_if(min_lat IS NOT NULL AND (min_lat = max_lat OR min_lon = max_lon)) AS flat_box,
+    count_if(min_lat IS NOT NULL AND min_lon IS NOT NULL AND max_lat IS NOT NULL AND max_lon IS NOT NULL
+      AND (min_lat = max_lat OR min_lon = max_lon)) AS flat_box,
     count_if({_HAVERSINE.format(lon1="min_lon", lat1="min_lat", lon2="max_lon", lat2="max_lat")} >= 1000) AS oversized_box,
     count_if(is_open) AS open_changesets,
     count_if(created_at <= TIMESTAMP '2015-01-01 00:00:00') AS before_cutoff

@@ -52,7 +52,9 @@ def bbox_quality_report(changesets: DataFrame, max_km: float = 1000.0,
                                                               .alias("_distinct_rows"))
     box_null = F.col("min_lat").isNull() & F.col("min_lon").isNull() \
         & F.col("max_lat").isNull() & F.col("max_lon").isNull()
-    flat = ~box_null & ((F.col("min_lat") == F.col("max_lat")) | (F.col("min_lon") == F.col("max_lon")))
+    present = F.col("min_lat").isNotNull() & F.col("min_lon").isNotNull() \
+        & F.col("max_lat").isNotNull() & F.col("max_lon").isNotNull()
+    flat = present & ((F.col("min_lat") == F.col("max_lat")) | (F.col("min_lon") == F.col("max_lon")))
     diam = geo.great_circle_km(F.col("min_lon"), F.col("min_lat"), F.col("max_lon"), F.col("max_lat"))
     dedup = intake.distinct_by_key(changesets, ["id"])
     per_id = dedup.groupBy(month.alias("month_start")).agg(

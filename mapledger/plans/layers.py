@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mapledger.functions import dates, geo
+from mapledger.operators.pointset import exact_mean
 from mapledger.operators.windows import trailing_avg
 from mapledger.plans.fact import with_centroid_coords
 
@@ -51,7 +52,7 @@ def chapter_tile_activity(r: DataFrame, zoom: int = 8, with_mappers: bool = Fals
     lvl2 = lvl1.groupBy(*keys).agg(
         F.sum("amenities").alias("amenities"), F.sum("buildings").alias("buildings"),
         F.sum("highways").alias("highways"), F.sum("all_feats").alias("all_feats"),
-        F.avg("lon").alias("lon"), F.avg("lat").alias("lat"))
+        exact_mean("lon").alias("lon"), exact_mean("lat").alias("lat"))
     if with_mappers:
         mappers = base.groupBy(*keys).agg(F.count_distinct("uid").alias("mappers"))
         cond = [lvl2[k].eqNullSafe(mappers[k]) for k in keys]
@@ -94,7 +95,7 @@ def tile_summary(r: DataFrame, period, zooms: list[int]) -> DataFrame:
         F.min("chapter_id").alias("chapter_id"), F.sum("all_feats").alias("all_feats"))
     lvl2 = lvl1.groupBy(*keys).agg(
         F.min("chapter_id").alias("chapter_id"), F.sum("all_feats").alias("all_feats"),
-        F.avg("lon").alias("lon"), F.avg("lat").alias("lat"))
+        exact_mean("lon").alias("lon"), exact_mean("lat").alias("lat"))
     return lvl2.select(F.col("zoom").cast("int").alias("zoom"), "chapter_id",
                        dates.epoch_seconds(F.col("_start")).alias("timestamp"),
                        "all_feats", "lon", "lat")

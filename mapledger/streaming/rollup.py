@@ -112,13 +112,13 @@ class IncrementalRollup:
         tags.write.mode("overwrite").partitionBy("bucket").parquet(self.path("hashtag_counts"))
 
         ubuckets = [r["ubucket"] for r in cs.select(_bucket("uid").alias("ubucket")).distinct().collect()]
-        all_mcs = self.member_changesets(with_buckets=True)
+        all_mcs = self._read("member_changesets", mcs.schema)
         facts = rollup.daily_rollup(all_mcs.where(F.col("ubucket").isin(ubuckets)).drop("bucket", "ubucket"),
                                     self.members, "").drop("ds").withColumn("ubucket", _bucket("uid"))
         facts.write.mode("overwrite").partitionBy("ubucket").parquet(self.path("facts"))
 
         days = cs.select(F.to_date("created_at").alias("day")).distinct()
-        r = fact.with_totals(self._read("facts").join(days.withColumnRenamed("day", "_day"), "_day", "left_semi"))
+        r = fact.with_totals(self._read("facts", facts.schema).join(days.withColumnRenamed("day", "_day"), "_day", "left_semi"))
         daily = layers.daily_activity(r).select("day", *layers.MEASURES)
         daily.write.mode("overwrite").partitionBy("day").parquet(self.path("daily_activity"))
 
