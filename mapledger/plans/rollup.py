@@ -152,8 +152,23 @@ def snapshot_name(changesets: DataFrame) -> str:
     return day.isoformat() if isinstance(day, dt.date) else str(day)
 
 
+def partition_by_group(member_cs: DataFrame) -> DataFrame:
+    """Shuffle per-changeset rows by (uid, quadkey, _day) once and cut lineage.
+
+    The rollup reads its input in five branches (sums, sample ids, tools,
+    centroids, hulls). A reliable checkpoint in the shared checkpoint folder
+    keeps the hash partitioning, so every branch and every join back to the
+    group rows runs without another shuffle, the upstream joins run once,
+    and a lost executor re-reads the checkpoint instead of recomputing them.
+    """
+    # An explicit partition count is not coalesced by adaptive execution, so
+    # the checkpoint reports a hash partitioning the later stages can reuse.
+    n = int(member_cs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return member_cs.repartition(n, *KEYS).checkpoint()
+
+
 def daily_rollup(member_cs: DataFrame, members: DataFrame, ds: str,
-                 hull_chunk: int = 1024) -> DataFrame:
+                 hull_chunk: int = 1024, partitioned: bool = False) -> DataFrame:
     """Fact table rows per (uid, quadkey, _day) with roster columns and ``ds``.
 
     Counters and ``sum_edits`` are sums; ``total_changesets`` counts ids;
@@ -162,8 +177,11 @@ def daily_rollup(member_cs: DataFrame, members: DataFrame, ds: str,
     counts changesets per editor. The group's distinct centres give the WKB
     centroid (plain mean) and convex hull. ``km_to_university`` is the
     great-circle distance from the chapter's campus to the centroid.
+
+    With ``partitioned`` the input is already hash-partitioned by the group
+    keys (see :func:`partition_by_group`).
     """
-    m = member_cs.repartition(*KEYS)
+    m = member_cs if partitioned else member_cs.repartition(*KEYS)
 
     sums = m.groupBy(*KEYS).agg(
         *[F.sum(c).alias(c) for c in schemas.COUNTERS],
@@ -229,5 +247,5 @@ def build_rollup(changesets: DataFrame, history: DataFrame, members: DataFrame,
     """Raw tables to fact table; ``ds`` defaults to the latest changeset date."""
     geom = changeset_geometry(changesets, members)
     totals = changeset_totals(history, geom)
-    mcs = member_changesets(geom, totals)
-    return daily_rollup(mcs, members, ds or snapshot_name(changesets))
+    mcs = partition_by_group(member_changesets(geom, totals))
+    return daily_rollup(mcs, members, ds or snapshot_name(changesets), partitioned=True)

@@ -94,6 +94,7 @@ class IncrementalRollup:
             if name == "history" and h.isEmpty():
                 continue
             (df.withColumn("bucket", _bucket(key)).withColumn("batch", F.lit(batch_id))
+             .repartition("bucket")
              .write.mode("overwrite").partitionBy("bucket", "batch").parquet(self.path(f"landing/{name}")))
         batch.unpersist()
         if touched and self._exists("landing/changesets"):
@@ -106,21 +107,29 @@ class IncrementalRollup:
         geom = rollup.changeset_geometry(cs, self.members)
         mcs = rollup.member_changesets(geom, rollup.changeset_totals(self.landed_history(buckets), geom))
         mcs = mcs.withColumn("bucket", _bucket("id")).withColumn("ubucket", _bucket("uid"))
+        mcs = mcs.repartition("bucket").checkpoint()
         mcs.write.mode("overwrite").partitionBy("bucket").parquet(self.path("member_changesets"))
         tags = (mcs.select("bucket", F.explode("hashtags").alias("hashtag"))
                 .groupBy("bucket", "hashtag").agg(F.count(F.lit(1)).alias("count")))
-        tags.write.mode("overwrite").partitionBy("bucket").parquet(self.path("hashtag_counts"))
+        tags.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(
+            self.path("hashtag_counts"))
 
         ubuckets = [r["ubucket"] for r in cs.select(_bucket("uid").alias("ubucket")).distinct().collect()]
         all_mcs = self._read("member_changesets", mcs.schema)
         facts = rollup.daily_rollup(all_mcs.where(F.col("ubucket").isin(ubuckets)).drop("bucket", "ubucket"),
                                     self.members, "").drop("ds").withColumn("ubucket", _bucket("uid"))
-        facts.write.mode("overwrite").partitionBy("ubucket").parquet(self.path("facts"))
-
-        days = cs.select(F.to_date("created_at").alias("day")).distinct()
-        r = fact.with_totals(self._read("facts", facts.schema).join(days.withColumnRenamed("day", "_day"), "_day", "left_semi"))
-        daily = layers.daily_activity(r).select("day", *layers.MEASURES)
-        daily.write.mode("overwrite").partitionBy("day").parquet(self.path("daily_activity"))
+        facts.repartition("ubucket").write.mode("overwrite").partitionBy("ubucket").parquet(self.path("facts"))
+
+        # Days are recomputed a whole month at a time: one partition per month
+        # keeps the file count small while late rows still update their day.
+        months = [r["m"] for r in cs.select(F.trunc(F.to_date("created_at"), "month").alias("m"))
+                  .distinct().collect()]
+        r = fact.with_totals(self._read("facts", facts.schema)
+                             .where(F.trunc("_day", "month").isin(months)))
+        daily = (layers.daily_activity(r).select("day", *layers.MEASURES)
+                 .withColumn("month", F.trunc("day", "month")))
+        daily.repartition("month").write.mode("overwrite").partitionBy("month").parquet(
+            self.path("daily_activity"))
 
     def member_changesets(self, with_buckets: bool = False) -> DataFrame:
         df = self._read("member_changesets")
