@@ -119,6 +119,16 @@ def test_exact_median_matches_numpy(spark):
         assert abs(got[g] - float(np.median(vals))) < 1e-9
 
 
+def test_exact_median_with_one_hot_group(spark):
+    rng = random.Random(2)
+    rows = [(0, rng.uniform(0, 1)) for _ in range(3000)] + [(g, rng.uniform(0, 1)) for g in range(1, 40)
+                                                             for _ in range(rng.randint(1, 6))]
+    df = spark.createDataFrame(rows, "g int, v double").repartition(5)
+    got = {r.g: r.median for r in stats.exact_median(df, ["g"], "v").collect()}
+    for g in {k for k, _ in rows}:
+        assert abs(got[g] - float(np.median([v for k, v in rows if k == g]))) < 1e-12
+
+
 def _union_find(n, edges):
     parent = list(range(n))
 
