@@ -41,17 +41,20 @@ def changeset_geometry(changesets: DataFrame, members: DataFrame,
     spherical box area (m², 0 for a flat box). A NULL box gives NULL geometry.
     """
     members_uid = roster.valid_roster(members).select("uid")
+    # Only two tags are used: extract them before any shuffle so the tag map
+    # (with comments of up to ~1,000 characters) never leaves the scan.
     cs = (changesets
           .where(F.col("created_at") > F.lit(since).cast("timestamp_ntz"))
+          .select("id", "uid", "created_at", "num_changes", "min_lat", "min_lon", "max_lat", "max_lon",
+                  tags.split_hashtags(tags.tag_value("tags", "hashtags")).alias("hashtags"),
+                  tags.editor_name(tags.tag_value("tags", "created_by")).alias("created_by"))
           .join(members_uid, "uid", "left_semi"))
     cs = intake.distinct_by_key(cs, ["id"])
     lon, lat = geo.bbox_center(F.col("min_lon"), F.col("min_lat"), F.col("max_lon"), F.col("max_lat"))
     cs = geo.with_quadkey(cs.withColumns({"center_lon": lon, "center_lat": lat}),
                           "center_lon", "center_lat", zoom)
     return cs.select(
-        "id", "uid",
-        tags.split_hashtags(tags.tag_value("tags", "hashtags")).alias("hashtags"),
-        tags.editor_name(tags.tag_value("tags", "created_by")).alias("created_by"),
+        "id", "uid", "hashtags", "created_by",
         dates.day_of(F.col("created_at")).alias("_day"),
         "num_changes",
         "center_lon", "center_lat", "quadkey",
