@@ -518,3 +518,18 @@ SELECT _day AS day, CAST(sum(all_feats) AS BIGINT) AS all_feats, CAST(sum(buildi
   count(DISTINCT uid) AS users, count(DISTINCT chapter_id) AS chapters
 FROM r GROUP BY _day
 """
+
+MAPPER_STREAKS = _with("""d AS (SELECT DISTINCT uid, _day FROM r),
+a AS (SELECT uid, _day, _day - CAST(row_number() OVER (PARTITION BY uid ORDER BY _day) AS INT) AS anchor FROM d),
+runs AS (SELECT uid, anchor, count(*) AS len, max(_day) AS e FROM a GROUP BY ALL),
+latest AS (SELECT max(_day) AS l FROM r)""") + """
+SELECT uid, count(*) AS streaks, max(len) AS longest_streak, max(e) AS last_day,
+  CAST(CASE WHEN max(e) = (SELECT l FROM latest) THEN arg_max(len, e) ELSE 0 END AS BIGINT) AS current_streak
+FROM runs GROUP BY uid
+"""
+
+CHAPTER_TILE_OVERLAP = _with("x AS (SELECT 1)") + """
+SELECT substr(quadkey, 1, 12) AS tile, count(DISTINCT chapter_id) AS chapters, count(DISTINCT uid) AS mappers,
+  count(*) AS row_count, CAST(sum(all_feats) AS BIGINT) AS all_feats
+FROM r GROUP BY 1 HAVING count(DISTINCT chapter_id) > 1
+"""

@@ -393,3 +393,11 @@ def stream_daily_activity(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_hashtag_counts(spark: SparkSession, root: str) -> DataFrame:
     return _incremental(spark, root).hashtag_counts()
+
+
+def mapper_streaks(spark: SparkSession, root: str) -> DataFrame:
+    return reports.mapper_streaks(fact.report_rows(spark, root))
+
+
+def chapter_tile_overlap(spark: SparkSession, root: str) -> DataFrame:
+    return reports.chapter_tile_overlap(fact.report_rows(spark, root))

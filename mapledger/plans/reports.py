@@ -254,3 +254,37 @@ def approx_daily_mappers(r: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct mappers per day (relative sd ``rsd``)."""
     return r.groupBy(F.col("_day").alias("day")).agg(
         F.approx_count_distinct("uid", rsd).alias("mappers_estimate"))
+
+
+def mapper_streaks(r: DataFrame) -> DataFrame:
+    """Per mapper: runs of consecutive active days (gaps and islands).
+
+    Consecutive days minus their rank within the mapper give the same anchor
+    date, so each run is one (uid, anchor) group. The window is per mapper
+    over distinct days, which the calendar bounds. ``current_streak`` is the
+    run ending on the snapshot's latest day, 0 if the mapper was not active
+    then.
+    """
+    days = r.select("uid", "_day").distinct()
+    w = Window.partitionBy("uid").orderBy("_day")
+    anchored = days.withColumn("_anchor", F.date_sub("_day", F.row_number().over(w).cast("int")))
+    runs = anchored.groupBy("uid", "_anchor").agg(F.count(F.lit(1)).alias("_len"), F.max("_day").alias("_end"))
+    latest = r.agg(F.max("_day")).first()[0]
+    per_uid = runs.groupBy("uid").agg(
+        F.count(F.lit(1)).alias("streaks"), F.max("_len").alias("longest_streak"),
+        F.max_by("_len", "_end").alias("_last_len"), F.max("_end").alias("last_day"))
+    return (per_uid
+            .select("uid", "streaks", "longest_streak", "last_day",
+                    F.when(F.col("last_day") == F.lit(latest), F.col("_last_len"))
+                    .otherwise(F.lit(0)).cast("long").alias("current_streak")))
+
+
+def chapter_tile_overlap(r: DataFrame, zoom: int = 12) -> DataFrame:
+    """Tiles at ``zoom`` edited by more than one chapter id, to spot chapters
+    mapping the same area: chapters, mappers, rows and features per tile."""
+    t = r.withColumn("tile", F.substring("quadkey", 1, zoom))
+    return (t.groupBy("tile").agg(F.count_distinct("chapter_id").alias("chapters"),
+                                  F.count_distinct("uid").alias("mappers"),
+                                  F.count(F.lit(1)).alias("row_count"),
+                                  F.sum("all_feats").alias("all_feats"))
+            .where(F.col("chapters") > 1))

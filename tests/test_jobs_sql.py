@@ -23,7 +23,7 @@ CHECKED = [
     "chapter_engagement", "campus_distance_by_chapter", "tag_edit_countries", "top_edited_countries",
     "top_country_chapters", "median_campus_distance", "monthly_gender_activity", "gender_totals",
     "continent_daily_mappers", "continent_cumulative_features", "edits_per_country",
-    "country_monthly_activity", "home_vs_edit_country",
+    "country_monthly_activity", "home_vs_edit_country", "mapper_streaks", "chapter_tile_overlap",
 ]
 
 
