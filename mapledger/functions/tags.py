@@ -38,3 +38,15 @@ def editor_name(created_by: Column) -> Column:
     A value that starts with a space gives the empty string.
     """
     return F.substring_index(created_by, " ", 1)
+
+
+def array_histogram(values: Column | str) -> Column:
+    """Per-row map from each distinct non-NULL element to its count.
+
+    NULL elements are dropped first (a map key cannot be NULL); an empty or
+    NULL array gives an empty map.
+    """
+    arr = F.col(values) if isinstance(values, str) else values
+    kept = F.filter(F.coalesce(arr, F.array().cast("array<string>")), lambda x: x.isNotNull())
+    keys = F.array_distinct(kept)
+    return F.map_from_arrays(keys, F.transform(keys, lambda k: F.size(F.filter(kept, lambda x: x == k))))

@@ -14,8 +14,13 @@ from pyspark.sql import functions as F
 
 from mapledger.operators import roster
 from mapledger import config
-from mapledger.plans import analytics, export, fact, geo_reports, intake, layers, reports, rollup, tiles
-from mapledger.sources import snapshot, tables
+from mapledger.plans import analytics, export, publish, fact, geo_reports, intake, layers, reports, rollup, tiles
+from mapledger.sources import sinks, snapshot, tables
+
+
+def outputs_dir(spark: SparkSession, root: str) -> str:
+    """Folder for the report and layer files built from ``root``."""
+    return f"{fact.snapshot_root(spark, root).rsplit('/', 1)[0]}/outputs"
 
 
 # --- intake and validation -------------------------------------------------
@@ -90,7 +95,10 @@ def country_boundaries(spark: SparkSession, root: str) -> DataFrame:
 # --- timeline and map layers -----------------------------------------------
 
 def daily_activity(spark: SparkSession, root: str) -> DataFrame:
-    return layers.daily_activity(fact.report_rows(spark, root))
+    """Daily timeline; also written as ``daily_activity.csv``."""
+    df = layers.daily_activity(fact.report_rows(spark, root))
+    sinks.write_csv(df, f"{outputs_dir(spark, root)}/daily_activity.csv", ["day"])
+    return df
 
 
 def daily_activity_preview(spark: SparkSession, root: str) -> DataFrame:
@@ -98,27 +106,50 @@ def daily_activity_preview(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_chapter_activity(spark: SparkSession, root: str) -> DataFrame:
-    return layers.daily_chapter_activity(fact.report_rows(spark, root))
+    """Chapter activity per day and tile; also written as a FeatureCollection."""
+    df = layers.daily_chapter_activity(fact.report_rows(spark, root))
+    sinks.write_geojson(df, f"{outputs_dir(spark, root)}/daily_chapter_activity.geojson",
+                        ["date", "chapter", "quadkey"])
+    return df
 
 
 def workshop_chapter_activity(spark: SparkSession, root: str) -> DataFrame:
-    return layers.workshop_chapter_activity(fact.report_rows(spark, root))
+    """Workshop chapter activity; also written as a FeatureCollection."""
+    df = layers.workshop_chapter_activity(fact.report_rows(spark, root))
+    sinks.write_geojson(df, f"{outputs_dir(spark, root)}/workshop_chapter_activity.geojson",
+                        ["date", "chapter", "mappers", "lon", "lat"])
+    return df
 
 
 def weekly_tile_summary(spark: SparkSession, root: str) -> DataFrame:
-    return layers.weekly_tile_summary(fact.report_rows(spark, root))
+    """Weekly tile summaries; zooms 8 and 10 also written as GeoJSONSeq."""
+    df = layers.weekly_tile_summary(fact.report_rows(spark, root))
+    for z in (8, 10):
+        sinks.write_geojsonseq(df.where(F.col("zoom") == z).drop("zoom"),
+                               f"{outputs_dir(spark, root)}/z{z}_weekly.geojsonseq")
+    return df
 
 
 def daily_tile_summary(spark: SparkSession, root: str) -> DataFrame:
-    return layers.daily_tile_summary(fact.report_rows(spark, root))
+    """Daily zoom-10 tile summaries; also written as ``z10_daily`` GeoJSONSeq."""
+    df = layers.daily_tile_summary(fact.report_rows(spark, root))
+    sinks.write_geojsonseq(df, f"{outputs_dir(spark, root)}/z10_daily.geojsonseq")
+    return df
 
 
 def daily_points(spark: SparkSession, root: str) -> DataFrame:
-    return layers.daily_points(fact.report_rows(spark, root))
+    """Per-row points; also written as ``z15_daily`` GeoJSONSeq."""
+    df = layers.daily_points(fact.report_rows(spark, root))
+    sinks.write_geojsonseq(df, f"{outputs_dir(spark, root)}/z15_daily.geojsonseq")
+    return df
 
 
 def daily_bboxes(spark: SparkSession, root: str) -> DataFrame:
-    return layers.daily_bboxes(fact.report_rows(spark, root))
+    """Per-row boxes; also written as ``z15_daily_bboxes`` GeoJSONSeq."""
+    df = layers.daily_bboxes(fact.report_rows(spark, root))
+    sinks.write_geojsonseq(df, f"{outputs_dir(spark, root)}/z15_daily_bboxes.geojsonseq",
+                           sinks.polygon_feature(df))
+    return df
 
 
 # --- reports on the fact table ---------------------------------------------
@@ -137,11 +168,19 @@ def hashtag_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_activity(spark: SparkSession, root: str) -> DataFrame:
-    return reports.monthly_activity(fact.report_rows(spark, root))
+    """Finished months; also written as JSON records (month in epoch ms)."""
+    df = reports.monthly_activity(fact.report_rows(spark, root))
+    publish.monthly_json(df, f"{outputs_dir(spark, root)}/monthly_activity.json")
+    return df
 
 
 def recent_monthly_activity(spark: SparkSession, root: str) -> DataFrame:
-    return reports.recent_monthly_activity(fact.report_rows(spark, root))
+    """Recent months per window; one JSON file per window."""
+    df = reports.recent_monthly_activity(fact.report_rows(spark, root))
+    for days in (1200, 365):
+        publish.monthly_json(df.where(F.col("window_days") == days).drop("window_days"),
+                             f"{outputs_dir(spark, root)}/monthly_activity_{days}d.json")
+    return df
 
 
 def period_participation(spark: SparkSession, root: str) -> DataFrame:
@@ -228,7 +267,10 @@ def tag_edit_countries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_edited_countries(spark: SparkSession, root: str) -> DataFrame:
-    return geo_reports.top_edited_countries(geo_rows(spark, root))
+    """Top countries per recent month; also written as nested JSON."""
+    df = geo_reports.top_edited_countries(geo_rows(spark, root))
+    publish.top_countries_json(df, f"{outputs_dir(spark, root)}/top_edited_countries.json")
+    return df
 
 
 def top_country_chapters(spark: SparkSession, root: str) -> DataFrame:
@@ -240,7 +282,10 @@ def median_campus_distance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_gender_activity(spark: SparkSession, root: str) -> DataFrame:
-    return geo_reports.monthly_gender_activity(geo_rows(spark, root))
+    """Also written as ``monthly_gender_activity.csv`` with a header."""
+    df = geo_reports.monthly_gender_activity(geo_rows(spark, root))
+    sinks.write_csv(df, f"{outputs_dir(spark, root)}/monthly_gender_activity.csv", ["month", "gender"])
+    return df
 
 
 def monthly_gender_mappers_pivot(spark: SparkSession, root: str) -> DataFrame:
@@ -248,7 +293,10 @@ def monthly_gender_mappers_pivot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gender_totals(spark: SparkSession, root: str) -> DataFrame:
-    return geo_reports.gender_totals(geo_rows(spark, root))
+    """Also written as ``gender_totals.csv`` with a header."""
+    df = geo_reports.gender_totals(geo_rows(spark, root))
+    sinks.write_csv(df, f"{outputs_dir(spark, root)}/gender_totals.csv", ["gender"])
+    return df
 
 
 def continent_daily_mappers(spark: SparkSession, root: str) -> DataFrame:
@@ -260,7 +308,10 @@ def continent_cumulative_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def edits_per_country(spark: SparkSession, root: str) -> DataFrame:
-    return geo_reports.edits_per_country(geo_rows(spark, root))
+    """Also written as ``edits_per_country.csv`` with a header."""
+    df = geo_reports.edits_per_country(geo_rows(spark, root))
+    sinks.write_csv(df, f"{outputs_dir(spark, root)}/edits_per_country.csv", ["edit_A3"])
+    return df
 
 
 def country_monthly_activity(spark: SparkSession, root: str) -> DataFrame:
@@ -401,3 +452,10 @@ def mapper_streaks(spark: SparkSession, root: str) -> DataFrame:
 
 def chapter_tile_overlap(spark: SparkSession, root: str) -> DataFrame:
     return reports.chapter_tile_overlap(fact.report_rows(spark, root))
+
+
+def chapter_index(spark: SparkSession, root: str) -> DataFrame:
+    """Chapters with their descriptive columns; also written as JSONP."""
+    df = reports.chapter_index(fact.report_rows(spark, root))
+    publish.chapter_index_jsonp(df, f"{outputs_dir(spark, root)}/chapters.js")
+    return df

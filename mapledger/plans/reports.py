@@ -288,3 +288,18 @@ def chapter_tile_overlap(r: DataFrame, zoom: int = 12) -> DataFrame:
                                   F.count(F.lit(1)).alias("row_count"),
                                   F.sum("all_feats").alias("all_feats"))
             .where(F.col("chapters") > 1))
+
+
+def chapter_index(r: DataFrame) -> DataFrame:
+    """One row per chapter id with its descriptive columns, sorted by name.
+
+    The row kept for a chapter id is the one of its latest day, highest uid
+    (a deterministic pick, as the roster may differ between members).
+    """
+    pick = F.max_by(F.struct("chapter", "city", "country", "university"),
+                    F.struct("_day", "uid"))
+    return (r.groupBy("chapter_id").agg(pick.alias("_c"))
+            .select(F.col("_c.chapter").alias("chapter"), "chapter_id", F.col("_c.city").alias("city"),
+                    F.col("_c.country").alias("country"), F.col("_c.university").alias("university"),
+                    F.col("_c.chapter").alias("Chapter Name"))
+            .orderBy(F.asc_nulls_last("chapter"), "chapter_id"))

@@ -80,3 +80,11 @@ def test_envelope_ring_closed_even_when_flat(spark):
     row = one(spark, geo.envelope_ring(F.lit(1.0), F.lit(2.0), F.lit(1.0), F.lit(5.0)).alias("g"))
     assert len(row.g) == 5 and row.g[0] == row.g[-1]
     assert math.isclose(row.g[1].lat, 5.0)
+
+
+def test_array_histogram(spark):
+    row = one(spark, tags.array_histogram(F.array(F.lit("a"), F.lit("b"), F.lit("a"),
+                                                  F.lit(None).cast("string"), F.lit(""))).alias("h"),
+              tags.array_histogram(F.lit(None).cast("array<string>")).alias("empty"))
+    assert row.h == {"a": 2, "b": 1, "": 1}
+    assert row.empty == {}

@@ -171,3 +171,24 @@ def test_streaming_rollup_equals_batch_with_late_and_repeated_rows(spark, small)
                      [tuple(r) for r in batch_facts.select(*cols).collect()])
     assert_same_rows([tuple(r) for r in state.hashtag_counts().collect()],
                      [tuple(r) for r in jobs.hashtag_counts(spark, small).collect()])
+
+
+def test_chapter_index_and_report_files(spark, small):
+    idx = jobs.chapter_index(spark, small).collect()
+    r = fact.report_rows(spark, small)
+    assert len(idx) == r.select("chapter_id").distinct().count()
+    out = jobs.outputs_dir(spark, small).removeprefix("file:")
+    with open(f"{out}/chapters.js") as fh:
+        text = fh.read()
+    assert text.startswith("var chapters = ")
+    assert len(json.loads(text[len("var chapters = "):])) == len(idx)
+    top = jobs.top_edited_countries(spark, small)
+    with open(f"{out}/top_edited_countries.json") as fh:
+        doc = json.load(fh)
+    assert sum(len(m["top_countries"]) for m in doc) == top.count()
+    for m in doc:
+        assert all(isinstance(p[0], str) and isinstance(p[1], int) for p in m["top_countries"])
+    monthly = jobs.monthly_activity(spark, small)
+    with open(f"{out}/monthly_activity.json") as fh:
+        recs = json.load(fh)
+    assert len(recs) == monthly.count() and all(rec["month"] % 86400000 == 0 for rec in recs)
