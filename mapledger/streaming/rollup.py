@@ -4,14 +4,14 @@ and repeated rows included, and the derived tables are updated in place.
 Both streams are merged into one stream of envelopes (one struct column per
 source) so one query owns all writes. Each micro-batch:
 
-1. appends its raw rows to landing tables partitioned by key bucket
-   (``changesets.id`` and ``planet_history.changeset`` share the bucket
-   function) and by batch id, so a replayed batch overwrites itself;
+1. appends its raw rows to landing tables partitioned by changeset-id range
+   bucket (``changesets.id`` and ``planet_history.changeset`` share the
+   bucket function) and by batch id, so a replayed batch overwrites itself;
 2. recomputes member changesets, their counters and hashtag counts for the
    touched buckets only, from everything landed in those buckets, and
    overwrites those bucket partitions (an upsert by id);
-3. recomputes the fact rows of the touched uid buckets and the per-day
-   activity of the touched days, overwriting those partitions.
+3. recomputes the fact rows and the per-day activity of the months those
+   changesets fall in, overwriting those month partitions.
 
 Because every step recomputes from landed rows, repeats count once and a
 history row arriving weeks after its changeset still lands in the right
@@ -28,11 +28,14 @@ from mapledger import schemas
 from mapledger.plans import fact, layers, rollup
 from mapledger.streaming.sources import read_stream
 
-BUCKETS = 64
+# Changeset ids per bucket. Ids grow with upload time, so range buckets keep
+# a batch of new uploads inside the newest buckets, and a late history row
+# touches only the bucket of its own changeset.
+BUCKET_WIDTH = 1 << 20
 
 
 def _bucket(col: str) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS)).cast("int")
+    return F.floor(F.col(col) / F.lit(BUCKET_WIDTH)).cast("long")
 
 
 def _envelopes(spark: SparkSession, changesets_path: str, history_path: str) -> DataFrame:
@@ -86,7 +89,7 @@ class IncrementalRollup:
         batch = batch.persist()
         cs = batch.where(F.col("cs").isNotNull()).select("cs.*")
         h = batch.where(F.col("h").isNotNull()).select("h.*")
-        # At most BUCKETS small integers reach the driver.
+        # Only the ids of touched buckets reach the driver.
         touched = sorted(r["bucket"] for r in
                          cs.select(_bucket("id").alias("bucket"))
                          .unionByName(h.select(_bucket("changeset").alias("bucket"))).distinct().collect())
@@ -106,26 +109,26 @@ class IncrementalRollup:
         cs = self.landed_changesets(buckets)
         geom = rollup.changeset_geometry(cs, self.members)
         mcs = rollup.member_changesets(geom, rollup.changeset_totals(self.landed_history(buckets), geom))
-        mcs = mcs.withColumn("bucket", _bucket("id")).withColumn("ubucket", _bucket("uid"))
-        mcs = mcs.repartition("bucket").checkpoint()
+        mcs = (mcs.withColumn("bucket", _bucket("id")).withColumn("month", F.trunc("_day", "month"))
+               .repartition("bucket").checkpoint())
         mcs.write.mode("overwrite").partitionBy("bucket").parquet(self.path("member_changesets"))
         tags = (mcs.select("bucket", F.explode("hashtags").alias("hashtag"))
                 .groupBy("bucket", "hashtag").agg(F.count(F.lit(1)).alias("count")))
         tags.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(
             self.path("hashtag_counts"))
 
-        ubuckets = [r["ubucket"] for r in cs.select(_bucket("uid").alias("ubucket")).distinct().collect()]
-        all_mcs = self._read("member_changesets", mcs.schema)
-        facts = rollup.daily_rollup(all_mcs.where(F.col("ubucket").isin(ubuckets)).drop("bucket", "ubucket"),
-                                    self.members, "").drop("ds").withColumn("ubucket", _bucket("uid"))
-        facts.repartition("ubucket").write.mode("overwrite").partitionBy("ubucket").parquet(self.path("facts"))
-
-        # Days are recomputed a whole month at a time: one partition per month
-        # keeps the file count small while late rows still update their day.
-        months = [r["m"] for r in cs.select(F.trunc(F.to_date("created_at"), "month").alias("m"))
-                  .distinct().collect()]
-        r = fact.with_totals(self._read("facts", facts.schema)
-                             .where(F.trunc("_day", "month").isin(months)))
+        # A fact row depends on the changesets of its (uid, tile, day), all in
+        # one month: rebuild the touched months (a handful of recent months
+        # for new uploads, the old month for a late row).
+        months = [r["month"] for r in mcs.select("month").distinct().collect()]
+        if not months:
+            return
+        all_mcs = self._read("member_changesets", mcs.schema).where(F.col("month").isin(months))
+        facts = (rollup.daily_rollup(all_mcs.drop("bucket", "month"), self.members, "").drop("ds")
+                 .withColumn("month", F.trunc("_day", "month")))
+        facts.repartition("month").write.mode("overwrite").partitionBy("month").parquet(self.path("facts"))
+
+        r = fact.with_totals(self._read("facts", facts.schema).where(F.col("month").isin(months)))
         daily = (layers.daily_activity(r).select("day", *layers.MEASURES)
                  .withColumn("month", F.trunc("day", "month")))
         daily.repartition("month").write.mode("overwrite").partitionBy("month").parquet(
@@ -133,14 +136,14 @@ class IncrementalRollup:
 
     def member_changesets(self, with_buckets: bool = False) -> DataFrame:
         df = self._read("member_changesets")
-        return df if with_buckets else df.drop("bucket", "ubucket")
+        return df if with_buckets else df.drop("bucket", "month")
 
     def snapshot_date(self) -> str:
         return rollup.snapshot_name(self.landed_changesets())
 
     def facts(self) -> DataFrame:
         """The fact table with the snapshot date of everything landed."""
-        df = self._read("facts").drop("ubucket").withColumn("ds", F.lit(self.snapshot_date()))
+        df = self._read("facts").drop("month").withColumn("ds", F.lit(self.snapshot_date()))
         return df
 
     def daily_activity(self) -> DataFrame:

@@ -151,7 +151,9 @@ def _split_table(src: str, dest: str, parts: int, reverse: bool = False) -> None
         os.utime(f"{dest}/part-{i:03d}.parquet", (1_000_000 + i, 1_000_000 + i))
 
 
-def test_streaming_rollup_equals_batch_with_late_and_repeated_rows(spark, small):
+def test_streaming_rollup_equals_batch_with_late_and_repeated_rows(spark, small, monkeypatch):
+    # Narrow id buckets so that batches touch some buckets and not others.
+    monkeypatch.setattr(stream_rollup, "BUCKET_WIDTH", 5000)
     work = tempfile.mkdtemp(prefix="run-")
     # History arrives in reverse order, so many versions come before their changesets.
     _split_table(f"{small}/changesets.parquet", f"{work}/cs", 3)
