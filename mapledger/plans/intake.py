@@ -36,7 +36,9 @@ def history_orphans(history: DataFrame, changesets: DataFrame) -> DataFrame:
 
 def changesets_without_history(changesets: DataFrame, history: DataFrame) -> DataFrame:
     """Non-empty changesets that no element version names."""
-    named = history.select(F.col("changeset").alias("id")).where(F.col("id").isNotNull())
+    # Distinct ids are reduced map-side before the shuffle: one row per
+    # changeset instead of one per element version.
+    named = history.select(F.col("changeset").alias("id")).where(F.col("id").isNotNull()).distinct()
     cs = intake.distinct_by_key(changesets.where(F.col("num_changes") > 0), ["id"])
     return cs.join(named, "id", "left_anti").select("id", "uid", "created_at", "num_changes")
 

@@ -19,7 +19,11 @@ from mapledger.sources import sinks, snapshot, tables
 
 
 def outputs_dir(spark: SparkSession, root: str) -> str:
-    """Folder for the report and layer files built from ``root``."""
+    """Folder for the report and layer files built from ``root``.
+
+    Jobs that write a file compute their result once (a reliable checkpoint
+    in the shared folder), write it, and return the same rows.
+    """
     return f"{fact.snapshot_root(spark, root).rsplit('/', 1)[0]}/outputs"
 
 
@@ -96,7 +100,7 @@ def country_boundaries(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_activity(spark: SparkSession, root: str) -> DataFrame:
     """Daily timeline; also written as ``daily_activity.csv``."""
-    df = layers.daily_activity(fact.report_rows(spark, root))
+    df = layers.daily_activity(fact.report_rows(spark, root)).checkpoint()
     sinks.write_csv(df, f"{outputs_dir(spark, root)}/daily_activity.csv", ["day"])
     return df
 
@@ -107,7 +111,7 @@ def daily_activity_preview(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_chapter_activity(spark: SparkSession, root: str) -> DataFrame:
     """Chapter activity per day and tile; also written as a FeatureCollection."""
-    df = layers.daily_chapter_activity(fact.report_rows(spark, root))
+    df = layers.daily_chapter_activity(fact.report_rows(spark, root)).checkpoint()
     sinks.write_geojson(df, f"{outputs_dir(spark, root)}/daily_chapter_activity.geojson",
                         ["date", "chapter", "quadkey"])
     return df
@@ -115,7 +119,7 @@ def daily_chapter_activity(spark: SparkSession, root: str) -> DataFrame:
 
 def workshop_chapter_activity(spark: SparkSession, root: str) -> DataFrame:
     """Workshop chapter activity; also written as a FeatureCollection."""
-    df = layers.workshop_chapter_activity(fact.report_rows(spark, root))
+    df = layers.workshop_chapter_activity(fact.report_rows(spark, root)).checkpoint()
     sinks.write_geojson(df, f"{outputs_dir(spark, root)}/workshop_chapter_activity.geojson",
                         ["date", "chapter", "mappers", "lon", "lat"])
     return df
@@ -123,7 +127,7 @@ def workshop_chapter_activity(spark: SparkSession, root: str) -> DataFrame:
 
 def weekly_tile_summary(spark: SparkSession, root: str) -> DataFrame:
     """Weekly tile summaries; zooms 8 and 10 also written as GeoJSONSeq."""
-    df = layers.weekly_tile_summary(fact.report_rows(spark, root))
+    df = layers.weekly_tile_summary(fact.report_rows(spark, root)).checkpoint()
     for z in (8, 10):
         sinks.write_geojsonseq(df.where(F.col("zoom") == z).drop("zoom"),
                                f"{outputs_dir(spark, root)}/z{z}_weekly.geojsonseq")
@@ -132,21 +136,21 @@ def weekly_tile_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_tile_summary(spark: SparkSession, root: str) -> DataFrame:
     """Daily zoom-10 tile summaries; also written as ``z10_daily`` GeoJSONSeq."""
-    df = layers.daily_tile_summary(fact.report_rows(spark, root))
+    df = layers.daily_tile_summary(fact.report_rows(spark, root)).checkpoint()
     sinks.write_geojsonseq(df, f"{outputs_dir(spark, root)}/z10_daily.geojsonseq")
     return df
 
 
 def daily_points(spark: SparkSession, root: str) -> DataFrame:
     """Per-row points; also written as ``z15_daily`` GeoJSONSeq."""
-    df = layers.daily_points(fact.report_rows(spark, root))
+    df = layers.daily_points(fact.report_rows(spark, root)).checkpoint()
     sinks.write_geojsonseq(df, f"{outputs_dir(spark, root)}/z15_daily.geojsonseq")
     return df
 
 
 def daily_bboxes(spark: SparkSession, root: str) -> DataFrame:
     """Per-row boxes; also written as ``z15_daily_bboxes`` GeoJSONSeq."""
-    df = layers.daily_bboxes(fact.report_rows(spark, root))
+    df = layers.daily_bboxes(fact.report_rows(spark, root)).checkpoint()
     sinks.write_geojsonseq(df, f"{outputs_dir(spark, root)}/z15_daily_bboxes.geojsonseq",
                            sinks.polygon_feature(df))
     return df
@@ -169,14 +173,14 @@ def hashtag_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_activity(spark: SparkSession, root: str) -> DataFrame:
     """Finished months; also written as JSON records (month in epoch ms)."""
-    df = reports.monthly_activity(fact.report_rows(spark, root))
+    df = reports.monthly_activity(fact.report_rows(spark, root)).checkpoint()
     publish.monthly_json(df, f"{outputs_dir(spark, root)}/monthly_activity.json")
     return df
 
 
 def recent_monthly_activity(spark: SparkSession, root: str) -> DataFrame:
     """Recent months per window; one JSON file per window."""
-    df = reports.recent_monthly_activity(fact.report_rows(spark, root))
+    df = reports.recent_monthly_activity(fact.report_rows(spark, root)).checkpoint()
     for days in (1200, 365):
         publish.monthly_json(df.where(F.col("window_days") == days).drop("window_days"),
                              f"{outputs_dir(spark, root)}/monthly_activity_{days}d.json")
@@ -268,7 +272,7 @@ def tag_edit_countries(spark: SparkSession, root: str) -> DataFrame:
 
 def top_edited_countries(spark: SparkSession, root: str) -> DataFrame:
     """Top countries per recent month; also written as nested JSON."""
-    df = geo_reports.top_edited_countries(geo_rows(spark, root))
+    df = geo_reports.top_edited_countries(geo_rows(spark, root)).checkpoint()
     publish.top_countries_json(df, f"{outputs_dir(spark, root)}/top_edited_countries.json")
     return df
 
@@ -283,7 +287,7 @@ def median_campus_distance(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_gender_activity(spark: SparkSession, root: str) -> DataFrame:
     """Also written as ``monthly_gender_activity.csv`` with a header."""
-    df = geo_reports.monthly_gender_activity(geo_rows(spark, root))
+    df = geo_reports.monthly_gender_activity(geo_rows(spark, root)).checkpoint()
     sinks.write_csv(df, f"{outputs_dir(spark, root)}/monthly_gender_activity.csv", ["month", "gender"])
     return df
 
@@ -294,7 +298,7 @@ def monthly_gender_mappers_pivot(spark: SparkSession, root: str) -> DataFrame:
 
 def gender_totals(spark: SparkSession, root: str) -> DataFrame:
     """Also written as ``gender_totals.csv`` with a header."""
-    df = geo_reports.gender_totals(geo_rows(spark, root))
+    df = geo_reports.gender_totals(geo_rows(spark, root)).checkpoint()
     sinks.write_csv(df, f"{outputs_dir(spark, root)}/gender_totals.csv", ["gender"])
     return df
 
@@ -309,7 +313,7 @@ def continent_cumulative_features(spark: SparkSession, root: str) -> DataFrame:
 
 def edits_per_country(spark: SparkSession, root: str) -> DataFrame:
     """Also written as ``edits_per_country.csv`` with a header."""
-    df = geo_reports.edits_per_country(geo_rows(spark, root))
+    df = geo_reports.edits_per_country(geo_rows(spark, root)).checkpoint()
     sinks.write_csv(df, f"{outputs_dir(spark, root)}/edits_per_country.csv", ["edit_A3"])
     return df
 
@@ -456,6 +460,6 @@ def chapter_tile_overlap(spark: SparkSession, root: str) -> DataFrame:
 
 def chapter_index(spark: SparkSession, root: str) -> DataFrame:
     """Chapters with their descriptive columns; also written as JSONP."""
-    df = reports.chapter_index(fact.report_rows(spark, root))
+    df = reports.chapter_index(fact.report_rows(spark, root)).checkpoint()
     publish.chapter_index_jsonp(df, f"{outputs_dir(spark, root)}/chapters.js")
     return df
