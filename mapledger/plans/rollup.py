@@ -18,11 +18,12 @@ group rows need no further exchange.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mapledger import schemas
+from mapledger import config, schemas
 from mapledger.functions import dates, geo, tags, wkb
 from mapledger.operators import intake, pointset, roster
 
@@ -156,18 +157,24 @@ def snapshot_name(changesets: DataFrame) -> str:
 
 
 def partition_by_group(member_cs: DataFrame) -> DataFrame:
-    """Shuffle per-changeset rows by (uid, quadkey, _day) once and cut lineage.
+    """Stage per-changeset rows as a table bucketed by (uid, quadkey, _day).
 
     The rollup reads its input in five branches (sums, sample ids, tools,
-    centroids, hulls). A reliable checkpoint in the shared checkpoint folder
-    keeps the hash partitioning, so every branch and every join back to the
-    group rows runs without another shuffle, the upstream joins run once,
-    and a lost executor re-reads the checkpoint instead of recomputing them.
+    centroids, hulls). Writing the rows once into a bucketed table in the
+    shared checkpoint folder runs the upstream joins once, cuts the lineage
+    (a lost executor re-reads the table), and gives every branch a scan that
+    is already hash-partitioned by the group keys, so the aggregations and
+    the joins back to the group rows need no further shuffle.
     """
-    # An explicit partition count is not coalesced by adaptive execution, so
-    # the checkpoint reports a hash partitioning the later stages can reuse.
-    n = int(member_cs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return member_cs.repartition(n, *KEYS).checkpoint()
+    spark = member_cs.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"rollup_stage_{uuid.uuid4().hex[:12]}"
+    path = f"{config.checkpoint_root(spark)}/mapledger-stage/{name}"
+    # Hash partitioning on the same keys and count puts exactly one bucket in
+    # each task, so the write makes one file per bucket.
+    (member_cs.repartition(n, *KEYS).write.mode("errorifexists").bucketBy(n, *KEYS)
+     .option("path", path).saveAsTable(name))
+    return spark.table(name)
 
 
 def daily_rollup(member_cs: DataFrame, members: DataFrame, ds: str,
@@ -181,8 +188,8 @@ def daily_rollup(member_cs: DataFrame, members: DataFrame, ds: str,
     centroid (plain mean) and convex hull. ``km_to_university`` is the
     great-circle distance from the chapter's campus to the centroid.
 
-    With ``partitioned`` the input is already hash-partitioned by the group
-    keys (see :func:`partition_by_group`).
+    With ``partitioned`` the input is already partitioned by the group keys
+    (see :func:`partition_by_group`).
     """
     m = member_cs if partitioned else member_cs.repartition(*KEYS)
 
