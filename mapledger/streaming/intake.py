@@ -16,9 +16,22 @@ from mapledger.operators import intake
 from mapledger.streaming.sources import read_stream
 
 
-def run_changeset_intake(spark: SparkSession, source: str, out: str, checkpoint: str) -> None:
-    """Process every available changeset file, then stop."""
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def run_changeset_intake(spark: SparkSession, source: str, out: str, checkpoint: str,
+                         processing_time: str | None = None) -> None:
+    """Run the intake stream.
+
+    By default every available file is processed and the call returns; with
+    ``processing_time`` (for example ``"1 minute"``) the query keeps running
+    and the call waits for it. The id state lives in RocksDB unless another
+    state store is configured, so it can grow past executor memory.
+    """
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) or \
+            "HDFSBacked" in spark.conf.get("spark.sql.streaming.stateStore.providerClass"):
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", _ROCKSDB)
     stream = read_stream(spark, source, schemas.CHANGESETS).dropDuplicates(["id"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -27,8 +40,10 @@ def run_changeset_intake(spark: SparkSession, source: str, out: str, checkpoint:
             (flagged.where(cond).drop("_bad").write.mode("overwrite")
              .partitionBy("batch").parquet(f"{out}/{name}"))
 
-    (stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-     .trigger(availableNow=True).start().awaitTermination())
+    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = (writer.trigger(processingTime=processing_time) if processing_time
+              else writer.trigger(availableNow=True))
+    writer.start().awaitTermination()
 
 
 def read_accepted(spark: SparkSession, out: str) -> DataFrame:

@@ -154,11 +154,18 @@ class IncrementalRollup:
 
 
 def run_incremental_rollup(spark: SparkSession, changesets_path: str, history_path: str,
-                           members: DataFrame, out: str, checkpoint: str) -> IncrementalRollup:
-    """Process every available file of both streams, then stop."""
+                           members: DataFrame, out: str, checkpoint: str,
+                           processing_time: str | None = None) -> IncrementalRollup:
+    """Run the incremental pipeline over both streams.
+
+    By default every available file is processed and the call returns; with
+    ``processing_time`` the query keeps running on that trigger interval.
+    """
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     state = IncrementalRollup(spark, members, out)
-    (_envelopes(spark, changesets_path, history_path).writeStream
-     .foreachBatch(state.process).option("checkpointLocation", checkpoint)
-     .trigger(availableNow=True).start().awaitTermination())
+    writer = (_envelopes(spark, changesets_path, history_path).writeStream
+              .foreachBatch(state.process).option("checkpointLocation", checkpoint))
+    writer = (writer.trigger(processingTime=processing_time) if processing_time
+              else writer.trigger(availableNow=True))
+    writer.start().awaitTermination()
     return state
