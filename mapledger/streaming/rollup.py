@@ -109,9 +109,11 @@ class IncrementalRollup:
         cs = self.landed_changesets(buckets)
         geom = rollup.changeset_geometry(cs, self.members)
         mcs = rollup.member_changesets(geom, rollup.changeset_totals(self.landed_history(buckets), geom))
-        mcs = (mcs.withColumn("bucket", _bucket("id")).withColumn("month", F.trunc("_day", "month"))
-               .repartition("bucket").checkpoint())
-        mcs.write.mode("overwrite").partitionBy("bucket").parquet(self.path("member_changesets"))
+        mcs = mcs.withColumn("bucket", _bucket("id")).withColumn("month", F.trunc("_day", "month"))
+        mcs.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(
+            self.path("member_changesets"))
+        # Later steps read the touched buckets back instead of recomputing them.
+        mcs = self._read("member_changesets", mcs.schema).where(F.col("bucket").isin(buckets))
         tags = (mcs.select("bucket", F.explode("hashtags").alias("hashtag"))
                 .groupBy("bucket", "hashtag").agg(F.count(F.lit(1)).alias("count")))
         tags.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(
