@@ -32,7 +32,7 @@ def top_countries_json(top: DataFrame, path: str) -> None:
                                   F.concat_ws(",", F.col("_pairs").getField("p")), F.lit("]}")).alias("_v")))
     doc = per_month.agg(F.concat(F.lit("["), F.concat_ws(",", F.sort_array(
         F.collect_list(F.struct("month", "_v"))).getField("_v")), F.lit("]")).alias("value"))
-    sinks._single_file(doc, path, lambda w, p: w.text(p))
+    sinks.write_single_file(doc, path, lambda w, p: w.text(p))
 
 
 def chapter_index_jsonp(index: DataFrame, path: str, var: str = "chapters") -> None:

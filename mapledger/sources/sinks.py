@@ -25,7 +25,7 @@ def _jvm_fs(df: DataFrame, path: str):
     return jvm, hpath.getFileSystem(sc._jsc.hadoopConfiguration()), hpath
 
 
-def _single_file(df: DataFrame, path: str, write) -> None:
+def write_single_file(df: DataFrame, path: str, write) -> None:
     """Write ``df`` as one file at ``path`` through a scratch folder."""
     parent = path.rstrip("/").rsplit("/", 1)[0]
     scratch = f"{parent}/_scratch-{uuid.uuid4().hex}"
@@ -47,7 +47,7 @@ def _single_file(df: DataFrame, path: str, write) -> None:
 def write_csv(df: DataFrame, path: str, order: list | None = None) -> None:
     """One CSV file with a header row, optionally sorted."""
     out = df.orderBy(*order) if order else df
-    _single_file(out, path, lambda w, p: w.option("header", True).csv(p))
+    write_single_file(out, path, lambda w, p: w.option("header", True).csv(p))
 
 
 def json_records(df: DataFrame) -> Column:
@@ -67,7 +67,7 @@ def write_json_array(df: DataFrame, path: str, order: list, prefix: str = "") ->
     """One JSON array of records sorted by ``order``; ``prefix`` goes first
     (for example ``var chapters = `` for a JSONP file)."""
     keyed = df.select(F.to_json(F.struct(*order)).alias("_k"), json_records(df).alias("_v"))
-    _single_file(_framed(keyed, prefix + "[", "]"), path, lambda w, p: w.text(p))
+    write_single_file(_framed(keyed, prefix + "[", "]"), path, lambda w, p: w.text(p))
 
 
 def point_feature(df: DataFrame, lon: str = "lon", lat: str = "lat") -> Column:
@@ -91,7 +91,7 @@ def write_geojson(df: DataFrame, path: str, order: list, feature: Column | None
     """One FeatureCollection document with features sorted by ``order``."""
     feat = feature if feature is not None else point_feature(df)
     keyed = df.select(F.to_json(F.struct(*order)).alias("_k"), feat.alias("_v"))
-    _single_file(_framed(keyed, '{"type":"FeatureCollection","features":[', "]}"), path,
+    write_single_file(_framed(keyed, '{"type":"FeatureCollection","features":[', "]}"), path,
                  lambda w, p: w.text(p))
 
 
