@@ -14,10 +14,10 @@ def test_windows_count_rows_not_days(spark):
             "2024-02-01", "2024-02-02", "2024-03-01", "2024-03-05"]
     df = spark.createDataFrame([(d, float(i)) for i, d in enumerate(days)], "d string, v double") \
         .withColumn("d", F.col("d").cast("date"))
-    out = df.select("d", trailing_avg("v", "d").alias("w1"), rolling_mean("v", "d", 7).alias("w2"),
+    out = df.select("d", trailing_avg("v", "d").alias("trailing"), rolling_mean("v", "d", 7).alias("rolling"),
                     running_total("v", "d").alias("c")).orderBy("d").collect()
-    assert out[0].w1 == 0.0 and out[-1].w1 == 3.5
-    assert [r.w2 for r in out] == [None] * 6 + [3.0, 4.0]
+    assert out[0].trailing == 0.0 and out[-1].trailing == 3.5
+    assert [r.rolling for r in out] == [None] * 6 + [3.0, 4.0]
     assert out[-1].c == 28.0
 
 
