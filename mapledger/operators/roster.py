@@ -39,3 +39,9 @@ def valid_roster(members: DataFrame) -> DataFrame:
     conflicted = (distinct_rows.groupBy("uid").agg(F.count(F.lit(1)).alias("_n"))
                   .where(F.col("_n") > 1).select("uid"))
     return distinct_rows.join(conflicted, "uid", "left_anti").select(*members.columns)
+
+
+def conflicting_rows(members: DataFrame) -> DataFrame:
+    """Roster rows of uids with two or more different rows (the quarantine)."""
+    bad = roster_duplicates(members).where(F.col("invalid")).select("uid")
+    return members.where(F.col("uid").isNotNull()).distinct().join(bad, "uid", "left_semi")

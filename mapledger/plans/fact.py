@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from mapledger import config
 from mapledger.functions import wkb
+from mapledger.operators import roster
 from mapledger.plans import rollup
 from mapledger.sources import snapshot, tables
 
@@ -50,6 +51,9 @@ def write_rollup(spark: SparkSession, root: str, ds: str | None = None,
     cs, hist, members = inputs(spark, root)
     ds = ds or rollup.snapshot_name(cs)
     out = out or snapshot_root(spark, root)
+    # Conflicting roster entries are set aside, never joined.
+    (roster.conflicting_rows(members).write.mode("overwrite").option("compression", "zstd")
+     .parquet(f"{out.rsplit('/', 1)[0]}/quarantine/roster"))
     df = rollup.build_rollup(cs, hist, members, ds)
     snapshot.write_snapshot(df, out)
     snapshot.register_snapshot_table(spark, table_name(root), out, ds, df)

@@ -107,6 +107,7 @@ def test_roster_repeats_and_conflicts(spark):
            for r in roster.roster_duplicates(m).collect()}
     assert dup == {1: (2, 1, False, [10]), 2: (2, 2, True, [11, 12])}
     assert sorted(r.uid for r in roster.valid_roster(m).collect()) == [1, 3]
+    assert sorted((r.uid, r.chapter_id) for r in roster.conflicting_rows(m).collect()) == [(2, 11), (2, 12)]
 
 
 def test_exact_median_matches_numpy(spark):
