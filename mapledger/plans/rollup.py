@@ -200,7 +200,8 @@ def daily_rollup(member_cs: DataFrame, members: DataFrame, ds: str,
         F.min("id").alias("arbitrary_changeset"),
         F.min("min_lon").alias("min_lon"), F.max("max_lon").alias("max_lon"),
         F.min("min_lat").alias("min_lat"), F.max("max_lat").alias("max_lat"),
-        F.sum("area").alias("total_area"),
+        # Summed as decimals: exact, so the total does not depend on row order.
+        F.sum(F.col("area").cast("decimal(38,6)")).cast("double").alias("total_area"),
         F.flatten(F.collect_list(F.coalesce("hashtags", F.array().cast("array<string>"))))
         .alias("hashtags"),
     )
