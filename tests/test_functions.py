@@ -88,3 +88,11 @@ def test_array_histogram(spark):
               tags.array_histogram(F.lit(None).cast("array<string>")).alias("empty"))
     assert row.h == {"a": 2, "b": 1, "": 1}
     assert row.empty == {}
+
+
+def test_wkt_point_round_trip(spark):
+    df = spark.createDataFrame([(36.8219, -1.2921), (-0.5, 1e-7)], "lon double, lat double")
+    out = df.select("lon", "lat", wkb.wkt_point(F.col("lon"), F.col("lat")).alias("t")).collect()
+    for r in out:
+        back = one(spark, *[c.alias(n) for c, n in zip(wkb.wkb_from_wkt_point(F.lit(r.t)), ("x", "y"))])
+        assert r.t.startswith("POINT (") and (back.x, back.y) == (r.lon, r.lat)
