@@ -26,13 +26,11 @@ def top_countries_json(top: DataFrame, path: str) -> None:
     pair = F.concat(F.lit("["), name, F.lit(","), F.col("all_feats").cast("string"), F.lit("]"))
     per_month = (top.groupBy("month")
                  .agg(F.sort_array(F.collect_list(F.struct("rank", pair.alias("p")))).alias("_pairs"))
-                 .select(F.col("month"),
+                 .select(F.col("month").alias("_k"),
                          F.concat(F.lit('{"month":"'), dates.iso_date(F.col("month")),
                                   F.lit('","top_countries":['),
                                   F.concat_ws(",", F.col("_pairs").getField("p")), F.lit("]}")).alias("_v")))
-    doc = per_month.agg(F.concat(F.lit("["), F.concat_ws(",", F.sort_array(
-        F.collect_list(F.struct("month", "_v"))).getField("_v")), F.lit("]")).alias("value"))
-    sinks.write_single_file(doc, path, lambda w, p: w.text(p))
+    sinks.write_single_file(sinks.framed_lines(per_month, "[", "]"), path, lambda w, p: w.text(p))
 
 
 def chapter_index_jsonp(index: DataFrame, path: str, var: str = "chapters") -> None:

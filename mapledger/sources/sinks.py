@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _JSON_OPTS = {"ignoreNullFields": "false"}
@@ -55,19 +55,29 @@ def json_records(df: DataFrame) -> Column:
     return F.to_json(F.struct(*df.columns), _JSON_OPTS)
 
 
-def _framed(lines: DataFrame, head: str, tail: str, sep: str = ",") -> DataFrame:
-    """One text row: ``head`` + lines joined by ``sep`` + ``tail``."""
-    return lines.agg(F.concat(F.lit(head),
-                              F.concat_ws(sep, F.sort_array(F.collect_list(F.struct("_k", "_v")))
-                                          .getField("_v")),
-                              F.lit(tail)).alias("value"))
+def framed_lines(lines: DataFrame, head: str, tail: str, sep: str = ",") -> DataFrame:
+    """Rows of text forming ``head`` + lines joined by ``sep`` + ``tail``.
+
+    ``lines`` has a sort key ``_k`` and the text ``_v``. Each element is its
+    own row (the separator leads every element but the first), so no row
+    ever holds the whole document; the rows come out ranged by section and
+    position, ready to be written in order by one task.
+    """
+    spark = lines.sparkSession
+    body = lines.select(F.lit(1).alias("_s"), F.row_number().over(Window.orderBy("_k")).alias("_i"), "_v")
+    body = body.select("_s", "_i", F.when(F.col("_i") == 1, F.col("_v"))
+                       .otherwise(F.concat(F.lit(sep), F.col("_v"))).alias("_v"))
+    frame = spark.createDataFrame([(0, 0, head), (2, 0, tail)], "_s int, _i int, _v string")
+    return (frame.unionByName(body.withColumn("_s", F.col("_s").cast("int"))
+                              .withColumn("_i", F.col("_i").cast("int")))
+            .orderBy("_s", "_i").select(F.col("_v").alias("value")))
 
 
 def write_json_array(df: DataFrame, path: str, order: list, prefix: str = "") -> None:
     """One JSON array of records sorted by ``order``; ``prefix`` goes first
     (for example ``var chapters = `` for a JSONP file)."""
-    keyed = df.select(F.to_json(F.struct(*order)).alias("_k"), json_records(df).alias("_v"))
-    write_single_file(_framed(keyed, prefix + "[", "]"), path, lambda w, p: w.text(p))
+    keyed = df.select(F.struct(*order).alias("_k"), json_records(df).alias("_v"))
+    write_single_file(framed_lines(keyed, prefix + "[", "]"), path, lambda w, p: w.text(p))
 
 
 def point_feature(df: DataFrame, lon: str = "lon", lat: str = "lat") -> Column:
@@ -90,8 +100,8 @@ def polygon_feature(df: DataFrame, ring: str = "geometry") -> Column:
 def write_geojson(df: DataFrame, path: str, order: list, feature: Column | None = None) -> None:
     """One FeatureCollection document with features sorted by ``order``."""
     feat = feature if feature is not None else point_feature(df)
-    keyed = df.select(F.to_json(F.struct(*order)).alias("_k"), feat.alias("_v"))
-    write_single_file(_framed(keyed, '{"type":"FeatureCollection","features":[', "]}"), path,
+    keyed = df.select(F.struct(*order).alias("_k"), feat.alias("_v"))
+    write_single_file(framed_lines(keyed, '{"type":"FeatureCollection","features":[', "]}"), path,
                  lambda w, p: w.text(p))
 
 
