@@ -194,3 +194,18 @@ def test_chapter_index_and_report_files(spark, small):
     with open(f"{out}/monthly_activity.json") as fh:
         recs = json.load(fh)
     assert len(recs) == monthly.count() and all(rec["month"] % 86400000 == 0 for rec in recs)
+
+
+def test_intake_quarantine_accounts_for_every_id(spark, data_dir):
+    folder = f"{data_dir}/odd"
+    accepted = jobs.changeset_intake(spark, folder)
+    base = fact.snapshot_root(spark, folder).rsplit("/", 1)[0]
+    quarantined = spark.read.parquet(f"{base}/quarantine/changesets")
+    ids = tables.read_changesets(spark, folder).select("id").distinct().count()
+    assert accepted.count() + quarantined.count() == ids
+    assert accepted.select("id").intersect(quarantined.select("id")).count() == 0
+    bad = quarantined.where("NOT (min_lat IS NULL AND min_lon IS NULL AND max_lat IS NULL AND max_lon IS NULL)"
+                            " AND NOT (min_lat IS NOT NULL AND min_lon IS NOT NULL AND max_lat IS NOT NULL"
+                            " AND max_lon IS NOT NULL AND min_lat <= max_lat AND min_lon <= max_lon"
+                            " AND min_lat >= -90 AND max_lat <= 90 AND min_lon >= -180 AND max_lon <= 180)")
+    assert bad.count() == quarantined.count()
