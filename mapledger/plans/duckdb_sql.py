@@ -533,3 +533,41 @@ SELECT substr(quadkey, 1, 12) AS tile, count(DISTINCT chapter_id) AS chapters, c
   count(*) AS row_count, CAST(sum(all_feats) AS BIGINT) AS all_feats
 FROM r GROUP BY 1 HAVING count(DISTINCT chapter_id) > 1
 """
+
+
+def _tile_x(lon: str, z: int) -> str:
+    n = 1 << z
+    return f"CAST(least(greatest(floor(({lon} + 180) / 360 * {n}), 0), {n - 1}) AS INT)"
+
+
+def _tile_y(lat: str, z: int) -> str:
+    n = 1 << z
+    s = f"sin(radians(least(greatest({lat}, -85.05112878), 85.05112878)))"
+    return (f"CAST(least(greatest(floor((0.5 - ln((1 + {s}) / (1 - {s})) / (4 * pi())) * {n}), 0), "
+            f"{n - 1}) AS INT)")
+
+
+TILE_PYRAMID = _with(
+    """wk AS (SELECT uid, CAST(date_trunc('week', _day) AS DATE) AS st, substr(quadkey, 1, 8) AS t,
+  lon, lat, all_feats FROM r),
+wkp AS (SELECT st, uid, t, avg(lon) AS lon, avg(lat) AS lat
+  FROM (SELECT DISTINCT st, uid, t, lon, lat FROM wk) GROUP BY ALL),
+wks AS (SELECT st, uid, t, CAST(sum(all_feats) AS BIGINT) AS all_feats FROM wk GROUP BY ALL),
+z8 AS (SELECT lon, lat, all_feats FROM wks JOIN wkp USING (st, uid, t)),
+dy AS (SELECT uid, _day, substr(quadkey, 1, 10) AS t, lon, lat, all_feats FROM r),
+dyp AS (SELECT _day, uid, t, avg(lon) AS lon, avg(lat) AS lat
+  FROM (SELECT DISTINCT _day, uid, t, lon, lat FROM dy) GROUP BY ALL),
+dys AS (SELECT _day, uid, t, CAST(sum(all_feats) AS BIGINT) AS all_feats FROM dy GROUP BY ALL),
+z10 AS (SELECT lon, lat, all_feats FROM dys JOIN dyp USING (_day, uid, t))""",
+    "pairs AS ("
+    + f"SELECT 'z8agg' AS layer, 2 AS z, {_tile_x('lon', 2)} AS x, {_tile_y('lat', 2)} AS y, all_feats FROM z8"
+    + "".join(f" UNION ALL SELECT 'z10agg', {z}, {_tile_x('lon', z)}, {_tile_y('lat', z)}, all_feats FROM z10"
+              for z in (3, 4, 5))
+    + f" UNION ALL SELECT 'z15agg', 6, {_tile_x('lon', 6)}, {_tile_y('lat', 6)}, all_feats FROM r"
+    + f""" UNION ALL SELECT 'z15agg_bbox', 6, CAST(xs.x AS INT), CAST(ys.y AS INT), all_feats FROM
+      (SELECT {_tile_x('min_lon', 6)} AS x0, {_tile_x('max_lon', 6)} AS x1,
+              {_tile_y('max_lat', 6)} AS y0, {_tile_y('min_lat', 6)} AS y1, all_feats FROM r) b,
+      range(b.x0, b.x1 + 1) xs(x), range(b.y0, b.y1 + 1) ys(y))""") + """
+SELECT layer, CAST(z AS INT) AS z, x, y, count(*) AS features, CAST(sum(all_feats) AS BIGINT) AS all_feats
+FROM pairs GROUP BY ALL
+"""
