@@ -547,7 +547,7 @@ def _tile_y(lat: str, z: int) -> str:
             f"{n - 1}) AS INT)")
 
 
-TILE_PYRAMID = _with(
+_TILE_CTES = [
     """wk AS (SELECT uid, CAST(date_trunc('week', _day) AS DATE) AS st, substr(quadkey, 1, 8) AS t,
   lon, lat, all_feats FROM r),
 wkp AS (SELECT st, uid, t, avg(lon) AS lon, avg(lat) AS lat
@@ -567,7 +567,15 @@ z10 AS (SELECT lon, lat, all_feats FROM dys JOIN dyp USING (_day, uid, t))""",
     + f""" UNION ALL SELECT 'z15agg_bbox', 6, CAST(xs.x AS INT), CAST(ys.y AS INT), all_feats FROM
       (SELECT {_tile_x('min_lon', 6)} AS x0, {_tile_x('max_lon', 6)} AS x1,
               {_tile_y('max_lat', 6)} AS y0, {_tile_y('min_lat', 6)} AS y1, all_feats FROM r) b,
-      range(b.x0, b.x1 + 1) xs(x), range(b.y0, b.y1 + 1) ys(y))""") + """
-SELECT layer, CAST(z AS INT) AS z, x, y, count(*) AS features, CAST(sum(all_feats) AS BIGINT) AS all_feats
-FROM pairs GROUP BY ALL
+      range(b.x0, b.x1 + 1) xs(x), range(b.y0, b.y1 + 1) ys(y))""",
+    """pyramid AS (SELECT layer, CAST(z AS INT) AS z, x, y, count(*) AS features,
+  CAST(sum(all_feats) AS BIGINT) AS all_feats FROM pairs GROUP BY ALL)""",
+]
+
+TILE_PYRAMID = _with(*_TILE_CTES) + "SELECT * FROM pyramid"
+
+MERGE_TILE_LAYERS = _with(*_TILE_CTES) + """
+SELECT z, x, y, list_sort(list_distinct(list(layer))) AS layers, CAST(sum(features) AS BIGINT) AS features,
+  CAST(sum(all_feats) AS BIGINT) AS all_feats
+FROM pyramid GROUP BY z, x, y
 """
