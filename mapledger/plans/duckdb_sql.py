@@ -579,3 +579,17 @@ SELECT z, x, y, list_sort(list_distinct(list(layer))) AS layers, CAST(sum(featur
   CAST(sum(all_feats) AS BIGINT) AS all_feats
 FROM pyramid GROUP BY z, x, y
 """
+
+EXPORT_DASHBOARD = _with("x AS (SELECT 1)") + """
+SELECT 'daily_activity.csv' AS file, count(DISTINCT _day) AS records FROM r
+UNION ALL SELECT 'daily_chapter_activity.geojson', count(*)
+  FROM (SELECT DISTINCT _day, chapter, substr(quadkey, 1, 8) FROM r)
+UNION ALL SELECT 'z8_weekly.geojsonseq', count(*)
+  FROM (SELECT DISTINCT date_trunc('week', _day), uid, substr(quadkey, 1, 8) FROM r)
+UNION ALL SELECT 'z10_weekly.geojsonseq', count(*)
+  FROM (SELECT DISTINCT date_trunc('week', _day), uid, substr(quadkey, 1, 10) FROM r)
+UNION ALL SELECT 'z10_daily.geojsonseq', count(*)
+  FROM (SELECT DISTINCT _day, uid, substr(quadkey, 1, 10) FROM r)
+UNION ALL SELECT 'z15_daily.geojsonseq', count(*) FROM r
+UNION ALL SELECT 'z15_daily_bboxes.geojsonseq', count(*) FROM r
+"""
