@@ -593,3 +593,16 @@ UNION ALL SELECT 'z10_daily.geojsonseq', count(*)
 UNION ALL SELECT 'z15_daily.geojsonseq', count(*) FROM r
 UNION ALL SELECT 'z15_daily_bboxes.geojsonseq', count(*) FROM r
 """
+
+
+def _fact_rows_until(day: str) -> str:
+    """FACT_ROWS restricted to changesets created before ``day`` ends."""
+    cut = "FROM changesets\n  WHERE created_at > TIMESTAMP '2015-01-01 00:00:00'"
+    assert cut in FACT_ROWS
+    return FACT_ROWS.replace(cut, cut + f" AND created_at < DATE '{day}' + 1")
+
+
+SNAPSHOT_SERIES_COUNTS = "\nUNION ALL\n".join(
+    f"SELECT * FROM ({_fact_rows_until(d)} SELECT '{d}' AS ds, count(*) AS row_count, "
+    f"CAST(sum(all_feats) AS BIGINT) AS all_feats FROM r)"
+    for d in ("2024-10-06", "2024-10-13", "2024-10-20"))

@@ -24,7 +24,7 @@ CHECKED = [
     "top_country_chapters", "median_campus_distance", "monthly_gender_activity", "gender_totals",
     "continent_daily_mappers", "continent_cumulative_features", "edits_per_country",
     "country_monthly_activity", "home_vs_edit_country", "mapper_streaks", "chapter_tile_overlap",
-    "tile_pyramid", "merge_tile_layers", "export_dashboard",
+    "tile_pyramid", "merge_tile_layers", "export_dashboard", "snapshot_series_counts",
 ]
 
 
