@@ -606,3 +606,11 @@ SNAPSHOT_SERIES_COUNTS = "\nUNION ALL\n".join(
     f"SELECT * FROM ({_fact_rows_until(d)} SELECT '{d}' AS ds, count(*) AS row_count, "
     f"CAST(sum(all_feats) AS BIGINT) AS all_feats FROM r)"
     for d in ("2024-10-06", "2024-10-13", "2024-10-20"))
+
+CHAPTER_INDEX = _with("""c AS (SELECT chapter_id,
+  arg_max({'chapter': chapter, 'city': city, 'country': country, 'university': university},
+          {'d': _day, 'u': uid}) AS p FROM r GROUP BY chapter_id)""") + """
+SELECT p.chapter AS chapter, chapter_id, p.city AS city, p.country AS country, p.university AS university,
+  p.chapter AS "Chapter Name"
+FROM c
+"""
