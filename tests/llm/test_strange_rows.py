@@ -1,5 +1,7 @@
 """Every operator on nulls, blanks, long texts, ties, repeated rows, clashing columns and no rows."""
 
+import random
+import string
 from collections import Counter
 
 import pytest
@@ -65,7 +67,10 @@ def test_hosts_are_judged_with_a_prior(spark):
 
 def test_random_strings_are_told_from_names():
     # Made-up keys; none opens anything.
-    assert secret_scan.randomness("q7Zp2XvN9sKd4LwTb8RyHc3MfJ6g") > 0.05
+    rng = random.Random(3)
+    keys = ["".join(rng.choices(string.ascii_letters + string.digits, k=32)) for _ in range(300)]
+    found = [p for p in map(secret_scan.randomness, keys) if p is not None]
+    assert sum(p > 0.05 for p in found) > 0.88 * len(found) > 0.85 * 300
     assert secret_scan.randomness("aaaaaaaaaaaaaaaaaaaaaaa1") < 1e-6
     assert secret_scan.randomness("onlylettersinthisword") is None
 
