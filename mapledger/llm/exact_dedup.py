@@ -30,10 +30,12 @@ def exact_copies(docs: DataFrame, carry: tuple[str, ...] = (), head_chars: int =
         rows.withColumn("_head", head).join(small_side(heads), ["_size", "_head"], "left")
         .select("doc_id", "text_key", *carry, F.when(F.col("_shared"), F.sha2(text, 256)).alias("_content"),
                 F.monotonically_increasing_id().alias("_row")), "copies-hashed")
-    groups = (hashed.where(F.col("_content").isNotNull()).groupBy("_content")
-              .agg(F.count("*").alias("_n"), F.max(F.struct("doc_id", "_row")).alias("_keep")).where("_n > 1"))
+    groups = staged(hashed.where(F.col("_content").isNotNull()).groupBy("_content")
+                    .agg(F.count("*").alias("_n"), F.max(F.struct("doc_id", "_row")).alias("_keep")).where("_n > 1"), "copies-groups")
     copy = F.col("_n").isNotNull()
-    return hashed.join(groups, "_content", "left").select(
+    # A text that was never hashed stands alone; its row number spreads such rows.
+    own = F.coalesce(F.col("_content"), F.col("_row").cast("string"))
+    return hashed.withColumn("_content", own).join(small_side(groups, 128), "_content", "left").select(
         "doc_id", "text_key", *carry,
         F.when(copy, F.col("_keep.doc_id")).otherwise(F.col("doc_id")).alias("keep_id"),
         F.coalesce("_n", F.lit(1)).cast("long").alias("group_size"),
