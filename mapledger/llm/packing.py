@@ -43,7 +43,7 @@ class WordTokens(tx.PackedWords):
     any, so a text's ids are those of its words in turn.
     """
 
-    def __init__(self, path: str, limit: int = 600_000):
+    def __init__(self, path: str, limit: int = 900_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -60,7 +60,9 @@ class WordTokens(tx.PackedWords):
     def learn(self, words: set[bytes], chunk: int = 256) -> None:
         """Tokenise the words that aren't known yet, many at a time."""
         if len(self) > self._limit:
+            used = {w: self[w] for w in words if w in self}
             self.clear()
+            self.update(used)
         # Letters and a following stop or comma never share a token; neither does case count.
         cores = {w: w.lower()[:-1] if PLAIN_END.search(w) else w for w in words if w not in self}
         new = [w for w in set(cores.values()) if w not in self and MARK.encode() not in w]
@@ -87,14 +89,15 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int) -> DataFrame:
     def convert(batch: pa.RecordBatch) -> dict:
         if not known:
             known.append(WordTokens(tokenizer))
-        texts = [tx.words(t) for t in tx.texts(batch)]
-        known[0].learn(set().union(*texts))
-        ids, rows = batch.column("doc_id").to_pylist(), []
-        for doc_id, words in zip(ids, texts, strict=True):
-            packed = b"".join(map(known[0].__getitem__, words)) + END.to_bytes(4, "little")
-            rows += [(doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part))
-                     for piece, at in enumerate(range(0, len(packed), 4 * capacity))
-                     for part in (packed[at:at + 4 * capacity],)]
+        ids, texts, rows = batch.column("doc_id").to_pylist(), tx.texts(batch), []
+        for first in range(0, len(texts), 1000):
+            split = [tx.words(t) for t in texts[first:first + 1000]]
+            known[0].learn(set().union(*split))
+            for doc_id, words in zip(ids[first:], split, strict=False):
+                packed = b"".join(map(known[0].__getitem__, words)) + END.to_bytes(4, "little")
+                rows += [(doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part))
+                         for piece, at in enumerate(range(0, len(packed), 4 * capacity))
+                         for part in (packed[at:at + 4 * capacity],)]
         names = ("doc_id", "piece", "start", "length", "ids_crc32")
         kinds = (batch.schema.field("doc_id").type, pa.int32(), pa.int64(), pa.int64(), pa.int64())
         return {n: pa.array(v, k) for n, k, v in zip(names, kinds, zip(*rows, strict=True), strict=True)}
