@@ -29,9 +29,11 @@ from mapledger.llm.tables import staged
 
 #: What a document's counts are used for.
 LEARN, WEIGH, TEST = 0, 1, 2
-PACKET_BYTES = 16 << 20
-#: N-grams that one partition adds up, in about.
-PART_KEYS = 4_000_000
+PACKET_BYTES = 6 << 20
+#: Compressed text for each partition that adds up n-grams.
+PART_BYTES = 4 << 20
+#: Words whose hashes a worker remembers.
+WORDS = 250_000
 BUCKETS = 16
 LEVELS = 64
 
@@ -57,7 +59,7 @@ def unplanes(packed: bytes, kind: type, skip: int = 0) -> np.ndarray:
 
 
 def packets(docs: DataFrame, use: Column) -> DataFrame:
-    """(packet, use, texts): documents in compressed packets of about 16 MB.
+    """(packet, use, texts): documents in compressed packets of about 6 MB.
 
     Those that the weights are learned on have packets of their own.
     """
@@ -95,7 +97,11 @@ class Grams:
         pairs = (before * np.uint64(0x9E3779B97F4A7C15) + tokens) * np.uint64(0xBF58476D1CE4E5B9)
         # The two lowest bytes of a pair's hash are left out when it is sent.
         pairs = (pairs ^ (pairs >> np.uint64(31))) & ~np.uint64(0xFFFF)
-        self.keys, self.at = zip(*(np.unique(k, return_inverse=True) for k in (tokens, pairs)), strict=True)
+        found = []
+        for keys in (tokens, pairs):
+            distinct, at = np.unique(keys, return_inverse=True)
+            found.append((distinct, at.astype(np.int32)))
+        self.keys, self.at = zip(*found, strict=True)
         self.context = self.at[0][np.concatenate([[len(tokens) - 1], np.arange(len(tokens) - 1)])]
 
     def counts(self, order: int, use: int) -> np.ndarray:
@@ -105,7 +111,7 @@ class Grams:
 def send_counts(texts: DataFrame, parts: int) -> DataFrame:
     """(part, packet, keys, learn, weigh): each packet's counts, by range of keys."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = tx.PackedWords(_hash)
+        words = tx.PackedWords(_hash, WORDS)
         edges = (np.arange(1, parts) * (2.0 ** 64 / parts)).astype(np.uint64)
         for batch in batches:
             for packet, packed in zip(batch.column("packet").to_pylist(), batch.column("texts"), strict=True):
@@ -189,7 +195,7 @@ def score_documents(docs: DataFrame, use: Column) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = staged(packets(docs, use), "model-texts")
     size = texts.agg(F.sum(F.length("texts"))).first()[0] or 0
-    parts = max(1, -(-size // PART_KEYS))
+    parts = max(1, -(-size // PART_BYTES))
 
     def add(table: pa.Table) -> pa.Table:
         return add_up(parts, table)
@@ -203,7 +209,7 @@ def score_documents(docs: DataFrame, use: Column) -> DataFrame:
 
     def grams_of(left: pa.Table) -> Grams:
         if not words:
-            words.append(tx.PackedWords(_hash))
+            words.append(tx.PackedWords(_hash, WORDS))
         return Grams(left.column("texts")[0].as_py(), words[0])
 
     def count_cells(left: pa.Table, right: pa.Table) -> pa.Table:
