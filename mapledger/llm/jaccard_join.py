@@ -192,15 +192,18 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
              .select("set_id", "text").dropDuplicates(["set_id"]))
     links = staged(compare_candidates(candidates, staged(texts, "near-texts"), size, percent), "near-links")
     groups = connected_components(links.select(F.col("src").alias("vertex")).union(links.select("dst")), links)
-    labelled = signed.drop("signatures").join(groups.withColumnRenamed("vertex", "set_id"), "set_id", "left")
-    group = F.coalesce("component", "set_id")
-    least = (labelled.where("set_id is not null").groupBy(group.alias("_group"))
-             .agg(F.min("doc_id").alias("_least"), F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("_one"),
-                  F.count("*").alias("_n")).where("_n > 1"))
+    groups = staged(groups.withColumnRenamed("vertex", "set_id"), "near-components")
+    alone = signed.where("set_id is null").select(
+        "doc_id", "text_key", "n_shingles", F.col("doc_id").alias("component_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"))
+    labelled = (signed.where("set_id is not null").drop("signatures").join(small_side(groups, 32), "set_id", "left")
+                .withColumn("_group", F.coalesce("component", "set_id")))
     first = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
-    return (labelled.withColumn("_group", group).join(least, "_group", "left")
-            .select("doc_id", "text_key", "n_shingles", F.coalesce("_least", "doc_id").alias("component_id"),
-                    F.coalesce("_n", F.lit(1)).alias("group_size"), (F.col("_n").isNull() | first.eqNullSafe(F.col("_one"))).alias("kept")))
+    least = staged(labelled.groupBy("_group").agg(F.min("doc_id").alias("_least"), F.min(first).alias("_one"), F.count("*").alias("_n"))
+                   .where("_n > 1"), "near-least")
+    return labelled.join(small_side(least), "_group", "left").select(
+        "doc_id", "text_key", "n_shingles", F.coalesce("_least", "doc_id").alias("component_id"),
+        F.coalesce("_n", F.lit(1)).cast("long").alias("group_size"),
+        (F.col("_n").isNull() | first.eqNullSafe(F.col("_one"))).alias("kept")).unionByName(alone)
 
 
 def drop_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
