@@ -20,6 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,14 +48,16 @@ END = _hash(b" ")
 
 
 def planes(values: np.ndarray, skip: int = 0) -> bytes:
-    """Numbers byte by byte, all first bytes first: sorted or small ones compress well."""
-    return values.view(np.uint8).reshape(len(values), values.itemsize)[:, skip:].T.tobytes()
+    """Numbers byte by byte, all first bytes first, compressed: sorted or small ones take little room."""
+    parts = values.view(np.uint8).reshape(len(values), values.itemsize)[:, skip:].T.tobytes()
+    return zstandard.ZstdCompressor(1).compress(parts)
 
 
 def unplanes(packed: bytes, kind: type, skip: int = 0) -> np.ndarray:
     size = np.dtype(kind).itemsize
-    out = np.zeros((len(packed) // (size - skip), size), np.uint8)
-    out[:, skip:] = np.frombuffer(packed, np.uint8).reshape(size - skip, -1).T
+    parts = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8).reshape(size - skip, -1)
+    out = np.zeros((parts.shape[1], size), np.uint8)
+    out[:, skip:] = parts.T
     return out.reshape(-1).view(kind)
 
 
