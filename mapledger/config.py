@@ -46,12 +46,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def output_root(spark: SparkSession) -> str:
+    """Where snapshots, exports and stream state are kept between sessions.
+
+    The folder in ``spark.mapledger.output``, or else the configured checkpoint
+    folder itself. Spark makes a new sub-folder there for each session, which
+    only serves scratch data.
+    """
+    path = spark.conf.get("spark.mapledger.output", None) or spark.conf.get("spark.checkpoint.dir", None)
+    return (path or checkpoint_root(spark).rsplit("/", 1)[0]).rstrip("/")
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder name under the shared checkpoint folder for one run."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -65,7 +76,7 @@ def ship_package(spark: SparkSession) -> None:
     import zipfile
 
     sc = spark.sparkContext
-    key = id(sc._jsc)
+    key = sc.applicationId
     if key in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))

@@ -16,7 +16,7 @@ def has_tag(tags: Column | str, key: str) -> Column:
 
     Keys are case-sensitive: ``Building`` is not ``building``.
     """
-    return tag_value(tags, key).isNotNull()
+    return F.coalesce(F.map_contains_key(tags, key), F.lit(False))
 
 
 def tag_count(tags: Column | str) -> Column:

@@ -2,8 +2,8 @@
 
 ``daily_rollup_job`` builds the table from a folder of input tables, writes it
 as a dated snapshot and registers it. Layers and reports read that snapshot
-back (one pruned partition) instead of recomputing it, so within one session
-the expensive joins and groupings run once per input folder.
+back (one pruned partition) instead of recomputing it. Snapshots outlive the
+session: the expensive joins and groupings run once per state of the input.
 """
 
 from __future__ import annotations
@@ -20,14 +20,14 @@ from mapledger.operators import roster
 from mapledger.plans import rollup
 from mapledger.sources import snapshot, tables
 
-_BUILT: dict[tuple[int, str], tuple[str, str]] = {}
+_BUILT: dict[tuple[str, str, str], tuple[str, str]] = {}
 _LOCK = threading.Lock()
 
 
 def snapshot_root(spark: SparkSession, root: str) -> str:
     """Folder of the fact-table snapshots built from input folder ``root``."""
     tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:10]
-    return f"{config.checkpoint_root(spark)}/mapledger/{tag}/daily_rollup"
+    return f"{config.output_root(spark)}/mapledger/{tag}/daily_rollup"
 
 
 def table_name(root: str) -> str:
@@ -60,12 +60,35 @@ def write_rollup(spark: SparkSession, root: str, ds: str | None = None,
     return out, ds
 
 
+def _builds(spark: SparkSession, root: str) -> str:
+    return snapshot_root(spark, root).rsplit("/", 1)[0] + "/builds"
+
+
+def _note_build(spark: SparkSession, root: str, version: str, ds: str) -> None:
+    """Record which state of the input the snapshot of ``ds`` is made from."""
+    snapshot.write_snapshot(spark.createDataFrame([(version, ds)], "version string, ds string"), _builds(spark, root))
+
+
 def ensure_rollup(spark: SparkSession, root: str) -> tuple[str, str]:
-    """Write the snapshot for ``root`` once per session; return (folder, ds)."""
-    key = (id(spark.sparkContext._jsc), root.rstrip("/"))
+    """(folder, ds) of the snapshot for ``root``, built if its input is new.
+
+    A snapshot of an earlier session is used again if no input file changed.
+    """
+    version = snapshot.input_version(spark, [tables.table_path(root, t) for t in ("changesets", "planet_history", "members")])
+    key = (spark.sparkContext.applicationId, snapshot_root(spark, root), version)
     with _LOCK:
         if key not in _BUILT:
-            _BUILT[key] = write_rollup(spark, root)
+            known = None
+            if snapshot.exists(spark, _builds(spark, root)):
+                known = (spark.read.schema("version string, ds string").parquet(_builds(spark, root))
+                         .where(F.col("version") == version).first())
+            if known:
+                _BUILT[key] = (snapshot_root(spark, root), known["ds"])
+            else:
+                ds = rollup.snapshot_name(inputs(spark, root)[0])
+                _note_build(spark, root, "unfinished", ds)
+                _BUILT[key] = write_rollup(spark, root, ds)
+                _note_build(spark, root, version, ds)
         return _BUILT[key]
 
 

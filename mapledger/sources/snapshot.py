@@ -8,6 +8,7 @@ stopped job rewrites the same partition instead of adding a second copy.
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,15 +31,17 @@ def write_snapshot(df: DataFrame, root: str, partition_col: str = "ds") -> None:
 
 def register_snapshot_table(spark: SparkSession, name: str, root: str, ds: str,
                             schema_df: DataFrame) -> None:
-    """Create the external partitioned table if needed and register ``ds``.
+    """Register the snapshots in ``root`` as an external partitioned table.
 
-    Both statements are idempotent, so a rerun leaves the catalog unchanged.
+    An earlier table of this name is replaced, as it may point at another
+    folder or lack partitions; its files stay. A rerun gives the same table.
     """
     if not _NAME.match(name):
         raise ValueError(f"bad table name {name!r}")
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
                      for f in schema_df.schema.fields if f.name != "ds")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}, ds STRING) "
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE {name} ({cols}, ds STRING) "
               f"USING parquet PARTITIONED BY (ds) LOCATION '{root}'")
     # Recovering partitions from the folder is idempotent and also picks up
     # a partition rewritten by a rerun.
@@ -64,6 +67,24 @@ def read_snapshot(spark: SparkSession, root: str, ds: str | None = None,
     return df
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """True when a file or folder is there, in any store that Spark reads."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def input_version(spark: SparkSession, paths: list[str]) -> str:
+    """Changes when a file of these tables is added, removed or rewritten."""
+    found = []
+    for path in paths:
+        hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        files = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(hpath, True)
+        while files.hasNext():
+            f = files.next()
+            found.append(f"{f.getPath().getName()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()
+
+
 def materialize_once(df: DataFrame, path: str) -> bool:
     """Write ``df`` to ``path`` unless something is already there.
 
@@ -71,10 +92,7 @@ def materialize_once(df: DataFrame, path: str) -> bool:
     earlier copy and skips the work.
     """
     spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")):
+    if exists(spark, path + "/_SUCCESS"):
         return False
     df.write.mode("overwrite").option("compression", "zstd").parquet(path)
     return True

@@ -21,7 +21,7 @@ read, so all rows carry the final date.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapledger import schemas
@@ -32,6 +32,13 @@ from mapledger.streaming.sources import read_stream
 # a batch of new uploads inside the newest buckets, and a late history row
 # touches only the bucket of its own changeset.
 BUCKET_WIDTH = 1 << 20
+#: Tasks that write one bucket or month.
+SALTS = 16
+
+
+def _salt(key: str) -> Column:
+    """Spreads the rows of one output folder over up to ``SALTS`` tasks."""
+    return F.pmod(F.xxhash64(key), F.lit(SALTS))
 
 
 def _bucket(col: str) -> F.Column:
@@ -97,7 +104,7 @@ class IncrementalRollup:
             if name == "history" and h.isEmpty():
                 continue
             (df.withColumn("bucket", _bucket(key)).withColumn("batch", F.lit(batch_id))
-             .repartition("bucket")
+             .repartition("bucket", _salt(key))
              .write.mode("overwrite").partitionBy("bucket", "batch").parquet(self.path(f"landing/{name}")))
         batch.unpersist()
         if touched and self._exists("landing/changesets"):
@@ -110,13 +117,13 @@ class IncrementalRollup:
         geom = rollup.changeset_geometry(cs, self.members)
         mcs = rollup.member_changesets(geom, rollup.changeset_totals(self.landed_history(buckets), geom))
         mcs = mcs.withColumn("bucket", _bucket("id")).withColumn("month", F.trunc("_day", "month"))
-        mcs.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(
+        mcs.repartition("bucket", _salt("id")).write.mode("overwrite").partitionBy("bucket").parquet(
             self.path("member_changesets"))
         # Later steps read the touched buckets back instead of recomputing them.
         mcs = self._read("member_changesets", mcs.schema).where(F.col("bucket").isin(buckets))
         tags = (mcs.select("bucket", F.explode("hashtags").alias("hashtag"))
                 .groupBy("bucket", "hashtag").agg(F.count(F.lit(1)).alias("count")))
-        tags.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(
+        tags.repartition("bucket", _salt("hashtag")).write.mode("overwrite").partitionBy("bucket").parquet(
             self.path("hashtag_counts"))
 
         # A fact row depends on the changesets of its (uid, tile, day), all in
@@ -128,7 +135,7 @@ class IncrementalRollup:
         all_mcs = self._read("member_changesets", mcs.schema).where(F.col("month").isin(months))
         facts = (rollup.daily_rollup(all_mcs.drop("bucket", "month"), self.members, "").drop("ds")
                  .withColumn("month", F.trunc("_day", "month")))
-        facts.repartition("month").write.mode("overwrite").partitionBy("month").parquet(self.path("facts"))
+        facts.repartition("month", _salt("uid")).write.mode("overwrite").partitionBy("month").parquet(self.path("facts"))
 
         r = fact.with_totals(self._read("facts", facts.schema).where(F.col("month").isin(months)))
         daily = (layers.daily_activity(r).select("day", *layers.MEASURES)

@@ -8,6 +8,7 @@ from collections import Counter
 
 import duckdb
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from mapledger.plans import analytics, duckdb_sql, fact, jobs, layers
@@ -209,3 +210,25 @@ def test_intake_quarantine_accounts_for_every_id(spark, data_dir):
                             " AND max_lon IS NOT NULL AND min_lat <= max_lat AND min_lon <= max_lon"
                             " AND min_lat >= -90 AND max_lat <= 90 AND min_lon >= -180 AND max_lon <= 180)")
     assert bad.count() == quarantined.count()
+
+
+def test_a_later_session_uses_the_snapshot_again(spark, small, monkeypatch):
+    from mapledger.plans import fact
+
+    first = fact.ensure_rollup(spark, small)
+    monkeypatch.setattr(fact, "_BUILT", {})
+    monkeypatch.setattr(fact, "write_rollup", lambda *a: pytest.fail("the snapshot was built again"))
+    assert fact.ensure_rollup(spark, small) == first
+
+
+def test_points_on_a_shared_border_are_in_a_country(spark):
+    from mapledger.operators.spatial import spatial_join
+
+    # Two made-up countries that share a slanting border, walked in opposite directions.
+    low, high = (0.1, 0.3), (7.7, 9.1)
+    rings = {"west": [low, high, (-5.0, 9.1), (-5.0, 0.3), low], "east": [high, low, (12.0, 0.3), (12.0, 9.1), high]}
+    countries = spark.createDataFrame([(n, [[[{"lon": x, "lat": y} for x, y in ring]]]) for n, ring in rings.items()],
+                                      "name string, geometry array<array<array<struct<lon:double,lat:double>>>>")
+    points = spark.createDataFrame([(i, low[0] + (high[0] - low[0]) * i / 997, low[1] + (high[1] - low[1]) * i / 997) for i in range(1, 997)],
+                                   "id long, lon double, lat double")
+    assert spatial_join(points, countries, ["id"], ["name"]).select("id").distinct().count() == 996
