@@ -66,21 +66,30 @@ def signatures(elements: np.ndarray, band: int, top: int, percent: int) -> np.nd
 
     Two sets of similarity ``percent`` differ in at most ``apart`` elements.
     With (SKIPPED + 1) * groups > apart, some group has at most SKIPPED parts
-    that differ, so the sets agree on the rest of that group.
+    that differ, so the sets agree on the rest of that group. With ``spare``
+    more groups they agree in spare + 1 groups at least; a set with empty
+    signatures in no more than ``spare`` groups leaves these out, as many
+    unlike sets share them, and still agrees on one that isn't empty.
     """
     apart = 2 * top * (100 - percent) // (100 + percent)
     groups = apart // (SKIPPED + 1) + 1
+    spare = groups * (100 - percent) // 80
+    groups += spare
     # Sorted hashes make each part a stretch of the set; its sum stands for it.
     edges = (np.arange(1, groups * PARTS) * (2.0 ** 64 / (groups * PARTS))).astype(np.uint64)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mix(elements), dtype=np.uint64)])
-    parts = np.diff(sums[np.concatenate([[0], np.searchsorted(elements, edges), [len(elements)]])]).reshape(groups, PARTS)
-    found = []
+    cuts = np.concatenate([[0], np.searchsorted(elements, edges), [len(elements)]])
+    parts, counts = np.diff(sums[cuts]).reshape(groups, PARTS), np.diff(cuts).reshape(groups, PARTS)
+    found, filled = [], []
     for chosen in combinations(range(PARTS), PARTS - SKIPPED):
         name = np.arange(groups, dtype=np.uint64) * np.uint64(1 << PARTS) + np.uint64(sum(1 << c for c in chosen))
         total = _mix(name + np.uint64(band << 40))
         for c in chosen:
             total = _mix(total + parts[:, c])
         found.append(total)
+        filled.append(counts[:, chosen].sum(axis=1) > 0)
+    if (~np.array(filled)).any(axis=0).sum() <= spare:
+        return np.concatenate(found)[np.concatenate(filled)]
     return np.concatenate(found)
 
 

@@ -4,6 +4,7 @@ import random
 import string
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,8 +77,6 @@ def test_random_strings_are_told_from_names():
 
 
 def test_jump_hash_only_moves_into_the_new_shard():
-    import numpy as np
-
     keys = np.random.default_rng(5).integers(0, 2 ** 63, 20_000).astype(np.uint64)
     for shards in (1, 2, 39, 40):
         before, after = sharding.jump_hash(keys, shards), sharding.jump_hash(keys, shards + 1)
@@ -98,3 +97,19 @@ def test_chat_round_trip(spark):
     assert [got[i]["first_bad_turn"] for i in (1, 2, 3)] == [None, 0, 1]
     assert [s["text"] for s in got[3]["segments"] if s["loss"]] == []
     assert chat_format.format_conversations(turns.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("percent", [80, 90])
+def test_similar_sets_share_a_signature(percent):
+    rng = np.random.default_rng(percent)
+    for size in [1, 2, 5, 9, 10, 23, 60, 300] * 25:
+        one = np.unique(rng.integers(0, 2 ** 63, size).astype(np.uint64) * np.uint64(2))
+        other = np.unique(np.concatenate([one[rng.random(size) > 0.1], rng.integers(0, 2 ** 63, rng.integers(0, size // 9 + 1)).astype(np.uint64)]))
+        common = len(np.intersect1d(one, other))
+        if common and 100 * common >= percent * (len(one) + len(other) - common):
+            tops = jaccard_join.bands(400, percent)
+            signed = []
+            for elements in (one, other):
+                band = int(np.searchsorted(tops, len(elements)))
+                signed.append({int(x) for b in (band, band + 1) for x in jaccard_join.signatures(elements, b, tops[b], percent)})
+            assert signed[0] & signed[1]
