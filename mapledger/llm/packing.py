@@ -33,7 +33,8 @@ END = 1
 #: A word that stands between words, to tell their ids apart again: a control
 #: character has an id of its own.
 MARK = "\x01"
-PLAIN_END = re.compile(rb"^[^<]*[A-Za-z][.,]$")
+#: Letters that are lower-cased one by one and have no other normal form.
+PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
 
 
 class WordTokens(tx.PackedWords):
@@ -44,12 +45,16 @@ class WordTokens(tx.PackedWords):
     """
 
     def __init__(self, path: str, limit: int = 900_000):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         super().__init__(self._one, limit)
         self._tokenizer = Tokenizer.from_file(path)
+        self._model = self._tokenizer.model
         self._mark = int(self._ids([MARK])[0][0])
+        self._ends = {"": b""} | {end: self._ids([end])[0].tobytes() for end in ".,"}
+        spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self._spelling = {code: spell(chr(code))[0][0] for code in range(0xDF, 0x100)}
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<u4") for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -57,25 +62,35 @@ class WordTokens(tx.PackedWords):
     def _one(self, word: bytes) -> bytes:
         return self._ids([word.decode("utf-8", "replace")])[0].tobytes()
 
-    def learn(self, words: set[bytes], chunk: int = 256) -> None:
-        """Tokenise the words that aren't known yet, many at a time."""
+    def learn(self, words: set[bytes], chunk: int = 2000) -> None:
+        """Tokenise the words that aren't known yet, many at a time.
+
+        The tokenizer takes a run of letters as one piece, and a stop or comma
+        after it as another. Such words go straight to its model, in lower case
+        and in its spelling of bytes; all others go through all its steps.
+        """
         if len(self) > self._limit:
             used = {w: self[w] for w in words if w in self}
             self.clear()
             self.update(used)
-        # Letters and a following stop or comma never share a token; neither does case count.
-        cores = {w: w.lower()[:-1] if PLAIN_END.search(w) else w for w in words if w not in self}
-        new = [w for w in set(cores.values()) if w not in self and MARK.encode() not in w]
-        parts = [new[i:i + chunk] for i in range(0, len(new), chunk)]
-        joined = self._ids([f" {MARK} ".join(w.decode("utf-8", "replace") for w in part) for part in parts])
+        others = []
+        for word in words - self.keys():
+            text = word.decode("utf-8", "replace")
+            if plain := PLAIN.fullmatch(text):
+                letters = plain[1].lower()
+                key = letters.encode()
+                if key not in self:
+                    found = self._model.tokenize(letters.translate(self._spelling))
+                    self[key] = np.array([t.id for t in found], "<u4").tobytes()
+                self[word] = self[key] + self._ends[plain[2]]
+            elif MARK not in text:
+                others.append((word, text))
+        parts = [others[i:i + chunk] for i in range(0, len(others), chunk)]
+        joined = self._ids([f" {MARK} ".join(text for _, text in part) for part in parts])
         for part, ids in zip(parts, joined, strict=True):
             packed, ends = ids.tobytes(), 4 * np.flatnonzero(ids == self._mark)
-            for word, start, end in zip(part, [0, *(ends + 4)], [*ends, len(packed)], strict=True):
+            for (word, _), start, end in zip(part, [0, *(ends + 4)], [*ends, len(packed)], strict=True):
                 self[word] = packed[start:end]
-        ends = {end: self[end] for end in (b".", b",")}
-        for word, core in cores.items():
-            if core != word:
-                self[word] = self[core] + ends[word[-1:]]
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int) -> DataFrame:

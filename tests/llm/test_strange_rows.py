@@ -113,3 +113,12 @@ def test_similar_sets_share_a_signature(percent):
                 band = int(np.searchsorted(tops, len(elements)))
                 signed.append({int(x) for b in (band, band + 1) for x in jaccard_join.signatures(elements, b, tops[b], percent)})
             assert signed[0] & signed[1]
+
+
+def test_words_have_the_ids_of_the_whole_text(tokenizer):
+    # Made-up words: other scripts, unusual capitals, the tokenizer's own marks, control characters.
+    text = "Straße. ÀÉÎÿß, ÷× µª Σας ǅ İstanbul. can't éa's <|endoftext|>. a\x01b \x01 éa, Å é. ﬁx ẞ Ÿ ,. .a Ø,, A."
+    known = packing.WordTokens(tokenizer)
+    words = text.encode().split()
+    known.learn(set(words))
+    assert b"".join(known[w] for w in words) == known._ids([text])[0].tobytes()
