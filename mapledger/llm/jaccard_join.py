@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mapledger.llm import text as tx
-from mapledger.llm.tables import leave_one, small_side, staged, text_key
+from mapledger.llm.tables import leave_one, small_side, staged, staged_briefly, text_key
 from mapledger.operators.graph import connected_components
 
 #: Each first-level partition is cut in ``PARTS``; signatures leave out ``SKIPPED`` of them.
@@ -188,12 +188,13 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     and blank texts have no shingles and stand alone; repeated rows are linked
     with each other.
     """
-    signed = staged(sign_documents(docs, size, percent), "near-signatures")
-    one = signed.where("set_id is not null").select("set_id", F.explode("signatures").alias("signature"))
-    # Copies of one set fall together here, before anything is shuffled.
-    shared = staged(one.groupBy("signature").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last"))
-                    .where("hub < last").select("signature", "hub"), "near-buckets")
-    candidates = staged(one.join(small_side(shared), "signature").select("hub", "set_id").distinct(), "near-candidates")
+    with staged_briefly(sign_documents(docs, size, percent), "near-signatures") as sets:
+        signed = staged(sets.drop("signatures"), "near-sets")
+        one = sets.where("set_id is not null").select("set_id", F.explode("signatures").alias("signature"))
+        # Copies of one set fall together here, before anything is shuffled.
+        shared = staged(one.groupBy("signature").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last"))
+                        .where("hub < last").select("signature", "hub"), "near-buckets")
+        candidates = staged(one.join(small_side(shared), "signature").select("hub", "set_id").distinct(), "near-candidates")
     member = signed.join(small_side(candidates.select("set_id").distinct(), 32), "set_id", "left_semi")
     chosen = staged(member.groupBy("set_id").agg(F.min(F.struct("doc_id", "text_key")).alias("one"))
                     .select("set_id", F.col("one.doc_id").alias("_id"), F.col("one.text_key").alias("_key")), "near-chosen")
@@ -204,7 +205,7 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     groups = staged(groups.withColumnRenamed("vertex", "set_id"), "near-components")
     alone = signed.where("set_id is null").select(
         "doc_id", "text_key", "n_shingles", F.col("doc_id").alias("component_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"))
-    labelled = (signed.where("set_id is not null").drop("signatures").join(small_side(groups, 32), "set_id", "left")
+    labelled = (signed.where("set_id is not null").join(small_side(groups, 32), "set_id", "left")
                 .withColumn("_group", F.coalesce("component", "set_id")))
     first = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
     least = staged(labelled.groupBy("_group").agg(F.min("doc_id").alias("_least"), F.min(first).alias("_one"), F.count("*").alias("_n"))

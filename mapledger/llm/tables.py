@@ -2,12 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mapledger import config
 
 BROADCAST_BYTES = 64 << 20
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def _write(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows and read them back; shuffle files go once they are written."""
+    conf = rows.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP)
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def staged(rows: DataFrame, name: str) -> DataFrame:
@@ -16,10 +32,22 @@ def staged(rows: DataFrame, name: str) -> DataFrame:
     Cuts the lineage: what was computed is neither repeated nor lost with an
     executor.
     """
+    return _write(rows, config.scratch_path(rows.sparkSession, name))
+
+
+@contextmanager
+def staged_briefly(rows: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Like ``staged``, but the rows are deleted at the end of the block.
+
+    For large rows; whatever is made from them must be staged within the block.
+    """
     spark = rows.sparkSession
     path = config.scratch_path(spark, name)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    try:
+        yield _write(rows, path)
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def small_side(rows: DataFrame, bytes_per_row: int = 64) -> DataFrame:
