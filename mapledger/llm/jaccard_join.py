@@ -5,7 +5,8 @@ Exact Set-Similarity Joins", 2006). Sets are taken in bands of nearly equal
 size. For a band, the similarity bounds in how many elements two sets differ;
 the domain of hashed n-grams is cut into partitions, and subsets of them are
 enumerated so that two sets within that bound agree on one subset at least. No
-similar pair is missed; candidates are then compared element by element.
+similar pair is missed. Short parity sketches then rule out most candidates that
+aren't similar, and the rest are compared element by element.
 """
 
 from __future__ import annotations
@@ -93,8 +94,18 @@ def signatures(elements: np.ndarray, band: int, top: int, percent: int) -> np.nd
     return np.concatenate(found)
 
 
+def parity_sketch(elements: np.ndarray) -> bytes:
+    """Two to four bits per element; each tells if an odd number of elements falls on it.
+
+    Two sketches differ in no more bits than their sets differ in elements.
+    """
+    n_bits = max(64, 1 << (2 * len(elements)).bit_length())
+    places = (elements & np.uint64(n_bits - 1)).astype(np.int64)
+    return np.packbits(np.bincount(places, minlength=n_bits) & 1, bitorder="little").tobytes()
+
+
 def sign_documents(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """doc_id, text_key, n_shingles, set_id and signatures of every document.
+    """doc_id, text_key, n_shingles, set_id, sketch and signatures of every document.
 
     Equal sets have equal set_id; it is null for empty ones.
     """
@@ -119,11 +130,32 @@ def sign_documents(docs: DataFrame, size: int, percent: int) -> DataFrame:
         ends = np.cumsum([0, *map(len, signed)])
         return {"doc_id": batch.column("doc_id"), "text_key": batch.column("text_key"),
                 "n_shingles": pa.array(map(len, sets), pa.int64()), "set_id": pa.array(ids, pa.int64()),
+                "sketch": pa.array(map(parity_sketch, sets), pa.binary()),
                 "signatures": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(signed)))}
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return tx.map_batches(docs.select("doc_id", text_key().alias("text_key"), "text"), convert,
-                          f"doc_id {kind}, text_key long, n_shingles long, set_id long, signatures array<long>")
+                          f"doc_id {kind}, text_key long, n_shingles long, set_id long, sketch binary, signatures array<long>")
+
+
+def first_linked(linked: np.ndarray) -> np.ndarray:
+    """For each row of a link matrix the first one it reaches, over any number of links."""
+    first = np.arange(len(linked))
+    while True:
+        lower = np.minimum(first, np.where(linked, first[None, :], len(linked)).min(axis=1))
+        if (lower == first).all():
+            return first
+        first = lower
+
+
+def maybe_similar_rows(sketches: list[bytes], sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Like ``similar_rows``, but with links between all sets whose sketches allow it."""
+    words = [np.frombuffer(s, np.uint64) for s in sketches]
+    least = min(map(len, words))
+    # A longer sketch, folded, is the shorter one of the same set.
+    folded = np.array([np.bitwise_xor.reduce(w.reshape(-1, least), axis=0) for w in words])
+    apart = np.array([np.bitwise_count(folded ^ row).sum(axis=1, dtype=np.int64) for row in folded])
+    return first_linked((100 + percent) * apart <= (100 - percent) * (sizes[:, None] + sizes[None, :]))
 
 
 def similar_rows(sets: list[np.ndarray], percent: int, columns: int = 1 << 15) -> np.ndarray:
@@ -141,29 +173,46 @@ def similar_rows(sets: list[np.ndarray], percent: int, columns: int = 1 << 15) -
             there[row, place[part[place] == own]] = 1
         common += there @ there.T
     sizes = np.array([len(s) for s in sets])
-    linked = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
-    first = np.arange(n)
-    while True:
-        lower = np.minimum(first, np.where(linked, first[None, :], n).min(axis=1))
-        if (lower == first).all():
-            return first
-        first = lower
+    return first_linked(100 * common >= percent * (sizes[:, None] + sizes[None, :] - common))
+
+
+def pairs_of_blocks(candidates: DataFrame) -> DataFrame:
+    """Deal the sets of each hub so that any two meet in one group of (hub, low, high).
+
+    Such a group holds two blocks of about ``BLOCK`` sets, however many share the hub.
+    """
+    blocks = (candidates.groupBy("hub").count().where("count > 1")
+              .select("hub", F.ceil(F.col("count") / BLOCK).cast("int").alias("n_blocks")))
+    own = F.pmod(F.xxhash64("set_id"), F.col("n_blocks")).cast("int")
+    return (candidates.join(blocks, "hub").withColumn("own", own)
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+            .select("hub", "set_id", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+
+
+def narrow_candidates(candidates: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """(hub, set_id) of the candidates that may be similar by their sketches.
+
+    Sets that may be similar share a hub again: the first one of those they are
+    connected with. ``sketches`` has one row (set_id, n_shingles, sketch) per set.
+    """
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("set_id")
+        ids = np.array(table.column("set_id"))
+        first = maybe_similar_rows(table.column("sketch").to_pylist(), np.array(table.column("n_shingles")), percent)
+        met = np.bincount(first, minlength=len(first))[first] > 1
+        return pa.table({"hub": ids[first[met]], "set_id": ids[met]})
+
+    return (pairs_of_blocks(candidates).join(sketches, "set_id").groupBy("hub", "low", "high")
+            .applyInArrow(compare, "hub long, set_id long").distinct())
 
 
 def compare_candidates(candidates: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """(src, dst) links that connect the similar sets among the candidates.
 
-    ``candidates`` has (hub, set_id): sets with one hub may be similar. Groups
-    are compared in pairs of blocks, so no task holds a whole group and no pair
+    ``candidates`` has (hub, set_id): sets with one hub may be similar. No pair
     is written; each pair of blocks returns links to the first set of each
     connected part.
     """
-    blocks = (candidates.groupBy("hub").count().where("count > 1")
-              .select("hub", F.ceil(F.col("count") / BLOCK).cast("int").alias("n_blocks")))
-    own = F.pmod(F.xxhash64("set_id"), F.col("n_blocks")).cast("int")
-    dealt = (candidates.join(blocks, "hub").withColumn("own", own)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-             .select("hub", "set_id", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
     packed: list[tx.PackedWords] = []
 
     def compare(table: pa.Table) -> pa.Table:
@@ -176,7 +225,7 @@ def compare_candidates(candidates: DataFrame, texts: DataFrame, size: int, perce
         linked = first != np.arange(len(first))
         return pa.table({"src": ids[order][linked], "dst": ids[order][first[linked]]})
 
-    return dealt.join(texts, "set_id").groupBy("hub", "low", "high").applyInArrow(compare, "src long, dst long")
+    return pairs_of_blocks(candidates).join(texts, "set_id").groupBy("hub", "low", "high").applyInArrow(compare, "src long, dst long")
 
 
 def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -189,12 +238,15 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     with each other.
     """
     with staged_briefly(sign_documents(docs, size, percent), "near-signatures") as sets:
-        signed = staged(sets.drop("signatures"), "near-sets")
+        signed = staged(sets.drop("signatures", "sketch"), "near-sets")
         one = sets.where("set_id is not null").select("set_id", F.explode("signatures").alias("signature"))
         # Copies of one set fall together here, before anything is shuffled.
         shared = staged(one.groupBy("signature").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last"))
                         .where("hub < last").select("signature", "hub"), "near-buckets")
         candidates = staged(one.join(small_side(shared), "signature").select("hub", "set_id").distinct(), "near-candidates")
+        sketches = sets.join(candidates.select("set_id").distinct(), "set_id", "left_semi").dropDuplicates(["set_id"])
+        candidates = staged(narrow_candidates(
+            candidates, staged(sketches.select("set_id", "n_shingles", "sketch"), "near-sketches"), percent), "near-narrowed")
     member = signed.join(small_side(candidates.select("set_id").distinct(), 32), "set_id", "left_semi")
     chosen = staged(member.groupBy("set_id").agg(F.min(F.struct("doc_id", "text_key")).alias("one"))
                     .select("set_id", F.col("one.doc_id").alias("_id"), F.col("one.text_key").alias("_key")), "near-chosen")

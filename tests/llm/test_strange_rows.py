@@ -115,6 +115,16 @@ def test_similar_sets_share_a_signature(percent):
             assert signed[0] & signed[1]
 
 
+def test_sketches_rule_out_no_similar_set():
+    rng = np.random.default_rng(5)
+    whole = rng.integers(0, 2 ** 64, 700, np.uint64)
+    sets = [whole[:n] for n in (400, 500, 501, 700)] + [rng.integers(0, 2 ** 64, n, np.uint64) for n in (450, 650)]
+    sketches = [jaccard_join.parity_sketch(np.unique(s)) for s in sets]
+    sizes = np.array([len(s) for s in sets])
+    # 400 of 500 is just similar enough, as is 500 of 501, but 501 of 700 is not.
+    assert list(jaccard_join.maybe_similar_rows(sketches, sizes, 80)) == [0, 0, 0, 3, 4, 5]
+
+
 def test_words_have_the_ids_of_the_whole_text(tokenizer):
     # Made-up words: other scripts, unusual capitals, the tokenizer's own marks, control characters.
     text = "Straße. ÀÉÎÿß, ÷× µª Σας ǅ İstanbul. can't éa's <|endoftext|>. a\x01b \x01 éa, Å é. ﬁx ẞ Ÿ ,. .a Ø,, A."
