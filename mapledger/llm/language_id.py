@@ -9,7 +9,6 @@ are counted in a fixed table of hash cells, which bounds memory for any script.
 from __future__ import annotations
 
 import re
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,25 +20,31 @@ from mapledger.llm import text as tx
 from mapledger.llm.tables import text_key
 
 CELLS = 1 << 16
-LONGEST = 3
 RANKS = 300
-LETTERS = re.compile(r"[^\W\d_]+")
+NO_LETTERS = re.compile(r"[\W\d_]+")
 UNKNOWN = "und"
 
 
-def cells_of(word: bytes) -> bytes:
-    """Hash cells of the n-grams of a word's letters, ends marked with ``_``."""
-    cells = []
-    for run in LETTERS.findall(word.decode("utf-8", "replace").lower()):
-        marked = f"_{run}_"
-        cells += [zlib.crc32(marked[i:i + n].encode()) % CELLS
-                  for n in range(1, LONGEST + 1) for i in range(len(marked) - n + 1) if marked[i:i + n] != "_"]
-    return np.array(cells, np.uint16).tobytes()
+def _mix(values: np.ndarray) -> np.ndarray:
+    values = values * np.uint32(0x9E3779B1)
+    return values ^ (values >> np.uint32(15))
+
+
+def cells_of(text: bytes) -> np.ndarray:
+    """Hash cells of the 1- to 3-grams of all runs of letters, their ends marked with ``_``."""
+    marked = NO_LETTERS.sub("_", f"_{text.decode('utf-8', 'replace').lower()}_")
+    chars = np.frombuffer(marked.encode("utf-32-le"), np.uint32)
+    letter = chars != ord("_")
+    one = _mix(chars)
+    two = _mix(one[:-1] + chars[1:])
+    three = _mix(two[:-1] + chars[2:])
+    # Runs share the mark between them; no n-gram may reach across it.
+    return (np.concatenate([one[letter], two, three[letter[1:-1]]]) % np.uint32(CELLS)).astype(np.uint16)
 
 
 def ranking(counts: np.ndarray, ranks: int = RANKS) -> np.ndarray:
     """The most frequent cells, most frequent first; the smaller cell wins ties."""
-    there = np.flatnonzero(counts)
+    there = np.flatnonzero(counts != 0)
     order = counts[there].astype(np.int64) * CELLS + (CELLS - 1 - there)
     if len(order) > ranks:
         top = np.argpartition(-order, ranks)[:ranks]
@@ -50,13 +55,12 @@ def ranking(counts: np.ndarray, ranks: int = RANKS) -> np.ndarray:
 def count_cells(labelled: DataFrame) -> DataFrame:
     """(lang, cell, n) over all rows of (text, lang)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packed, counts = tx.PackedWords(cells_of), {}
+        counts = {}
         for batch in batches:
             for text, lang in zip(tx.texts(batch), batch.column("lang").to_pylist(), strict=True):
-                cells = np.frombuffer(packed.join(tx.words(text)), np.uint16)
                 if lang not in counts:
                     counts[lang] = np.zeros(CELLS, np.int64)
-                counts[lang] += np.bincount(cells, minlength=CELLS)
+                counts[lang] += np.bincount(cells_of(text), minlength=CELLS)
         for lang, n in counts.items():
             there = np.flatnonzero(n)
             yield pa.RecordBatch.from_pydict({
@@ -90,10 +94,9 @@ def identify(docs: DataFrame, profiles: dict[str, list[int]], carry: dict[str, C
     places = np.full((len(names), CELLS), RANKS, np.int32)
     for row, name in enumerate(names):
         places[row, profiles[name]] = np.arange(len(profiles[name]))
-    packed: list[tx.PackedWords] = []
 
     def predict(text: bytes) -> tuple[str, float]:
-        cells = np.frombuffer(packed[0].join(tx.words(text)), np.uint16)
+        cells = cells_of(text)
         if not len(cells) or not names:
             return UNKNOWN, 0.0
         top = ranking(np.bincount(cells, minlength=CELLS))
@@ -103,8 +106,6 @@ def identify(docs: DataFrame, profiles: dict[str, list[int]], carry: dict[str, C
         return names[best], 1.0 - float(apart[best]) / (RANKS * len(top))
 
     def convert(batch: pa.RecordBatch) -> dict:
-        if not packed:
-            packed.append(tx.PackedWords(cells_of))
         found = [predict(t) for t in tx.texts(batch)]
         return {c: batch.column(c) for c in batch.schema.names if c != "text"} | {
             "lang_pred": pa.array([f[0] for f in found], pa.string()), "score": pa.array([f[1] for f in found], pa.float64())}

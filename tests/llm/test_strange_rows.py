@@ -1,6 +1,7 @@
 """Every operator on nulls, blanks, long texts, ties, repeated rows, clashing columns and no rows."""
 
 import random
+import re
 import string
 from collections import Counter
 
@@ -125,6 +126,14 @@ def test_sketches_rule_out_no_similar_set():
     assert list(jaccard_join.maybe_similar_rows(sketches, sizes, 80)) == [0, 0, 0, 3, 4, 5]
 
 
+def test_ngrams_stay_within_runs_of_letters():
+    for text in ("", " 1_", "a", "the cat's 2 hats", "Straße, é_é"):
+        runs = [f"_{run}_" for run in re.findall(r"[^\W\d_]+", text.lower())]
+        grams = Counter(run[i:i + n] for run in runs for n in (1, 2, 3) for i in range(len(run) - n + 1) if run[i:i + n] != "_")
+        cells = Counter(language_id.cells_of(text.encode()).tolist())
+        assert sorted(cells.values()) == sorted(grams.values())
+
+
 def test_words_have_the_ids_of_the_whole_text(tokenizer):
     # Made-up words: other scripts, unusual capitals, the tokenizer's own marks, control characters.
     text = "Straße. ÀÉÎÿß, ÷× µª Σας ǅ İstanbul. can't éa's <|endoftext|>. a\x01b \x01 éa, Å é. ﬁx ẞ Ÿ ,. .a Ø,, A."
