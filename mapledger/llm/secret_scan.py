@@ -29,8 +29,11 @@ PATTERNS = (
 )
 RANDOM = "random"
 KINDS = (*(kind for kind, *_ in PATTERNS), RANDOM)
-#: Strings that may be encoded random bytes; shorter ones tell the tests too little.
-ENCODED = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+#: Strings that may be encoded random bytes. "=" only pads their end: in
+#: "name=value" each side is a string of its own.
+ENCODED = re.compile(r"[A-Za-z0-9+/_-]{18,}(?:={1,6}(?![A-Za-z0-9+/_=-]))?")
+#: Their least length with padding; shorter ones tell the tests too little.
+ENCODED_LEAST = 20
 ALPHABETS = (
     "0123456789abcdef",
     "0123456789ABCDEF",
@@ -99,6 +102,8 @@ def spans_of(text: str) -> list[dict]:
     spans = [{"start": s, "end": e, "kind": k, "band": None, "step": None} for s, e, k in known]
     for m in ENCODED.finditer(text):
         start, end = m.span()
+        if end - start < ENCODED_LEAST:
+            continue
         if not any(s < end and start < e for s, e, _ in known) and (p := randomness(m[0])) is not None:
             step = min(STEPS, int(-math.log(max(p, 1e-300)) / STEP))
             spans.append({"start": start, "end": end, "kind": len(PATTERNS), "band": (end - start).bit_length(), "step": step})

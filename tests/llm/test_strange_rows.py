@@ -77,6 +77,14 @@ def test_random_strings_are_told_from_names():
     assert secret_scan.randomness("onlylettersinthisword") is None
 
 
+def test_equals_signs_only_end_encoded_strings():
+    # Made-up strings; none opens anything.
+    for text, found in (("https://video.example/watch?list=PL590L5WQmH8dpP0RyH5pCf&x=1", "PL590L5WQmH8dpP0RyH5pCf"),
+                        ("some-long-name-of-2-parts=x", "some-long-name-of-2-parts"), ("k=Zm9vYmFyMTIzNDU2Nzg=", "Zm9vYmFyMTIzNDU2Nzg="),
+                        ("a=b=c1=d=e=f=g=h=i=j=k=l", None), ("q7Rk2LxV9bTn4WcY8mHs=======", "q7Rk2LxV9bTn4WcY8mHs")):
+        assert [text[s["start"]:s["end"]] for s in secret_scan.spans_of(text)] == ([found] if found else [])
+
+
 def test_jump_hash_only_moves_into_the_new_shard():
     keys = np.random.default_rng(5).integers(0, 2 ** 63, 20_000).astype(np.uint64)
     for shards in (1, 2, 39, 40):
