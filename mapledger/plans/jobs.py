@@ -413,8 +413,11 @@ def changeset_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
 # --- streaming ingest --------------------------------------------------------------
 
 def _stream_dirs(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
+    """Output and checkpoint folder, kept while input files are only added."""
+    from mapledger.streaming import sources
     base = fact.snapshot_root(spark, root).rsplit("/", 1)[0]
-    return f"{base}/streams/{name}/out", f"{base}/streams/{name}/checkpoint"
+    state = sources.state_folder(spark, f"{base}/streams/{name}")
+    return f"{state}/out", f"{state}/checkpoint"
 
 
 def stream_changeset_intake(spark: SparkSession, root: str) -> DataFrame:
@@ -428,7 +431,9 @@ def stream_changeset_intake(spark: SparkSession, root: str) -> DataFrame:
 def _incremental(spark: SparkSession, root: str):
     from mapledger.streaming import rollup as stream_rollup
     config.ship_package(spark)
-    out, ck = _stream_dirs(spark, root, "rollup")
+    # Changesets are matched to the roster as they arrive: a changed roster needs them all again.
+    roster_version = snapshot.input_version(spark, [tables.table_path(root, "members")])
+    out, ck = _stream_dirs(spark, root, f"rollup/{roster_version}")
     return stream_rollup.run_incremental_rollup(
         spark, tables.table_path(root, "changesets"), tables.table_path(root, "planet_history"),
         tables.read_members(spark, root), out, ck)

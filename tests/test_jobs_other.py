@@ -176,6 +176,37 @@ def test_streaming_rollup_equals_batch_with_late_and_repeated_rows(spark, small,
                      [tuple(r) for r in jobs.hashtag_counts(spark, small).collect()])
 
 
+def test_streams_start_over_when_read_files_or_the_roster_change(spark, small):
+    work = tempfile.mkdtemp(prefix="run-")
+    changesets, history, members = (pq.read_table(f"{small}/{t}.parquet") for t in ("changesets", "planet_history", "members"))
+    os.makedirs(f"{work}/changesets.parquet")
+
+    def put(table, name, time):
+        pq.write_table(table, f"{work}/{name}")
+        os.utime(f"{work}/{name}", (time, time))
+
+    def check():
+        want = jobs.member_changesets(spark, work)
+        got = jobs.stream_member_changesets(spark, work).select(*want.columns)
+        assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
+        assert jobs.stream_changeset_intake(spark, work).count() == jobs.changeset_intake(spark, work).count()
+        return [jobs._stream_dirs(spark, work, "changeset_intake"), want.count()]
+
+    third = changesets.num_rows // 3
+    put(changesets.slice(0, third), "changesets.parquet/a.parquet", 1_000_000)
+    put(history, "planet_history.parquet", 1_000_000)
+    put(members.slice(0, members.num_rows // 2), "members.parquet", 1_000_000)
+    first, n_first = check()
+    put(changesets.slice(third, third), "changesets.parquet/b.parquet", 1_000_001)
+    added, n_added = check()
+    assert added == first and n_added > n_first
+    put(changesets.slice(2 * third), "changesets.parquet/a.parquet", 1_000_002)
+    rewritten, _ = check()
+    assert rewritten != first
+    put(members, "members.parquet", 1_000_003)
+    assert check()[0] == rewritten
+
+
 def test_chapter_index_and_report_files(spark, small):
     idx = jobs.chapter_index(spark, small).collect()
     r = fact.report_rows(spark, small)
