@@ -1,13 +1,15 @@
 """Packing of tokenised documents into sequences of a fixed length.
 
-Pieces of documents are counted by length. A linear program over that histogram
+Pieces of documents are counted by length. Best fit, the longest pieces first,
+places them by their exact lengths; with many short pieces it leaves next to no
+room. Where it may leave more than needed, a linear program over the histogram
 chooses how often to use each configuration (a multiset of lengths that fits
 into one sequence) so that all pieces are covered by the fewest sequences. It
 is solved by multiplicative weights: lengths that are covered too little gain
 weight, and a knapsack dynamic program finds the configuration of most weight.
 The solution is rounded down, and what remains goes by best fit into the gaps
-and into new sequences. The histogram has at most one row per length, so this
-plan is small whatever the number of documents.
+and into new sequences. The plan with fewer sequences is used. The histogram has
+at most one row per length, so it is small whatever the number of documents.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ import re
 import zlib
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
-from collections.abc import Callable
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,8 @@ from pyspark.sql import functions as F
 from mapledger.llm import text as tx
 from mapledger.llm.tables import running_total, staged
 
-#: Lengths are rounded up to this many classes in a sequence when they are packed.
+#: The linear program takes this many lengths; if there are more, it takes them
+#: rounded up to as many classes.
 CLASSES = 512
 END = 1
 #: A word that stands between words, to tell their ids apart again: a control
@@ -168,20 +171,43 @@ def fractional_plan(counts: dict[int, int], capacity: int, step: float = 0.1, st
     return [(dict(c), times) for c, times in used.items()]
 
 
-def best_fit(left: Counter, gaps: list[tuple[int, int]], capacity: int, new: Callable[[], int]) -> list[tuple[int, int]]:
-    """(size, sequence) for each remaining piece, the largest first.
+def best_fit(counts: dict[int, int], capacity: int, gaps: Iterable[tuple[int, int, int]] = (),
+             sequences: int = 0) -> list[tuple[int, int, int, int]]:
+    """(size, first sequence, sequences, pieces in each), the largest pieces first.
 
-    Each goes where it leaves the least room; ``gaps`` has (room, sequence).
+    Each piece goes where it leaves the least room. ``gaps`` has (room, first
+    sequence, sequences) of what is open; new sequences count from ``sequences``.
+    Sequences with the same room are filled together.
     """
-    room, placed = sorted(gaps), []
-    for size in sorted(left, reverse=True):
-        for _ in range(left[size]):
-            at = bisect_left(room, (size, -1))
-            free, sequence = room.pop(at) if at < len(room) else (capacity, new())
-            placed.append((size, sequence))
-            if free > size:
-                insort(room, (free - size, sequence))
-    return placed
+    plan, rooms, spans = [], [], defaultdict(list)
+
+    def leave(room: int, first: int, count: int) -> None:
+        if room and count:
+            if not spans[room]:
+                insort(rooms, room)
+            spans[room].append((first, count))
+
+    for gap in gaps:
+        leave(*gap)
+    for size in sorted(counts, reverse=True):
+        left = counts[size]
+        while left:
+            at = bisect_left(rooms, size)
+            if at < len(rooms):
+                room = rooms[at]
+                first, count = spans[room].pop()
+                if not spans[room]:
+                    del rooms[at]
+            else:
+                room, first, count = capacity, sequences, -(-left // (capacity // size))
+                sequences += count
+            each = min(room // size, left)
+            used = min(count, left // each)
+            plan.append((size, first, used, each))
+            left -= used * each
+            leave(room - size * each, first, used)
+            leave(room, first + used, count - used)
+    return plan
 
 
 def pack_counts(counts: dict[int, int], capacity: int, few: int = 20_000) -> list[tuple[int, int, int, int]]:
@@ -212,9 +238,26 @@ def pack_counts(counts: dict[int, int], capacity: int, few: int = 20_000) -> lis
             if spare == capacity:
                 break
             spare = capacity
-    numbers = iter(range(sequences, sequences + left.total() + 1))
-    open_gaps = [(room, first + i) for room, first, repeat in gaps for i in range(min(repeat, left.total()))]
-    return plan + [(size, sequence, 1, 1) for size, sequence in best_fit(left, open_gaps, capacity, lambda: next(numbers))]
+    return plan + best_fit(left, capacity, gaps, sequences)
+
+
+def plan_lengths(counts: dict[int, int], capacity: int) -> tuple[int, list[tuple[int, int, int, int]]]:
+    """Unit of length and plan, as of ``best_fit``, that need the fewest sequences.
+
+    Sizes in the plan are lengths in whole units, rounded up.
+    """
+    def needed(plan: list[tuple[int, int, int, int]]) -> int:
+        return max((first + sequences for _, first, sequences, _ in plan), default=0)
+
+    exact = best_fit(counts, capacity)
+    unit = 1 if len(counts) <= CLASSES else -(-capacity // CLASSES)
+    room, sizes = capacity // unit, Counter()
+    for length, count in counts.items():
+        sizes[min(-(-length // unit), room)] += count
+    # No plan of rounded lengths has fewer sequences than their sum fills.
+    if needed(exact) <= -(-sum(s * n for s, n in sizes.items()) // room):
+        return 1, exact
+    return min((1, exact), (unit, pack_counts(sizes, room)), key=lambda p: needed(p[1]))
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096) -> DataFrame:
@@ -224,13 +267,12 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096) -> Dat
     of a sequence follow each other from offset 0 without gaps. Rows that
     repeat a doc_id are packed as documents of their own.
     """
-    unit = -(-capacity // CLASSES)
-    size = F.ceil(F.col("length") / unit).cast("int")
-    pieces = staged(token_pieces(docs, tokenizer, capacity).withColumn("_size", size)
+    pieces = staged(token_pieces(docs, tokenizer, capacity)
                     .withColumn("_hash", F.xxhash64("doc_id", "piece", "ids_crc32")), "packing-pieces")
-    counts = {r["_size"]: r["count"] for r in pieces.groupBy("_size").count().collect()}
+    unit, uses = plan_lengths({r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}, capacity)
+    size = F.least(F.ceil(F.col("length") / unit), F.lit(capacity // unit)).cast("int")
     plan = defaultdict(list)
-    for piece_size, first, sequences, each in pack_counts(counts, -(-capacity // unit)):
+    for piece_size, first, sequences, each in uses:
         plan[piece_size].append((first, sequences, each))
     starts, firsts, eachs = [], [], []
     for piece_size, uses in sorted(plan.items()):
@@ -241,7 +283,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096) -> Dat
             eachs.append(each)
             rank += sequences * each
     table = [np.array(x, np.int64) for x in (starts, firsts, eachs)]
-    numbered = running_total(pieces, ["_size"], "_hash", ["doc_id", "piece", "start", "length", "ids_crc32"], F.lit(1), "_rank")
+    numbered = running_total(pieces.withColumn("_size", size), ["_size"], "_hash", ["doc_id", "piece", "start", "length", "ids_crc32"], F.lit(1), "_rank")
 
     def place(batch: pa.RecordBatch) -> dict:
         start, first, each = table

@@ -142,6 +142,26 @@ def test_ngrams_stay_within_runs_of_letters():
         assert sorted(cells.values()) == sorted(grams.values())
 
 
+@pytest.mark.parametrize("low, high, capacity, spare", [
+    (9, 10, 4096, 1.002), (5, 40, 4096, 1.001), (1, 4097, 4096, 1.005), (500, 540, 4096, 1.06), (1100, 1700, 4096, 1.07), (270, 1002, 1001, 1.3)])
+def test_packing_uses_the_room_that_exact_lengths_leave(low, high, capacity, spare):
+    lengths = np.random.default_rng(1).integers(low, high, 30_000)
+    counts = Counter(lengths.tolist())
+    unit, plan = packing.plan_lengths(counts, capacity)
+    longest = {}
+    for length in counts:
+        size = min(-(-length // unit), capacity // unit)
+        longest[size] = max(length, longest.get(size, 0))
+    placed, filled = Counter(), Counter()
+    for size, first, sequences, each in plan:
+        placed[size] += sequences * each
+        for sequence in range(first, first + sequences):
+            filled[sequence] += each * longest[size]
+    assert placed == sum((Counter({min(-(-n // unit), capacity // unit): c}) for n, c in counts.items()), Counter())
+    assert max(filled.values()) <= capacity
+    assert len(filled) <= spare * lengths.sum() / capacity + 1
+
+
 def test_words_have_the_ids_of_the_whole_text(tokenizer):
     # Made-up words: other scripts, unusual capitals, the tokenizer's own marks, control characters.
     text = "Straße. ÀÉÎÿß, ÷× µª Σας ǅ İstanbul. can't éa's <|endoftext|>. a\x01b \x01 éa, Å é. ﬁx ẞ Ÿ ,. .a Ø,, A."
