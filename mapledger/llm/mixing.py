@@ -18,6 +18,15 @@ from mapledger.llm.tables import running_total, small_side, staged, text_key
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+class Shares(dict[str, float]):
+    """Weights of a level that are target shares among the names they list.
+
+    Other names, such as that of missing values, are no part of the target: they
+    get as much of the budget as they have of the supply, and the listed names
+    share the rest.
+    """
+
+
 def word_count(column: str = "text") -> Column:
     """Words of a text; null has none."""
     return F.coalesce(F.regexp_count(F.col(column), F.lit(WORD)), F.lit(0)).cast("long")
@@ -52,7 +61,7 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[s
     """Add ``budget`` to leaves that have the columns ``levels`` and ``supply``.
 
     ``weights`` has, by level, the weight of each name there; names that it
-    doesn't list weigh 1.
+    doesn't list weigh 1, or go by supply if the weights are ``Shares``.
     """
     known = leaves.withColumn("budget", F.lit(float(budget)))
     for depth, level in enumerate(levels):
@@ -62,6 +71,13 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[s
         for name, value in given.items():
             weight = F.when(F.col(level) == name, F.lit(float(value))).otherwise(weight)
         nodes = known.groupBy(*node).agg(F.sum("supply").alias("supply"), F.first("budget").alias("budget")).withColumn("weight", weight)
+        if isinstance(given, Shares):
+            family, listed = Window.partitionBy(*(parent or [F.lit(0)])), F.col(level).isin(*given)
+            supply = F.sum("supply").over(family)
+            target = F.sum(F.when(listed, F.col("weight"))).over(family)
+            rest = F.coalesce(F.sum(F.when(listed, F.col("supply"))).over(family), F.lit(0))
+            nodes = nodes.withColumn("weight", F.when(supply > 0, F.when(~listed, F.col("supply") / supply).when(
+                target > 0, F.col("weight") / target * rest / supply)).otherwise(F.lit(0.0)))
         shares = share_out(nodes, parent).select(*node, F.col("share").alias("budget"))
         known = known.drop("budget").join(shares, node)
     return known

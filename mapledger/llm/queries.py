@@ -13,7 +13,7 @@ from mapledger.llm import (chat_format, exact_dedup, jaccard_join, language_id,
 
 #: Where the mixture's tokens come from: a crawl, and sources that were chosen.
 CRAWL = ("src0",)
-MIX_WEIGHTS = {"domain": {"crawl": 0.3, "chosen": 0.7}, "lang": {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}}
+MIX_WEIGHTS = {"domain": {"crawl": 0.3, "chosen": 0.7}, "lang": mixing.Shares(en=0.5, de=0.2, fr=0.2, es=0.1)}
 TOKENIZER = "word_bpe_49k.json"
 
 

@@ -61,6 +61,16 @@ def test_shortages_go_to_siblings_first(spark):
     assert got == {"x": pytest.approx(10), "y": pytest.approx(890), "z": pytest.approx(1000)}
 
 
+def test_unlisted_and_missing_names_keep_their_part(spark):
+    # Made-up documents of ten words: a third has no language, a sixth one without a target.
+    langs = [None] * 400 + ["it"] * 200 + ["en"] * 300 + ["de"] * 300
+    docs = spark.createDataFrame([(i, f"{i} " + "word " * 9, lang) for i, lang in enumerate(langs)], "doc_id long, text string, lang string")
+    mixed = mixing.mix_documents(docs, {"lang": F.col("lang")}, {"lang": mixing.Shares(en=0.6, de=0.2, fr=0.2)})
+    got = {r["lang"]: r["n"] for r in mixed.groupBy("lang").agg(F.sum("n_tokens").alias("n")).collect()}
+    want = {None: 4000, "it": 2000, "en": 4500, "de": 1500}
+    assert got == {lang: pytest.approx(n, abs=10) for lang, n in want.items()}
+
+
 def test_hosts_are_judged_with_a_prior(spark):
     hosts = spark.createDataFrame([("bad", 1000, 900), ("few", 1, 1), *[(f"good{i}", 1000, 50) for i in range(20)]], "host string, n_docs long, n_failed long")
     rate = {r["host"]: r["host_rate"] for r in quality_rules.host_rates(hosts).collect()}
