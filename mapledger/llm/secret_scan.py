@@ -6,6 +6,12 @@ symbols, a runs test and a test of serial correlation. A key passes as random;
 a name, a path or a word with digits doesn't. The false-discovery rate of
 calling a string "not random" is controlled by length band, as the tests see
 less in short strings.
+
+Strings of letters alone are tested if capitals and small letters mix as they
+don't in joined words. Out of reach remain, unless a known pattern matches:
+random keys of digits alone, of letters of one case alone, and of letters that
+happen to mix like words (about one in seven of 20 letters, one in fifty of 32);
+and keys of fewer than 20 characters.
 """
 
 from __future__ import annotations
@@ -40,10 +46,13 @@ ALPHABETS = (
     "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
     "0123456789abcdefghijklmnopqrstuvwxyz",
     "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ",
+    "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz",
     "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz",
     "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
     "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_",
 )
+#: What joined words rarely have: a small letter between capitals, and capitals in a row.
+LONE_SMALL, CAPITALS = re.compile("[A-Z][a-z](?=[A-Z])"), re.compile("[A-Z]{2,}")
 #: Steps of -ln(p) in which p-values are counted, and the last step.
 STEP, STEPS = 0.05, 1000
 SPAN = "array<struct<start:int,end:int,kind:int,band:int,step:int>>"
@@ -61,14 +70,21 @@ def _two_sided(z: float) -> float:
     return math.erfc(abs(z) / math.sqrt(2))
 
 
+def mixes_cases(string: str) -> bool:
+    """Whether capitals and small letters alternate unlike those of joined words."""
+    lone = len(LONE_SMALL.findall(string))
+    return lone > 0 and lone + len(CAPITALS.findall(string)) >= 3
+
+
 def randomness(string: str) -> float | None:
     """p-value of "drawn at random from its encoding's alphabet".
 
-    None if the string has no digit or no letter: it is a word or a number.
+    None if the string has no letter, or no digit and the capitals of words: it
+    is a number or a name.
     """
     body = string.rstrip("=")
     symbols = set(body)
-    if not any(c.isdigit() for c in symbols) or not any(c.isalpha() for c in symbols):
+    if not any(c.isalpha() for c in symbols) or not (any(c.isdigit() for c in symbols) or mixes_cases(body)):
         return None
     alphabet = next((a for a in ALPHABETS if symbols <= set(a)), "".join(sorted(set(ALPHABETS[-1] + ALPHABETS[-2]))))
     n, size = len(body), len(alphabet)

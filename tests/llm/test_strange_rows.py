@@ -87,6 +87,15 @@ def test_random_strings_are_told_from_names():
     assert secret_scan.randomness("onlylettersinthisword") is None
 
 
+def test_random_letters_are_told_from_joined_words():
+    # Made-up keys; none opens anything.
+    rng = random.Random(4)
+    keys = ["".join(rng.choices(string.ascii_letters, k=32)) for _ in range(300)]
+    assert sum((secret_scan.randomness(k) or 0) > 0.05 for k in keys) > 0.85 * 300
+    for name in ("getElementByIdFromDocument", "XMLHttpRequestURLParser", "LICENSE-COPYING-and-README", "some/path/to/a/long/name"):
+        assert secret_scan.randomness(name) is None
+
+
 def test_equals_signs_only_end_encoded_strings():
     # Made-up strings; none opens anything.
     for text, found in (("https://video.example/watch?list=PL590L5WQmH8dpP0RyH5pCf&x=1", "PL590L5WQmH8dpP0RyH5pCf"),
