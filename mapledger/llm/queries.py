@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapledger import config
-from mapledger.llm import (chat_format, exact_dedup, jaccard_join, language_id, language_model, mixing, packing,
-                           quality_rules, secret_scan, sharding)
+from mapledger.llm import (chat_format, clustering, exact_dedup, jaccard_join, language_id, language_model, mixing, packing,
+                           quality_rules, secret_scan, sharding, token_alignment, toxicity)
+from mapledger.llm.tables import staged
 
 #: Where the mixture's tokens come from: a crawl, and sources that were chosen.
 CRAWL = ("src0",)
@@ -118,3 +120,32 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = language_model.score_documents(_table(spark, folder, "documents"), use)
     return scored.select("doc_id", (F.col("use") == language_model.TEST).alias("held_out"), "n_tokens", "n_known",
                          "train_tokens", "base_score", "score")
+
+
+def token_links(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer overlap in every document."""
+    ranks, pieces = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model"))
+    aligned = token_alignment.align_documents(_table(spark, folder, "documents"), ranks, pieces)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = staged(aligned.withColumn("groups_sha256", digest).drop("groups"), "tokens-aligned")
+    return token_alignment.weigh_links(aligned).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of each embedding, with its spread and a digest of its centroid."""
+    rows, centroids = clustering.cluster_vectors(_table(spark, folder, "embeddings"))
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids]
+    spread = {r["cluster"]: r["spread"] for r in rows.groupBy("cluster").agg(F.sum("distance").alias("spread")).collect()}
+    clusters = spark.createDataFrame([(i, spread.get(i, 0), sum(spread.values()), d) for i, d in enumerate(digests)],
+                                     "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return rows.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of all documents, learned from four fifths of the labelled ones."""
+    docs, held_out = _table(spark, folder, "documents"), _fold(5) == 0
+    labelled = docs.where(~held_out).select("doc_id", "text").join(_table(spark, folder, "labels").select("doc_id", "toxic"), "doc_id")
+    return toxicity.score_documents(docs, toxicity.learn(labelled), {"held_out": held_out}).select(
+        "doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
