@@ -102,12 +102,15 @@ def quadkey_to_xy(qk: Column):
 
 
 def great_circle_km(lon1: Column, lat1: Column, lon2: Column, lat2: Column) -> Column:
-    """Great-circle distance in km (haversine) on the 6371.01 km sphere."""
+    """Great-circle distance in km (haversine) on the 6371.01 km sphere.
+
+    NULL if a coordinate is.
+    """
     p1, p2 = F.radians(lat1), F.radians(lat2)
     dp = p2 - p1
     dl = F.radians(lon2) - F.radians(lon1)
     h = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
-    h = F.least(h, F.lit(1.0))
+    h = F.when(h > 1, 1.0).otherwise(h)
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(h))
 
 

@@ -12,9 +12,10 @@ from __future__ import annotations
 _QK_DIGITS = " || ".join(
     f"CAST(((tx >> {b}) & 1) + 2 * ((ty >> {b}) & 1) AS VARCHAR)" for b in range(14, -1, -1))
 
-_HAVERSINE = """2 * 6371.01 * asin(sqrt(least(1.0,
+# ``least`` leaves out NULLs, so an unknown point needs a test of its own.
+_HAVERSINE = """CASE WHEN {lat1} + {lon1} + {lat2} + {lon2} IS NOT NULL THEN 2 * 6371.01 * asin(sqrt(least(1.0,
     pow(sin(radians({lat2} - {lat1}) / 2), 2)
-    + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2))))"""
+    + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2)))) END"""
 
 FACT_ROWS = f"""
 WITH roster_rows AS (SELECT DISTINCT * FROM members WHERE uid IS NOT NULL),
@@ -614,3 +615,66 @@ SELECT p.chapter AS chapter, chapter_id, p.city AS city, p.country AS country, p
   p.chapter AS "Chapter Name"
 FROM c
 """
+
+
+# --- uploads and element history ----------------------------------------------
+
+CAMPAIGN_RESULTS = _with("""u AS (SELECT mcs.*, unnest(list_distinct(hashtags)) AS hashtag FROM mcs)""") + """
+SELECT hashtag, min(_day) AS first_day, max(_day) AS last_day, count(*) AS changesets, count(DISTINCT uid) AS mappers,
+  count(DISTINCT chapter_id) AS chapters, CAST(sum(new_buildings + edited_buildings) AS BIGINT) AS buildings,
+  CAST(sum(new_highways + edited_highways) AS BIGINT) AS highways,
+  CAST(sum(new_amenities + edited_amenities) AS BIGINT) AS amenities,
+  CAST(sum(new_features + edited_features) AS BIGINT) AS all_feats
+FROM u JOIN valid USING (uid) GROUP BY hashtag
+"""
+
+# Both states are grouped apart and joined row by row.
+REFRESH_CHANGES = _with(
+    "closed AS (SELECT mcs.*, c.closed_at FROM mcs JOIN (SELECT DISTINCT id, closed_at FROM changesets) c USING (id))",
+    *[f"""{name} AS (SELECT uid, quadkey, _day, count(*) AS n, sum(new_features + edited_features) AS feats
+  FROM closed WHERE closed_at < TIMESTAMP '{end}' GROUP BY ALL)""" for name, end in (("before", "2024-06-10"), ("after", "2024-10-21"))]) + """
+SELECT _day AS day, count(*) FILTER (before.n IS NULL) AS added_rows, count(*) FILTER (before.n <> after.n) AS changed_rows,
+  CAST(coalesce(sum(before.feats), 0) AS BIGINT) AS feats_before, CAST(sum(after.feats) AS BIGINT) AS feats_after,
+  _day <= DATE '2024-06-09' AS already_published
+FROM after LEFT JOIN before USING (uid, quadkey, _day) GROUP BY _day HAVING count(*) FILTER (before.n IS DISTINCT FROM after.n) > 0
+"""
+
+FEATURE_SURVIVAL = _with(
+    "versions AS (SELECT DISTINCT ON (type, id, version) * FROM planet_history)",
+    """created AS (SELECT v.type, v.id, mcs.uid FROM versions v JOIN mcs ON v.changeset = mcs.id
+  WHERE v.version = 1 AND (cardinality(v.tags) > 0 OR v.type IN ('way', 'relation')))""",
+    """life AS (SELECT c.type, c.id, c.uid, count_if(v.version > 1) > 0 AS edited,
+    count_if(v.version > 1 AND v.uid IS DISTINCT FROM c.uid) > 0 AS edited_by_others, NOT arg_max(v.visible, v.version) AS deleted
+  FROM created c JOIN versions v USING (type, id) GROUP BY ALL)""") + """
+SELECT chapter_id, count(*) AS created, CAST(count_if(edited) AS BIGINT) AS edited,
+  CAST(count_if(edited_by_others) AS BIGINT) AS edited_by_others, CAST(count_if(deleted) AS BIGINT) AS deleted,
+  (count(*) - count_if(deleted)) / count(*) AS surviving_share
+FROM life JOIN valid USING (uid) GROUP BY chapter_id
+"""
+
+MAPPED_ROAD_KM = _with(
+    """roads AS (SELECT DISTINCT ON (v.id) v.id, mcs.uid, v.nds FROM planet_history v JOIN mcs ON v.changeset = mcs.id
+  WHERE v.type = 'way' AND v.version = 1 AND list_contains(map_keys(v.tags), 'highway'))""",
+    """places AS (SELECT id, arg_max({'lat': lat, 'lon': lon}, version) AS p FROM planet_history
+  WHERE type = 'node' AND lat IS NOT NULL AND lon IS NOT NULL GROUP BY id)""",
+    """parts AS (SELECT id, unnest(range(1, len(nds))) AS i FROM roads WHERE len(nds) > 1)""",
+    f"""segments AS (SELECT r.id, {_HAVERSINE.format(lon1="a.p.lon", lat1="a.p.lat", lon2="b.p.lon", lat2="b.p.lat")} AS km
+  FROM parts JOIN roads r USING (id) LEFT JOIN places a ON a.id = r.nds[i] LEFT JOIN places b ON b.id = r.nds[i + 1]
+  WHERE a.id IS NOT NULL AND b.id IS NOT NULL)""",
+    "lengths AS (SELECT id, count(*) AS known, sum(km) AS km FROM segments GROUP BY id)") + """
+SELECT chapter_id, count(*) AS roads, CAST(sum(greatest(len(nds) - 1, 0)) AS BIGINT) AS segments,
+  CAST(sum(greatest(len(nds) - 1, 0) - coalesce(known, 0)) AS BIGINT) AS missing_segments, coalesce(sum(km), 0) AS km
+FROM roads LEFT JOIN lengths USING (id) JOIN valid USING (uid) GROUP BY chapter_id
+"""
+
+# All pairs of places with one amenity value.
+DUPLICATE_AMENITIES = f"""
+WITH now AS (SELECT id, unnest(arg_max({{'amenity': tags['amenity'], 'changeset': changeset, 'visible': visible, 'lat': lat, 'lon': lon}}, version))
+  FROM planet_history WHERE type = 'node' GROUP BY id),
+places AS (SELECT * FROM now WHERE visible AND amenity IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL),
+pairs AS (SELECT a.id, a.amenity, a.changeset, b.id AS other,
+    1000 * {_HAVERSINE.format(lon1="a.lon", lat1="a.lat", lon2="b.lon", lat2="b.lat")} AS metres
+  FROM places a JOIN places b ON a.amenity = b.amenity AND a.id <> b.id)
+SELECT id, amenity, changeset, count(*) AS duplicates, arg_min(other, (metres, other)) AS nearest_id, min(metres) AS distance_m
+FROM pairs WHERE metres <= 20 GROUP BY id, amenity, changeset
+"""

@@ -40,33 +40,102 @@ def inputs(spark: SparkSession, root: str):
             tables.read_members(spark, root))
 
 
+def outputs_root(spark: SparkSession, root: str) -> str:
+    """Folder of everything that is kept for input folder ``root``."""
+    return snapshot_root(spark, root).rsplit("/", 1)[0]
+
+
+def _version(spark: SparkSession, root: str, *more: str) -> str:
+    """Changes when one of the tables that make the fact table does, or one of ``more``."""
+    return snapshot.input_version(spark, [tables.table_path(root, t) for t in ("changesets", "planet_history", "members", *more)])
+
+
+def stored_member_changesets(spark: SparkSession, root: str) -> DataFrame:
+    """Members' changesets with their counters and ``closed_at``, joined once.
+
+    The join with the element history is the most expensive step of all jobs.
+    Its result is kept as a table that is bucketed by the fact table's keys,
+    until an input changes.
+    """
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    version = _version(spark, root)
+    path = f"{outputs_root(spark, root)}/member_changesets/{version}-{n}"
+    name = f"member_changesets_{hashlib.sha1(path.encode()).hexdigest()[:16]}"
+    if not snapshot.exists(spark, f"{path}/_SUCCESS"):
+        cs, hist, members = inputs(spark, root)
+        geometry = rollup.changeset_geometry(cs, members, carry=("closed_at",))
+        rows = rollup.member_changesets(geometry, rollup.changeset_totals(hist, geometry))
+        return rollup.partition_by_group(rows, name, path)
+    if not spark.catalog.tableExists(name):
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(path).schema)
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY ({', '.join(rollup.KEYS)}) INTO {n} BUCKETS LOCATION '{path}'")
+    return spark.table(name)
+
+
+def build_snapshot(spark: SparkSession, root: str, ds: str, out: str, whole: bool = False) -> None:
+    """Write the fact table of the changesets created up to day ``ds`` as partition ``ds``.
+
+    With ``whole`` it holds all changesets. Rewriting replaces only that
+    partition, so a rerun after a failure yields the same data, never a doubled
+    partition.
+    """
+    config.ship_package(spark)
+    rows = stored_member_changesets(spark, root)
+    rows = rows if whole else rows.where(F.col("_day") <= F.lit(ds).cast("date"))
+    snapshot.write_snapshot(rollup.daily_rollup(rows.drop("closed_at"), tables.read_members(spark, root), ds, partitioned=True), out)
+
+
 def write_rollup(spark: SparkSession, root: str, ds: str | None = None,
                  out: str | None = None) -> tuple[str, str]:
     """Build the fact table from ``root`` and write it as partition ``ds``.
 
-    Returns (snapshot folder, ds). Rewriting replaces only that partition, so
-    a rerun after a failure yields the same data, never a doubled partition.
+    Returns (snapshot folder, ds).
     """
-    config.ship_package(spark)
-    cs, hist, members = inputs(spark, root)
+    cs, _, members = inputs(spark, root)
     ds = ds or rollup.snapshot_name(cs)
     out = out or snapshot_root(spark, root)
     # Conflicting roster entries are set aside, never joined.
     (roster.conflicting_rows(members).write.mode("overwrite").option("compression", "zstd")
      .parquet(f"{out.rsplit('/', 1)[0]}/quarantine/roster"))
-    df = rollup.build_rollup(cs, hist, members, ds)
-    snapshot.write_snapshot(df, out)
-    snapshot.register_snapshot_table(spark, table_name(root), out, ds, df)
+    build_snapshot(spark, root, ds, out, whole=True)
+    snapshot.register_snapshot_table(spark, table_name(root), out, ds, snapshot.read_snapshot(spark, out, ds))
     return out, ds
 
 
+def _note_build(spark: SparkSession, builds: str, version: str, ds: str) -> None:
+    """Record in folder ``builds`` which state of the input the snapshot of ``ds`` is made from."""
+    snapshot.write_snapshot(spark.createDataFrame([(version, ds)], "version string, ds string"), builds)
+
+
+def _noted(spark: SparkSession, builds: str, version: str) -> list[str]:
+    """Days of the finished snapshots that are made from this state of the input."""
+    if not snapshot.exists(spark, builds):
+        return []
+    rows = spark.read.schema("version string, ds string").parquet(builds)
+    return [r["ds"] for r in rows.where(F.col("version") == version).select("ds").collect()]
+
+
 def _builds(spark: SparkSession, root: str) -> str:
-    return snapshot_root(spark, root).rsplit("/", 1)[0] + "/builds"
+    return f"{outputs_root(spark, root)}/builds"
+
+
+def _key(spark: SparkSession, root: str) -> tuple[str, str, str]:
+    return spark.sparkContext.applicationId, snapshot_root(spark, root), _version(spark, root)
+
+
+def _build(spark: SparkSession, root: str) -> tuple[str, str]:
+    key = _key(spark, root)
+    ds = rollup.snapshot_name(inputs(spark, root)[0])
+    _note_build(spark, _builds(spark, root), "unfinished", ds)
+    _BUILT[key] = write_rollup(spark, root, ds)
+    _note_build(spark, _builds(spark, root), key[-1], ds)
+    return _BUILT[key]
 
 
-def _note_build(spark: SparkSession, root: str, version: str, ds: str) -> None:
-    """Record which state of the input the snapshot of ``ds`` is made from."""
-    snapshot.write_snapshot(spark.createDataFrame([(version, ds)], "version string, ds string"), _builds(spark, root))
+def build_rollup(spark: SparkSession, root: str) -> tuple[str, str]:
+    """Build the snapshot for ``root`` anew and record it; (folder, ds)."""
+    with _LOCK:
+        return _build(spark, root)
 
 
 def ensure_rollup(spark: SparkSession, root: str) -> tuple[str, str]:
@@ -74,24 +143,32 @@ def ensure_rollup(spark: SparkSession, root: str) -> tuple[str, str]:
 
     A snapshot of an earlier session is used again if no input file changed.
     """
-    version = snapshot.input_version(spark, [tables.table_path(root, t) for t in ("changesets", "planet_history", "members")])
-    key = (spark.sparkContext.applicationId, snapshot_root(spark, root), version)
     with _LOCK:
+        key = _key(spark, root)
         if key not in _BUILT:
-            known = None
-            if snapshot.exists(spark, _builds(spark, root)):
-                known = (spark.read.schema("version string, ds string").parquet(_builds(spark, root))
-                         .where(F.col("version") == version).first())
-            if known:
-                _BUILT[key] = (snapshot_root(spark, root), known["ds"])
-            else:
-                ds = rollup.snapshot_name(inputs(spark, root)[0])
-                _note_build(spark, root, "unfinished", ds)
-                _BUILT[key] = write_rollup(spark, root, ds)
-                _note_build(spark, root, version, ds)
+            known = _noted(spark, _builds(spark, root), key[-1])
+            if not known:
+                return _build(spark, root)
+            _BUILT[key] = (snapshot_root(spark, root), known[0])
         return _BUILT[key]
 
 
+def ensure_snapshot(spark: SparkSession, root: str, ds: str, series: str = "series") -> str:
+    """Folder of a series of snapshots, with that of day ``ds`` among them.
+
+    A snapshot holds the changesets created up to its day. It is built only if
+    the series lacks it or an input has changed since.
+    """
+    base, version = outputs_root(spark, root), _version(spark, root)
+    out, builds = f"{base}/{series}", f"{base}/{series}-builds"
+    with _LOCK:
+        if ds not in _noted(spark, builds, version):
+            _note_build(spark, builds, "unfinished", ds)
+            build_snapshot(spark, root, ds, out)
+            _note_build(spark, builds, version, ds)
+    return out
+
+
 def rollup_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """All fact-table rows of the snapshot built from ``root``."""
     out, ds = ensure_rollup(spark, root)

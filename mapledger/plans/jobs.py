@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from mapledger.operators import roster
 from mapledger import config
-from mapledger.plans import analytics, export, publish, fact, geo_reports, intake, layers, reports, rollup, tiles
+from mapledger.plans import (analytics, elements, export, fact, geo_reports, intake, layers, publish, reports, rollup,
+                             tiles, uploads)
 from mapledger.sources import sinks, snapshot, tables
 
 
@@ -76,8 +77,7 @@ def member_changesets(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Build, write and register the snapshot; return its rows read back."""
-    out, ds = fact.write_rollup(spark, root)
-    fact._BUILT[(id(spark.sparkContext._jsc), root.rstrip("/"))] = (out, ds)
+    out, ds = fact.build_rollup(spark, root)
     return snapshot.read_snapshot(spark, out, ds)
 
 
@@ -365,16 +365,12 @@ def snapshot_series_counts(spark: SparkSession, root: str,
                            days=("2024-10-06", "2024-10-13", "2024-10-20")) -> DataFrame:
     """Three weekly full snapshots in one partitioned table, counted per ds.
 
-    Each snapshot is rebuilt from the changesets created before its day ends,
-    written as its own partition (rewriting it replaces only it), and the
-    table is read back with all partitions.
+    Each snapshot holds the changesets created before its day ends and is a
+    partition of its own (rewriting it replaces only it); the table is read
+    back with all partitions.
     """
-    config.ship_package(spark)
-    cs, hist, members = fact.inputs(spark, root)
-    out = f"{fact.snapshot_root(spark, root).rsplit('/', 1)[0]}/series"
     for d in days:
-        upto = cs.where(F.col("created_at") < F.date_add(F.lit(d).cast("date"), 1).cast("timestamp_ntz"))
-        snapshot.write_snapshot(rollup.build_rollup(upto, hist, members, d), out)
+        out = fact.ensure_snapshot(spark, root, d)
     allp = snapshot.read_snapshot(spark, out).where(F.col("ds").isin(*days))
     return (allp.groupBy("ds").agg(F.count(F.lit(1)).alias("row_count"),
                                    F.sum(F.col("new_features") + F.col("edited_features")).alias("all_feats")))
@@ -404,10 +400,33 @@ def contributor_churn_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def changeset_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.changeset_anomaly_scores(
+        fact.stored_member_changesets(spark, root).drop("closed_at"), tables.read_changesets(spark, root))
+
+
+def campaign_results(spark: SparkSession, root: str) -> DataFrame:
+    return uploads.campaign_results(fact.stored_member_changesets(spark, root), tables.read_members(spark, root))
+
+
+def refresh_changes(spark: SparkSession, root: str, published: str = "2024-06-09", refreshed: str = "2024-10-20") -> DataFrame:
+    """Days that a refresh changes, compared with what was published earlier."""
+    return uploads.refresh_changes(fact.stored_member_changesets(spark, root), published, refreshed)
+
+
+# --- what becomes of mapped elements -------------------------------------------
+
+def feature_survival(spark: SparkSession, root: str) -> DataFrame:
     cs, hist, members = fact.inputs(spark, root)
-    geom = rollup.changeset_geometry(cs, members)
-    mcs = rollup.member_changesets(geom, rollup.changeset_totals(hist, geom))
-    return analytics.changeset_anomaly_scores(mcs, cs)
+    return elements.feature_survival(hist, rollup.changeset_geometry(cs, members), members)
+
+
+def mapped_road_km(spark: SparkSession, root: str) -> DataFrame:
+    cs, hist, members = fact.inputs(spark, root)
+    return elements.mapped_road_km(hist, rollup.changeset_geometry(cs, members), members)
+
+
+def duplicate_amenities(spark: SparkSession, root: str) -> DataFrame:
+    return elements.duplicate_amenities(tables.read_history(spark, root))
 
 
 # --- streaming ingest --------------------------------------------------------------

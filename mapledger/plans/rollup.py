@@ -34,19 +34,20 @@ SAMPLE_IDS = 5
 
 
 def changeset_geometry(changesets: DataFrame, members: DataFrame,
-                       since: str = CUTOFF, zoom: int = 15) -> DataFrame:
+                       since: str = CUTOFF, zoom: int = 15, carry: tuple[str, ...] = ()) -> DataFrame:
     """Members' changesets created strictly after ``since``, with geometry.
 
     One row per distinct changeset id whose uid is in the valid roster:
     hashtags, editor, day, box centre, zoom-15 quadkey, box diagonal (km) and
     spherical box area (m², 0 for a flat box). A NULL box gives NULL geometry.
+    ``carry`` names further columns of ``changesets`` to keep.
     """
     members_uid = roster.valid_roster(members).select("uid")
     # Only two tags are used: extract them before any shuffle so the tag map
     # (with comments of up to ~1,000 characters) never leaves the scan.
     cs = (changesets
           .where(F.col("created_at") > F.lit(since).cast("timestamp_ntz"))
-          .select("id", "uid", "created_at", "num_changes", "min_lat", "min_lon", "max_lat", "max_lon",
+          .select("id", "uid", "created_at", "num_changes", "min_lat", "min_lon", "max_lat", "max_lon", *carry,
                   tags.split_hashtags(tags.tag_value("tags", "hashtags")).alias("hashtags"),
                   tags.editor_name(tags.tag_value("tags", "created_by")).alias("created_by"))
           .join(members_uid, "uid", "left_semi"))
@@ -64,6 +65,7 @@ def changeset_geometry(changesets: DataFrame, members: DataFrame,
                             F.col("max_lon"), F.col("max_lat")).alias("diameter"),
         geo.bbox_area_m2(F.col("min_lon"), F.col("min_lat"),
                          F.col("max_lon"), F.col("max_lat")).alias("area"),
+        *carry,
     )
 
 
@@ -156,23 +158,24 @@ def snapshot_name(changesets: DataFrame) -> str:
     return day.isoformat() if isinstance(day, dt.date) else str(day)
 
 
-def partition_by_group(member_cs: DataFrame) -> DataFrame:
-    """Stage per-changeset rows as a table bucketed by (uid, quadkey, _day).
+def partition_by_group(member_cs: DataFrame, name: str | None = None, path: str | None = None) -> DataFrame:
+    """Write per-changeset rows as a table bucketed by (uid, quadkey, _day).
 
     The rollup reads its input in five branches (sums, sample ids, tools,
-    centroids, hulls). Writing the rows once into a bucketed table in the
-    shared checkpoint folder runs the upstream joins once, cuts the lineage
-    (a lost executor re-reads the table), and gives every branch a scan that
-    is already hash-partitioned by the group keys, so the aggregations and
-    the joins back to the group rows need no further shuffle.
+    centroids, hulls). Writing the rows once into a bucketed table runs the
+    upstream joins once, cuts the lineage (a lost executor re-reads the table),
+    and gives every branch a scan that is already hash-partitioned by the group
+    keys, so the aggregations and the joins back to the group rows need no
+    further shuffle. Without ``name`` and ``path`` it is a table of its own in
+    the shared checkpoint folder.
     """
     spark = member_cs.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    name = f"rollup_stage_{uuid.uuid4().hex[:12]}"
-    path = f"{config.checkpoint_root(spark)}/mapledger-stage/{name}"
+    name = name or f"rollup_stage_{uuid.uuid4().hex[:12]}"
+    path = path or f"{config.checkpoint_root(spark)}/mapledger-stage/{name}"
     # Hash partitioning on the same keys and count puts exactly one bucket in
     # each task, so the write makes one file per bucket.
-    (member_cs.repartition(n, *KEYS).write.mode("errorifexists").bucketBy(n, *KEYS)
+    (member_cs.repartition(n, *KEYS).write.mode("overwrite").bucketBy(n, *KEYS)
      .option("path", path).saveAsTable(name))
     return spark.table(name)
 

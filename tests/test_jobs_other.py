@@ -252,6 +252,16 @@ def test_a_later_session_uses_the_snapshot_again(spark, small, monkeypatch):
     assert fact.ensure_rollup(spark, small) == first
 
 
+def test_reports_use_the_snapshot_that_daily_rollup_built(spark, small, monkeypatch):
+    built = []
+    write = fact.write_rollup
+    monkeypatch.setattr(fact, "write_rollup", lambda *a: built.append(a) or write(*a))
+    jobs.daily_rollup(spark, small)
+    assert jobs.dataset_profile(spark, small).count() == 1 and len(built) == 1
+    monkeypatch.setattr(fact, "_BUILT", {})
+    assert jobs.dataset_profile(spark, small).count() == 1 and len(built) == 1
+
+
 def test_points_on_a_shared_border_are_in_a_country(spark):
     from mapledger.operators.spatial import spatial_join
 
