@@ -146,6 +146,6 @@ def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of all documents, learned from four fifths of the labelled ones."""
     docs, held_out = _table(spark, folder, "documents"), _fold(5) == 0
-    labelled = docs.where(~held_out).select("doc_id", "text").join(_table(spark, folder, "labels").select("doc_id", "toxic"), "doc_id")
-    return toxicity.score_documents(docs, toxicity.learn(labelled), {"held_out": held_out}).select(
+    model = toxicity.learn(docs.where(~held_out), _table(spark, folder, "labels").where(~held_out))
+    return toxicity.score_documents(docs, model, {"held_out": held_out}).select(
         "doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -41,7 +41,7 @@ class Tokens:
     with other white space before a space are tokenised whole.
     """
 
-    def __init__(self, ranks: str, pieces: str, limit: int = 600_000):
+    def __init__(self, ranks: str, pieces: str, limit: int = 250_000):
         import sentencepiece
         import tiktoken
 
@@ -224,9 +224,9 @@ def align_documents(docs: DataFrame, ranks: str, pieces: str) -> DataFrame:
         run, f"doc_id {kind}, n_a long, n_b long, n_groups long, groups string, links binary")
 
 
-def _pairs(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Different links and how often each is there."""
-    return np.unique(np.frombuffer(b"".join(packed), "<u8"), return_counts=True)
+def _links(rows: pa.Array) -> Iterator[np.ndarray]:
+    """The links of each row, without copying them."""
+    return (np.frombuffer(row.as_buffer(), "<u8") for row in rows)
 
 
 def count_links(aligned: DataFrame) -> DataFrame:
@@ -235,9 +235,8 @@ def count_links(aligned: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for batch in batches:
-            rows = batch.column("links").to_pylist()
-            for at in range(0, len(rows), 200):
-                more, n = _pairs(rows[at:at + 200])
+            for at in range(0, batch.num_rows, 200):
+                more, n = np.unique(np.concatenate([*_links(batch.column("links")[at:at + 200])]), return_counts=True)
                 pairs, place = np.unique(np.concatenate([pairs, more]), return_inverse=True)
                 counts = np.bincount(place, np.concatenate([counts, n]), len(pairs)).astype(np.int64)
         yield pa.RecordBatch.from_pydict({"a": (pairs >> np.uint64(32)).astype(np.int64),
@@ -270,8 +269,8 @@ def weigh_links(aligned: DataFrame) -> DataFrame:
     def convert(batch: pa.RecordBatch) -> dict:
         known, counts, best = shared.value
         n_best, count_sum = [], []
-        for packed in batch.column("links").to_pylist():
-            at = np.searchsorted(known, np.frombuffer(packed, "<u8"))
+        for links in _links(batch.column("links")):
+            at = np.searchsorted(known, links)
             n_best.append(int(best[at].sum()))
             count_sum.append(int(counts[at].sum()))
         return {c: batch.column(c) for c in kept} | {"n_best": n_best, "count_sum": count_sum}
@@ -283,7 +282,7 @@ def weigh_links(aligned: DataFrame) -> DataFrame:
 
 def _weigh_by_join(rows: DataFrame, counts: DataFrame) -> DataFrame:
     def convert(batch: pa.RecordBatch) -> dict:
-        found = [_pairs([packed]) for packed in batch.column("links").to_pylist()]
+        found = [np.unique(links, return_counts=True) for links in _links(batch.column("links"))]
         pairs = np.concatenate([p for p, _ in found])
         return {"_row": np.repeat(np.array(batch.column("_row")), [len(p) for p, _ in found]),
                 "a": (pairs >> np.uint64(32)).astype(np.int64), "b": (pairs & np.uint64(OPEN)).astype(np.int64),

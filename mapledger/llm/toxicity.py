@@ -205,20 +205,25 @@ def fit_weights(features: np.ndarray, toxic: np.ndarray, ridge: float = 0.1, ste
     return weights
 
 
-def learn(labelled: DataFrame, most_rows: int = 6000) -> Model:
-    """Learn from (text, toxic), from about ``most_rows`` rows of each label.
-
-    Rows are taken by a hash of their text, and equal texts once. Rows whose
-    label is null are left out. Without a toxic and a clean text the lexicon is
-    empty, and every text gets the share of toxic ones.
+def learn(docs: DataFrame, labels: DataFrame, most_rows: int = 6000) -> Model:
+    """Learn from the texts of ``docs`` with the labels (doc_id, toxic).
+
+    About ``most_rows`` documents of each label are taken, by a hash of their id;
+    equal texts count once. Only these ids go to all tasks, and only their texts
+    are moved. Null labels and ids are left out, and an id with both labels is
+    toxic. Without a toxic and a clean document the lexicon is empty, and every
+    text gets nearly 0, or nearly 1 if all are toxic.
     """
-    labelled = labelled.where("toxic in (0, 1)").select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic"))
-    counts = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
-    place = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1 << 30)) / (1 << 30)
+    marks = (labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+             .withColumn("_place", F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) / (1 << 30)))
+    counts = {r["toxic"]: r["count"] for r in marks.groupBy("toxic").count().collect()}
     share = F.when(F.col("toxic") == 1, most_rows / max(1, counts.get(1, 0))).otherwise(most_rows / max(1, counts.get(0, 0)))
-    sample = staged(labelled.where(place < share).dropDuplicates(["text", "toxic"]), "toxicity-sample")
-    if len(counts) < 2:
-        return Model({}, [20.0 if counts.get(1) else -20.0] + [0.0] * FEATURES)
+    chosen = marks.where(F.col("_place") < share).select("doc_id", "toxic")
+    sample = staged(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
+                    .select("text", "toxic").dropDuplicates(), "toxicity-sample")
+    found = {r["toxic"] for r in sample.select("toxic").distinct().collect()}
+    if len(found) < 2:
+        return Model({}, [20.0 if found == {1} else -20.0] + [0.0] * FEATURES)
     lexicon = learn_lexicon(sample)
 
     def convert(batch: pa.RecordBatch) -> dict:

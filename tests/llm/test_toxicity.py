@@ -53,14 +53,15 @@ def labelled(spark):
 
 
 def test_beginnings_are_learned_and_told_apart(labelled):
-    model = toxicity.learn(labelled.where("doc_id % 5 != 0"))
+    model = toxicity.learn(labelled.where("doc_id % 5 != 0"), labelled)
     assert set(model.lexicon) == {"zork", "quib"}
     scored = toxicity.score_documents(labelled, model, {"toxic": F.col("toxic")}).where("doc_id % 5 = 0").collect()
     assert all((r["score"] >= 0.5) == (r["toxic"] == 1) for r in scored)
 
 
 def test_strange_rows(labelled, strange, nothing):
-    for model in (toxicity.learn(labelled.limit(0)), toxicity.learn(labelled.where("toxic = 0")), toxicity.learn(labelled)):
+    for model in (toxicity.learn(labelled, labelled.limit(0)), toxicity.learn(nothing, labelled), toxicity.learn(strange, labelled),
+                  toxicity.learn(labelled, labelled.where("toxic = 0")), toxicity.learn(labelled, labelled)):
         rows = toxicity.score_documents(strange, model).collect()
         assert len(rows) == strange.count() and all(0 <= r["score"] < 0.5 for r in rows)
         assert toxicity.score_documents(nothing, model).count() == 0
