@@ -11,12 +11,13 @@ aren't similar, and the rest are compared element by element.
 
 from __future__ import annotations
 
+from functools import cache
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mapledger.llm import text as tx
@@ -25,7 +26,10 @@ from mapledger.operators.graph import connected_components
 
 #: Each first-level partition is cut in ``PARTS``; signatures leave out ``SKIPPED`` of them.
 PARTS, SKIPPED = 2, 1
-BLOCK = 256
+#: Sets that are compared with each other at a time, by their sketches and by their texts.
+SKETCHES, TEXTS = 1024, 256
+#: About so many sets of a large group are compared with all its others at once.
+PIVOTS = 16
 
 
 def _mix(values: np.ndarray) -> np.ndarray:
@@ -39,6 +43,12 @@ def word_hash(word: bytes) -> bytes:
     return xxhash.xxh3_64_intdigest(word).to_bytes(8, "little")
 
 
+@cache
+def word_hashes() -> tx.PackedWords:
+    """Kept by each worker over all its tasks."""
+    return tx.PackedWords(word_hash, limit=300_000)
+
+
 def shingles(words: list[bytes], size: int, packed: tx.PackedWords) -> np.ndarray:
     """Sorted hashes of the distinct ``size``-word shingles.
 
@@ -109,12 +119,9 @@ def sign_documents(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
     Equal sets have equal set_id; it is null for empty ones.
     """
-    packed: list[tx.PackedWords] = []
-
     def convert(batch: pa.RecordBatch) -> dict:
-        if not packed:
-            packed.append(tx.PackedWords(word_hash))
-        sets = [shingles(tx.words(t.lower()), size, packed[0]) for t in tx.texts(batch)]
+        packed = word_hashes()
+        sets = [shingles(tx.words(t.lower()), size, packed) for t in tx.texts(batch)]
         tops = bands(max(map(len, sets)), percent)
         signed, ids = [], []
         for elements in sets:
@@ -154,7 +161,7 @@ def maybe_similar_rows(sketches: list[bytes], sizes: np.ndarray, percent: int) -
     least = min(map(len, words))
     # A longer sketch, folded, is the shorter one of the same set.
     folded = np.array([np.bitwise_xor.reduce(w.reshape(-1, least), axis=0) for w in words])
-    apart = np.array([np.bitwise_count(folded ^ row).sum(axis=1, dtype=np.int64) for row in folded])
+    apart = np.array([np.bitwise_count(folded ^ row).sum(axis=1, dtype=np.int32) for row in folded])
     return first_linked((100 + percent) * apart <= (100 - percent) * (sizes[:, None] + sizes[None, :]))
 
 
@@ -179,16 +186,31 @@ def similar_rows(sets: list[np.ndarray], percent: int, columns: int = 1 << 15) -
 def pairs_of_blocks(candidates: DataFrame) -> DataFrame:
     """Deal the sets of each hub so that any two meet in one group of (hub, low, high).
 
-    Such a group holds two blocks of about ``BLOCK`` sets, however many share the hub.
+    Such a group holds two blocks of about ``SKETCHES`` sets, however many share the hub.
     """
     blocks = (candidates.groupBy("hub").count().where("count > 1")
-              .select("hub", F.ceil(F.col("count") / BLOCK).cast("int").alias("n_blocks")))
+              .select("hub", F.ceil(F.col("count") / SKETCHES).cast("int").alias("n_blocks")))
     own = F.pmod(F.xxhash64("set_id"), F.col("n_blocks")).cast("int")
     return (candidates.join(blocks, "hub").withColumn("own", own)
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
             .select("hub", "set_id", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
 
 
+def split_large_hubs(candidates: DataFrame, signed: DataFrame, shared: DataFrame) -> DataFrame:
+    """Candidates whose hubs with many sets are parted by signature.
+
+    Sets with one hub share a signature with it, but few do so with each other.
+    In a large group only those that share one are to meet. ``signed`` has
+    (set_id, signature), ``shared`` (signature, hub).
+    """
+    large = staged(candidates.groupBy("hub").count().where(F.col("count") > SKETCHES).select("hub"), "near-large")
+    if large.isEmpty():
+        return candidates
+    parted = (signed.join(small_side(shared.join(small_side(large), "hub")), "signature")
+              .select(F.xxhash64("hub", "signature").alias("hub"), "set_id").distinct())
+    return staged(candidates.join(small_side(large), "hub", "left_anti").union(parted), "near-parted")
+
+
 def narrow_candidates(candidates: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """(hub, set_id) of the candidates that may be similar by their sketches.
 
@@ -206,26 +228,57 @@ def narrow_candidates(candidates: DataFrame, sketches: DataFrame, percent: int)
             .applyInArrow(compare, "hub long, set_id long").distinct())
 
 
-def compare_candidates(candidates: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """(src, dst) links that connect the similar sets among the candidates.
-
-    ``candidates`` has (hub, set_id): sets with one hub may be similar. No pair
-    is written; each pair of blocks returns links to the first set of each
-    connected part.
-    """
-    packed: list[tx.PackedWords] = []
-
+def compare_groups(dealt: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """(src, dst) links that connect the similar sets within each (hub, block) of ``dealt``."""
     def compare(table: pa.Table) -> pa.Table:
-        if not packed:
-            packed.append(tx.PackedWords(word_hash))
+        packed = word_hashes()
         ids = np.array(table.column("set_id"))
         order = np.argsort(ids)
         words = table.column("text").cast(pa.binary()).to_pylist()
-        first = similar_rows([shingles(tx.words(words[i].lower()), size, packed[0]) for i in order], percent)
+        first = similar_rows([shingles(tx.words(words[i].lower()), size, packed) for i in order], percent)
         linked = first != np.arange(len(first))
         return pa.table({"src": ids[order][linked], "dst": ids[order][first[linked]]})
 
-    return pairs_of_blocks(candidates).join(texts, "set_id").groupBy("hub", "low", "high").applyInArrow(compare, "src long, dst long")
+    return dealt.join(texts, "set_id").groupBy("hub", "block").applyInArrow(compare, "src long, dst long")
+
+
+def components(links: DataFrame) -> DataFrame:
+    """(set_id, component) of the sets that have links."""
+    ends = links.select(F.col("src").alias("vertex")).union(links.select("dst"))
+    return staged(connected_components(ends, links).withColumnRenamed("vertex", "set_id"), "near-components")
+
+
+def compare_candidates(candidates: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """(src, dst) links that connect the similar sets among the candidates.
+
+    ``candidates`` has (hub, set_id): a set that may be similar to others is in a
+    row with one of them. Sets that such rows connect form a group. A group of
+    more than ``TEXTS`` sets is dealt to blocks, each of which also gets a few
+    sets of the others, the pivots. Most near copies are connected through these.
+    Sets that aren't connected with most of their group by then are compared
+    with every block. No pair is written, and no text is copied for pairs that
+    are connected anyway.
+    """
+    blocks = F.ceil(F.col("n") / TEXTS).cast("int")
+    grouped = components(candidates.select(F.col("hub").alias("src"), F.col("set_id").alias("dst"))).withColumnRenamed("component", "hub")
+    groups = grouped.groupBy("hub").agg(F.count("*").alias("n")).where("n > 1").withColumn("blocks", blocks)
+    dealt = staged(grouped.join(groups, "hub").withColumn("own", F.pmod(F.xxhash64("set_id"), "blocks").cast("int")), "near-dealt")
+
+    def meet(rows: DataFrame, everywhere: Column) -> DataFrame:
+        """Each set goes to its own block, and to all blocks where ``everywhere`` holds."""
+        places = F.when(everywhere, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("own"))
+        return rows.select("hub", "set_id", F.explode(places).alias("block"))
+
+    pivot = F.pmod(F.xxhash64("set_id", F.lit("pivot")), F.ceil(F.col("n") / PIVOTS)) == 0
+    links = staged(compare_groups(meet(dealt, pivot), texts, size, percent), "near-links")
+    large = dealt.where("blocks > 1")
+    if large.isEmpty():
+        return links
+    known = large.join(small_side(components(links), 32), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    parts = known.groupBy("hub", "component").agg(F.count("*").alias("size"))
+    main = parts.groupBy("hub").agg(F.max_by("component", F.struct("size", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
+    apart = meet(known.join(main, "hub"), F.col("component") != F.col("main"))
+    return staged(links.union(compare_groups(apart, texts, size, percent)), "near-further-links")
 
 
 def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -244,6 +297,7 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
         shared = staged(one.groupBy("signature").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last"))
                         .where("hub < last").select("signature", "hub"), "near-buckets")
         candidates = staged(one.join(small_side(shared), "signature").select("hub", "set_id").distinct(), "near-candidates")
+        candidates = split_large_hubs(candidates, one, shared)
         sketches = sets.join(candidates.select("set_id").distinct(), "set_id", "left_semi").dropDuplicates(["set_id"])
         candidates = staged(narrow_candidates(
             candidates, staged(sketches.select("set_id", "n_shingles", "sketch"), "near-sketches"), percent), "near-narrowed")
@@ -252,9 +306,7 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
                     .select("set_id", F.col("one.doc_id").alias("_id"), F.col("one.text_key").alias("_key")), "near-chosen")
     texts = (docs.select("doc_id", "text").join(small_side(chosen), F.col("doc_id").eqNullSafe(F.col("_id")) & (text_key() == F.col("_key")))
              .select("set_id", "text").dropDuplicates(["set_id"]))
-    links = staged(compare_candidates(candidates, staged(texts, "near-texts"), size, percent), "near-links")
-    groups = connected_components(links.select(F.col("src").alias("vertex")).union(links.select("dst")), links)
-    groups = staged(groups.withColumnRenamed("vertex", "set_id"), "near-components")
+    groups = components(compare_candidates(candidates, staged(texts, "near-texts"), size, percent))
     alone = signed.where("set_id is null").select(
         "doc_id", "text_key", "n_shingles", F.col("doc_id").alias("component_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"))
     labelled = (signed.where("set_id is not null").join(small_side(groups, 32), "set_id", "left")

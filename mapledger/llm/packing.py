@@ -20,6 +20,7 @@ import zlib
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 from collections.abc import Iterable
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -47,7 +48,7 @@ class WordTokens(tx.PackedWords):
     any, so a text's ids are those of its words in turn.
     """
 
-    def __init__(self, path: str, limit: int = 900_000):
+    def __init__(self, path: str, limit: int = 700_000):
         from tokenizers import Tokenizer, pre_tokenizers
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -96,23 +97,26 @@ class WordTokens(tx.PackedWords):
                 self[word] = packed[start:end]
 
 
+@cache
+def word_tokens(path: str) -> WordTokens:
+    """Kept by each worker over all its tasks, with the words it has met."""
+    return WordTokens(path)
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int) -> DataFrame:
     """doc_id, piece, start, length and ids_crc32 of each document's pieces.
 
     A document is its text's ids and one end token; null counts as empty. It is
     cut only if it is longer than ``capacity``.
     """
-    known: list[WordTokens] = []
-
     def convert(batch: pa.RecordBatch) -> dict:
-        if not known:
-            known.append(WordTokens(tokenizer))
+        known = word_tokens(tokenizer)
         ids, texts, rows = batch.column("doc_id").to_pylist(), tx.texts(batch), []
         for first in range(0, len(texts), 1000):
             split = [tx.words(t) for t in texts[first:first + 1000]]
-            known[0].learn(set().union(*split))
+            known.learn(set().union(*split))
             for doc_id, words in zip(ids[first:], split, strict=False):
-                packed = b"".join(map(known[0].__getitem__, words)) + END.to_bytes(4, "little")
+                packed = b"".join(map(known.__getitem__, words)) + END.to_bytes(4, "little")
                 rows += [(doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part))
                          for piece, at in enumerate(range(0, len(packed), 4 * capacity))
                          for part in (packed[at:at + 4 * capacity],)]

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from mapledger.llm import queries, secret_scan
+from mapledger.llm import jaccard_join, queries, secret_scan
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -99,7 +99,11 @@ def test_exact_copies(spark, folder, docs):
     assert len(rows) == len(docs) and set(map(tuple, rows)) == want
 
 
-def test_near_copies(spark, folder, docs):
+@pytest.mark.parametrize("block", [None, 3])
+def test_near_copies(spark, folder, docs, block, monkeypatch):
+    if block:  # Treats every group of some sets as a large one.
+        for name in ("SKETCHES", "TEXTS", "PIVOTS"):
+            monkeypatch.setattr(jaccard_join, name, block)
     sets = {}
     for doc_id, text, *_ in docs:
         words = WORD.findall(lower(text))

@@ -153,6 +153,19 @@ def test_sketches_rule_out_no_similar_set():
     assert list(jaccard_join.maybe_similar_rows(sketches, sizes, 80)) == [0, 0, 0, 3, 4, 5]
 
 
+def test_large_groups_of_near_copies_are_dealt_in_proportion(spark, monkeypatch):
+    # Made-up near copies, each with one word of its own.
+    words = [f"w{i}" for i in range(60)]
+    dealt, compare = [], jaccard_join.compare_groups
+    monkeypatch.setattr(jaccard_join, "compare_groups", lambda rows, *a: dealt.append(rows.count()) or compare(rows, *a))
+    for n in (1000, 4000):
+        rows = [(i, " ".join(words[:i % 50] + [f"own{i}"] + words[i % 50:])) for i in range(n)]
+        found = jaccard_join.near_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+        assert found.groupBy("component_id").count().collect() == [(0, n)]
+        assert sum(dealt) < 1.2 * n
+        dealt.clear()
+
+
 def test_ngrams_stay_within_runs_of_letters():
     for text in ("", " 1_", "a", "the cat's 2 hats", "Straße, é_é"):
         runs = [f"_{run}_" for run in re.findall(r"[^\W\d_]+", text.lower())]
