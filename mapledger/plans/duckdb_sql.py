@@ -678,3 +678,9 @@ pairs AS (SELECT a.id, a.amenity, a.changeset, b.id AS other,
 SELECT id, amenity, changeset, count(*) AS duplicates, arg_min(other, (metres, other)) AS nearest_id, min(metres) AS distance_m
 FROM pairs WHERE metres <= 20 GROUP BY id, amenity, changeset
 """
+
+# A snapshot of a day holds the fact rows up to that day.
+SQL_RELATIONS = _with("""stats AS (SELECT r.* FROM r JOIN (VALUES (DATE '2024-10-06'), (DATE '2024-10-13'), (DATE '2024-10-20')) d(ds)
+  ON r._day <= d.ds)""") + "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS relation, count(*) AS row_count, count(DISTINCT uid) AS mappers, max(_day) AS latest_day FROM {rows}"
+    for name, rows in (("member_changesets", "mcs"), ("daily_rollup", "r"), ("daily_stats", "stats")))

@@ -22,6 +22,8 @@ from mapledger.sources import snapshot, tables
 
 _BUILT: dict[tuple[str, str, str], tuple[str, str]] = {}
 _LOCK = threading.Lock()
+#: The snapshots that are kept side by side, to compare the fact table over time.
+SERIES = "series"
 
 
 def snapshot_root(spark: SparkSession, root: str) -> str:
@@ -50,6 +52,20 @@ def _version(spark: SparkSession, root: str, *more: str) -> str:
     return snapshot.input_version(spark, [tables.table_path(root, t) for t in ("changesets", "planet_history", "members", *more)])
 
 
+def version_path(spark: SparkSession, root: str, name: str, *more: str) -> str:
+    """Where something is kept that is made from the fact table and the tables ``more``."""
+    return f"{outputs_root(spark, root)}/{name}/{_version(spark, root, *more)}"
+
+
+def _member_changesets_path(spark: SparkSession, root: str) -> str:
+    buckets = spark.conf.get("spark.sql.shuffle.partitions")
+    return f"{version_path(spark, root, 'member_changesets')}-{buckets}"
+
+
+def _member_changesets_name(path: str) -> str:
+    return f"member_changesets_{hashlib.sha1(path.encode()).hexdigest()[:16]}"
+
+
 def stored_member_changesets(spark: SparkSession, root: str) -> DataFrame:
     """Members' changesets with their counters and ``closed_at``, joined once.
 
@@ -57,10 +73,8 @@ def stored_member_changesets(spark: SparkSession, root: str) -> DataFrame:
     Its result is kept as a table that is bucketed by the fact table's keys,
     until an input changes.
     """
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    version = _version(spark, root)
-    path = f"{outputs_root(spark, root)}/member_changesets/{version}-{n}"
-    name = f"member_changesets_{hashlib.sha1(path.encode()).hexdigest()[:16]}"
+    path = _member_changesets_path(spark, root)
+    name = _member_changesets_name(path)
     if not snapshot.exists(spark, f"{path}/_SUCCESS"):
         cs, hist, members = inputs(spark, root)
         geometry = rollup.changeset_geometry(cs, members, carry=("closed_at",))
@@ -68,7 +82,8 @@ def stored_member_changesets(spark: SparkSession, root: str) -> DataFrame:
         return rollup.partition_by_group(rows, name, path)
     if not spark.catalog.tableExists(name):
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(path).schema)
-        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY ({', '.join(rollup.KEYS)}) INTO {n} BUCKETS LOCATION '{path}'")
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY ({', '.join(rollup.KEYS)}) "
+                  f"INTO {path.rsplit('-', 1)[1]} BUCKETS LOCATION '{path}'")
     return spark.table(name)
 
 
@@ -153,7 +168,7 @@ def ensure_rollup(spark: SparkSession, root: str) -> tuple[str, str]:
         return _BUILT[key]
 
 
-def ensure_snapshot(spark: SparkSession, root: str, ds: str, series: str = "series") -> str:
+def ensure_snapshot(spark: SparkSession, root: str, ds: str, series: str = SERIES) -> str:
     """Folder of a series of snapshots, with that of day ``ds`` among them.
 
     A snapshot holds the changesets created up to its day. It is built only if
@@ -166,9 +181,29 @@ def ensure_snapshot(spark: SparkSession, root: str, ds: str, series: str = "seri
             _note_build(spark, builds, "unfinished", ds)
             build_snapshot(spark, root, ds, out)
             _note_build(spark, builds, version, ds)
+    if series == SERIES:
+        snapshot.register_snapshot_table(spark, "daily_stats", out, ds, snapshot.read_snapshot(spark, out, ds))
     return out
 
 
+def create_relations(spark: SparkSession, root: str) -> list[str]:
+    """Make the fact table and its input readable in SQL under plain names.
+
+    ``member_changesets`` and ``daily_rollup`` are views on what is stored for
+    ``root``. ``daily_stats`` is a table of all snapshots of the series, and each
+    one that is stored later joins it. Names that exist are pointed here. They
+    last as long as the session's catalog does.
+    """
+    stored_member_changesets(spark, root)
+    path = _member_changesets_path(spark, root)
+    columns = ", ".join(f"`{c}`" for c in spark.table(_member_changesets_name(path)).columns if c != "closed_at")
+    spark.sql(f"CREATE OR REPLACE VIEW member_changesets AS SELECT {columns} FROM {_member_changesets_name(path)}")
+    out, ds = ensure_rollup(spark, root)
+    snapshot.register_snapshot_table(spark, table_name(root), out, ds, snapshot.read_snapshot(spark, out, ds))
+    spark.sql(f"CREATE OR REPLACE VIEW daily_rollup AS SELECT * FROM {table_name(root)} WHERE ds = '{ds}'")
+    return ["member_changesets", "daily_rollup", "daily_stats"]
+
+
 def rollup_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """All fact-table rows of the snapshot built from ``root``."""
     out, ds = ensure_rollup(spark, root)
@@ -186,7 +221,9 @@ def with_totals(r: DataFrame) -> DataFrame:
 
 
 def with_centroid_coords(r: DataFrame) -> DataFrame:
-    """Decode the WKB centroid into ``lon`` and ``lat`` columns."""
+    """Decode the WKB centroid into ``lon`` and ``lat`` columns, unless they are there."""
+    if {"lon", "lat"} <= set(r.columns):
+        return r
     return r.withColumns({"lon": wkb.wkb_point_lon(F.col("centroid")),
                           "lat": wkb.wkb_point_lat(F.col("centroid"))})
 

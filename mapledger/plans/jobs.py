@@ -262,12 +262,20 @@ def approx_daily_mappers(spark: SparkSession, root: str) -> DataFrame:
 # --- reports on fact rows tagged with their edited country -----------------
 
 def geo_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Fact rows joined to the countries containing their centroids."""
-    return geo_reports.geo_rows(fact.report_rows(spark, root), tables.read_boundaries(spark, root))
+    """Fact rows joined to the countries containing their centroids.
+
+    They are stored with the snapshot, so reports read them without testing
+    points against polygons again.
+    """
+    def tag() -> DataFrame:
+        rows = fact.report_rows(spark, root).drop("convex_hull", "sample_changeset_ids", "tools", "hashtags")
+        return geo_reports.geo_rows(rows, tables.read_boundaries(spark, root))
+
+    return snapshot.stored_once(spark, fact.version_path(spark, root, "edit_countries", "countries"), tag)
 
 
 def tag_edit_countries(spark: SparkSession, root: str) -> DataFrame:
-    return geo_reports.tag_edit_countries(fact.report_rows(spark, root), tables.read_boundaries(spark, root))
+    return geo_rows(spark, root).select(*geo_reports.ROW_KEY, *geo_reports.EDIT_COLS)
 
 
 def top_edited_countries(spark: SparkSession, root: str) -> DataFrame:
@@ -357,6 +365,32 @@ def export_dashboard(spark: SparkSession, root: str) -> DataFrame:
     return export.export_dashboard(spark, fact.report_rows(spark, root), out)
 
 
+def publish_site(spark: SparkSession, root: str, ds: str = "2024-06-09", out: str | None = None) -> DataFrame:
+    """Publish the stored snapshot of day ``ds`` to a folder; (ds, file, records).
+
+    The snapshot is built only if it isn't stored yet. Its rows with coordinates
+    and countries are kept as well, so publishing again only writes the files.
+    """
+    base = fact.outputs_root(spark, root)
+
+    def copy() -> DataFrame:
+        stored = snapshot.read_snapshot(spark, fact.ensure_snapshot(spark, root, ds, "site-snapshots"), ds)
+        return fact.with_centroid_coords(fact.with_totals(fact.located(stored)))
+
+    r = snapshot.stored_once(spark, fact.version_path(spark, root, f"site-rows/{ds}"), copy)
+    geo = snapshot.stored_once(spark, fact.version_path(spark, root, f"site-countries/{ds}", "countries"),
+                               lambda: geo_reports.geo_rows(r, tables.read_boundaries(spark, root)))
+    return export.publish_site(spark, r, geo, ds, out or f"{base}/site")
+
+
+def sql_relations(spark: SparkSession, root: str) -> DataFrame:
+    """Create the relations for SQL users and describe each by a query on it."""
+    snapshot_series_counts(spark, root)
+    names = fact.create_relations(spark, root)
+    return spark.sql("\nUNION ALL\n".join(
+        f"SELECT '{n}' AS relation, count(*) AS row_count, count(DISTINCT uid) AS mappers, max(_day) AS latest_day FROM {n}" for n in names))
+
+
 def decode_rollup_geometry(spark: SparkSession, root: str) -> DataFrame:
     return export.decode_rollup_geometry(fact.rollup_snapshot(spark, root))
 

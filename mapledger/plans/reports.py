@@ -64,9 +64,8 @@ def monthly_activity(r: DataFrame, as_of: str = AS_OF) -> DataFrame:
                  mappers().alias("users"), chapter_names().alias("chapters")))
 
 
-def recent_monthly_activity(r: DataFrame, as_of: str = AS_OF, windows=(1200, 365)) -> DataFrame:
-    """Monthly activity restricted to months after ``first_of_month(as_of) - days``."""
-    monthly = monthly_activity(r, as_of)
+def recent_months(monthly: DataFrame, as_of: str = AS_OF, windows=(1200, 365)) -> DataFrame:
+    """Rows of ``monthly_activity`` for months after ``first_of_month(as_of) - days``, per window."""
     first = F.trunc(F.lit(as_of).cast("date"), "month")
     win = F.explode(F.array(*[F.lit(w) for w in windows])).alias("window_days")
     return (monthly.select(win, "*")
@@ -74,6 +73,11 @@ def recent_monthly_activity(r: DataFrame, as_of: str = AS_OF, windows=(1200, 365
             .withColumn("window_days", F.col("window_days").cast("int")))
 
 
+def recent_monthly_activity(r: DataFrame, as_of: str = AS_OF, windows=(1200, 365)) -> DataFrame:
+    """The monthly activity of recent months, per window."""
+    return recent_months(monthly_activity(r, as_of), as_of, windows)
+
+
 def period_participation(r: DataFrame, start: str = PERIOD[0], end: str = PERIOD[1]) -> DataFrame:
     """Mappers and chapter names in the period, and mappers whose first day
     in all of ``r`` falls in it.

@@ -1,11 +1,10 @@
 """Writers for dashboard files: CSV, JSON records, GeoJSON and GeoJSONSeq.
 
-Row-level layers are written as newline-delimited GeoJSON by every task in
-parallel (a folder of part files, complete when ``_SUCCESS`` exists).
-Small aggregated outputs that must be one document (CSV with a header, a
-JSON array, a FeatureCollection) are written by one task into a scratch
-folder inside the output folder and then moved into place with one rename,
-so a reader sees the old file or the new one, never a partial file.
+Row-level layers are written as newline-delimited JSON by every task in
+parallel, as a folder of part files. Small aggregated outputs that must be one
+document (CSV with a header, a JSON array, a FeatureCollection) are written by
+one task. Both go into a scratch folder beside their place first and are then
+renamed, so a reader finds the old output, the new one or none, never a part.
 """
 
 from __future__ import annotations
@@ -44,6 +43,26 @@ def write_single_file(df: DataFrame, path: str, write) -> None:
     fs.delete(jvm.org.apache.hadoop.fs.Path(scratch), True)
 
 
+def write_folder(lines: DataFrame, path: str) -> None:
+    """Write rows of text as a folder of part files at ``path``.
+
+    An earlier folder there is moved to ``_replaced`` beside it, where readers
+    don't look. It is left for the operator to remove.
+    """
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    run = uuid.uuid4().hex
+    scratch = f"{parent}/_scratch-{run}"
+    lines.write.mode("errorifexists").text(scratch)
+    jvm, fs, target = _jvm_fs(lines, path)
+    if fs.exists(target):
+        aside = jvm.org.apache.hadoop.fs.Path(f"{parent}/_replaced/{name}-{run}")
+        fs.mkdirs(aside.getParent())
+        if not fs.rename(target, aside):
+            raise RuntimeError(f"{path} can't be replaced")
+    if not fs.rename(jvm.org.apache.hadoop.fs.Path(scratch), target):
+        raise RuntimeError(f"{scratch} can't be moved to {path}")
+
+
 def write_csv(df: DataFrame, path: str, order: list | None = None) -> None:
     """One CSV file with a header row, optionally sorted."""
     out = df.orderBy(*order) if order else df
@@ -108,4 +127,4 @@ def write_geojson(df: DataFrame, path: str, order: list, feature: Column | None
 def write_geojsonseq(df: DataFrame, path: str, feature: Column | None = None) -> None:
     """Newline-delimited GeoJSON Features, written by all tasks in parallel."""
     feat = feature if feature is not None else point_feature(df)
-    df.select(feat.alias("value")).write.mode("overwrite").text(path)
+    write_folder(df.select(feat.alias("value")), path)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,14 +86,11 @@ def input_version(spark: SparkSession, paths: list[str]) -> str:
     return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()
 
 
-def materialize_once(df: DataFrame, path: str) -> bool:
-    """Write ``df`` to ``path`` unless something is already there.
+def stored_once(spark: SparkSession, path: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """The rows stored at ``path``; ``make`` is only called if there are none.
 
-    Returns True when this call wrote the data. A restarted job finds the
-    earlier copy and skips the work.
+    A write that was stopped is done again.
     """
-    spark = df.sparkSession
-    if exists(spark, path + "/_SUCCESS"):
-        return False
-    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
-    return True
+    if not exists(spark, f"{path}/_SUCCESS"):
+        make().write.mode("overwrite").option("compression", "zstd").parquet(path)
+    return spark.read.parquet(path)

@@ -59,7 +59,27 @@ def read_boundaries(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def register_views(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
-    """Expose DataFrames to SQL under the given names."""
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
+def read_geojson_boundaries(spark: SparkSession, path: str, code: str = "ADM0_A3", name: str = "NAME",
+                            continent: str = "CONTINENT", subregion: str = "SUBREGION") -> DataFrame:
+    """Country polygons of a GeoJSON FeatureCollection, as ``read_boundaries`` returns them.
+
+    The names of the four properties can be given; others are ignored. A Polygon
+    becomes a multipolygon of one part, other geometries have none. The file is
+    one document, so one task parses it: boundaries of all countries in full
+    detail are some 25 MB.
+    """
+    names = {"edit_A3": code, "edit_country": name, "edit_continent": continent, "edit_subregion": subregion}
+    properties = ", ".join(f"`{n}`: string" for n in dict.fromkeys(names.values()))
+    # How deep the coordinates are nested depends on the type, so they are read as text first.
+    features = (spark.read.schema(f"features array<struct<properties: struct<{properties}>, geometry: struct<type: string, coordinates: string>>>")
+                .option("multiLine", True).json(path).select(F.explode("features").alias("f")))
+    ring = "array<array<array<double>>>"
+    shape = F.col("f.geometry.coordinates")
+    parts = (F.when(F.col("f.geometry.type") == "Polygon", F.array(F.from_json(shape, ring)))
+             .when(F.col("f.geometry.type") == "MultiPolygon", F.from_json(shape, f"array<{ring}>")))
+
+    def vertex(position):
+        return F.struct(position[0].alias("lon"), position[1].alias("lat"))
+
+    geometry = F.transform(parts, lambda part: F.transform(part, lambda ring: F.transform(ring, vertex)))
+    return features.select(*[F.col("f.properties")[n].alias(c) for c, n in names.items()], geometry.alias("geometry"))
