@@ -1,19 +1,19 @@
 """Packing of tokenised documents into sequences of a fixed length.
 
-Pieces of documents are counted by length. Best fit, the longest pieces first,
-places them by their exact lengths; with many short pieces it leaves next to no
-room. Where it may leave more than needed, a linear program over the histogram
+Pieces of documents are counted by length. A linear program over this histogram
 chooses how often to use each configuration (a multiset of lengths that fits
-into one sequence) so that all pieces are covered by the fewest sequences. It
-is solved by multiplicative weights: lengths that are covered too little gain
+into one sequence) so that all long pieces are covered by the fewest sequences.
+It is solved by multiplicative weights: lengths that are covered too little gain
 weight, and a knapsack dynamic program finds the configuration of most weight.
-The solution is rounded down, and what remains goes by best fit into the gaps
-and into new sequences. The plan with fewer sequences is used. The histogram has
-at most one row per length, so it is small whatever the number of documents.
+The solution is rounded to whole sequences. What remains and the short pieces go
+by best fit, the longest first, into the gaps and into new sequences. The
+histogram has at most one row per length, so it is small whatever the number of
+documents.
 """
 
 from __future__ import annotations
 
+import math
 import os
 import re
 import zlib
@@ -30,9 +30,9 @@ from pyspark.sql import functions as F
 from mapledger.llm import text as tx
 from mapledger.llm.tables import running_total, staged
 
-#: The linear program takes this many lengths; if there are more, it takes them
-#: rounded up to as many classes.
-CLASSES = 512
+#: Lengths over these shares of a sequence go to the linear program, the first
+#: share that leaves no needless room being used. With the last, best fit is alone.
+SHARES = (1 / 3, 1 / 8, 1 / 16, 1)
 END = 1
 #: A word that stands between words, to tell their ids apart again: a control
 #: character has an id of its own.
@@ -150,12 +150,13 @@ def best_configuration(sizes: np.ndarray, values: np.ndarray, capacity: int) ->
     return found
 
 
-def fractional_plan(counts: dict[int, int], capacity: int, step: float = 0.1, steepness: float = 2.0,
-                    rounds: int = 2000) -> list[tuple[dict[int, int], float]]:
-    """Configurations and how often to use each, covering all counts in about.
+def fractional_plan(counts: dict[int, int], capacity: int, step: float = 0.25, steepness: float = 2.0,
+                    rounds: int = 2000) -> list[tuple[Counter, float]]:
+    """Configurations and how often to use each, as a fraction, to cover all counts.
 
     A size's weight falls exponentially with the share of its pieces that is
-    covered. Ends when every size is covered, or after ``rounds`` steps.
+    covered. Ends when every size is covered, or after ``rounds`` steps. What is
+    covered more than once is then taken back from all configurations alike.
     """
     sizes = np.array(sorted(counts))
     need = np.array([counts[s] for s in sizes], float)
@@ -169,10 +170,11 @@ def fractional_plan(counts: dict[int, int], capacity: int, step: float = 0.1, st
         found = best_configuration(sizes, weights, capacity)
         at = np.array([row[s] for s in found])
         each = np.array(list(found.values()), float)
-        times = max(float(np.min(need[at] / each)) * step, 1.0)
+        times = float(np.min(need[at] / each)) * step
         used[tuple(sorted(found.items()))] += times
         covered[at] += each * times / need[at]
-    return [(dict(c), times) for c, times in used.items()]
+    share = float(sizes @ need) / float(sizes @ (covered * need))
+    return [(Counter(dict(c)), times * share) for c, times in used.items()]
 
 
 def best_fit(counts: dict[int, int], capacity: int, gaps: Iterable[tuple[int, int, int]] = (),
@@ -214,54 +216,87 @@ def best_fit(counts: dict[int, int], capacity: int, gaps: Iterable[tuple[int, in
     return plan
 
 
-def pack_counts(counts: dict[int, int], capacity: int, few: int = 20_000) -> list[tuple[int, int, int, int]]:
-    """(size, first sequence, sequences, pieces in each) to hold ``counts`` pieces.
+def group_lengths(counts: dict[int, int], groups: int) -> dict[int, list[tuple[int, int]]]:
+    """(length, pieces) by group, the longest first; a group is named by its longest.
 
-    The linear program is solved again for what rounding down leaves, until few
-    pieces remain or it places no more; best fit places the rest. Configurations
-    that leave room are only used once the full ones are.
+    Groups hold about as many pieces each.
     """
-    left, plan, gaps, sequences, spare = Counter(counts), [], [], 0, capacity // 256
+    most, found, held = sum(counts.values()) / groups, {}, math.inf
+    for length in sorted(counts, reverse=True):
+        if held >= most:
+            name, held = length, 0
+            found[name] = []
+        found[name].append((length, counts[length]))
+        held += counts[length]
+    return found
+
+
+def take(lengths: list[tuple[int, int]], pieces: int) -> list[tuple[int, int]]:
+    """Remove so many pieces, the longest first, from a list of (length, pieces)."""
+    taken = []
+    while pieces:
+        length, count = lengths.pop(0)
+        used = min(count, pieces)
+        taken.append((length, used))
+        pieces -= used
+        if used < count:
+            lengths.insert(0, (length, count - used))
+    return taken
+
+
+def plan_from(counts: dict[int, int], capacity: int, share: float, groups: int = 48) -> list[tuple[int, int, int, int]]:
+    """(length, first sequence, sequences, pieces in each) to hold ``counts`` pieces.
+
+    The linear program places lengths of ``share`` of the capacity or more. It
+    takes them in groups, each as its longest, and leaves as much room in every
+    sequence as the shorter pieces need on average. Its fractions are rounded so
+    that their sum is kept, and each configuration is used as long as there are
+    pieces for it. Best fit places what is left, by exact lengths.
+    """
+    left = Counter(counts)
     full = left.pop(capacity, 0)
-    if full:
-        plan.append((capacity, 0, full, 1))
-        sequences = full
-    while left.total() > few:
-        before = left.total()
-        for configuration, times in sorted(fractional_plan(left, capacity), key=lambda c: (-c[1], sorted(c[0].items()))):
-            room = capacity - sum(s * n for s, n in configuration.items())
-            repeat = min([int(times), *(left[s] // n for s, n in configuration.items())])
-            if repeat and room <= spare:
-                plan += [(s, sequences, repeat, n) for s, n in configuration.items()]
-                left.subtract({s: n * repeat for s, n in configuration.items()})
-                if room:
-                    gaps.append((room, sequences, repeat))
-                sequences += repeat
-        left = +left
-        if left.total() > before * 0.7:
-            if spare == capacity:
-                break
-            spare = capacity
-    return plan + best_fit(left, capacity, gaps, sequences)
-
-
-def plan_lengths(counts: dict[int, int], capacity: int) -> tuple[int, list[tuple[int, int, int, int]]]:
-    """Unit of length and plan, as of ``best_fit``, that need the fewest sequences.
-
-    Sizes in the plan are lengths in whole units, rounded up.
+    plan, gaps, sequences = [(capacity, 0, full, 1)] if full else [], [], full
+    long = {n: c for n, c in left.items() if n >= share * capacity}
+    room = capacity * sum(n * c for n, c in long.items()) // max(1, sum(n * c for n, c in left.items()))
+    large = group_lengths({n: c for n, c in long.items() if n <= room}, groups)
+    wanted = fractional_plan({name: sum(c for _, c in part) for name, part in large.items()}, room) if large else []
+    total = 0.0
+    for configuration, times in sorted(wanted, key=lambda c: (-c[1], sorted(c[0].items()))):
+        repeat = min([int(total + times) - int(total), *(sum(c for _, c in large[g]) // n for g, n in configuration.items())])
+        total += times
+        if not repeat:
+            continue
+        places = [take(large[g], repeat) for g, n in configuration.items() for _ in range(n)]
+        while places[0]:
+            # The next sequences whose pieces have the same lengths.
+            alike = min(p[0][1] for p in places)
+            own = Counter(p[0][0] for p in places)
+            plan += [(length, sequences, alike, n) for length, n in own.items()]
+            left.subtract({length: n * alike for length, n in own.items()})
+            gaps.append((capacity - sum(length * n for length, n in own.items()), sequences, alike))
+            sequences += alike
+            for p in places:
+                take(p, alike)
+    return plan + best_fit(+left, capacity, gaps, sequences)
+
+
+def plan_lengths(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int]]:
+    """The plan, as of ``plan_from``, that needs the fewest sequences.
+
+    No plan needs fewer than the pieces' tokens fill, so the first that needs no
+    more is taken.
     """
     def needed(plan: list[tuple[int, int, int, int]]) -> int:
         return max((first + sequences for _, first, sequences, _ in plan), default=0)
 
-    exact = best_fit(counts, capacity)
-    unit = 1 if len(counts) <= CLASSES else -(-capacity // CLASSES)
-    room, sizes = capacity // unit, Counter()
-    for length, count in counts.items():
-        sizes[min(-(-length // unit), room)] += count
-    # No plan of rounded lengths has fewer sequences than their sum fills.
-    if needed(exact) <= -(-sum(s * n for s, n in sizes.items()) // room):
-        return 1, exact
-    return min((1, exact), (unit, pack_counts(sizes, room)), key=lambda p: needed(p[1]))
+    least, best = -(-sum(n * c for n, c in counts.items()) // capacity), None
+    for share in SHARES:
+        plan = plan_from(counts, capacity, share)
+        if best is None or needed(plan) < needed(best):
+            best = plan
+        if needed(best) <= least:
+            break
+    return best
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096) -> DataFrame:
@@ -273,21 +308,20 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096) -> Dat
     """
     pieces = staged(token_pieces(docs, tokenizer, capacity)
                     .withColumn("_hash", F.xxhash64("doc_id", "piece", "ids_crc32")), "packing-pieces")
-    unit, uses = plan_lengths({r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}, capacity)
-    size = F.least(F.ceil(F.col("length") / unit), F.lit(capacity // unit)).cast("int")
+    uses = plan_lengths({r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}, capacity)
     plan = defaultdict(list)
-    for piece_size, first, sequences, each in uses:
-        plan[piece_size].append((first, sequences, each))
+    for length, first, sequences, each in uses:
+        plan[length].append((first, sequences, each))
     starts, firsts, eachs = [], [], []
-    for piece_size, uses in sorted(plan.items()):
-        rank = piece_size << 48
+    for length, uses in sorted(plan.items()):
+        rank = length << 48
         for first, sequences, each in uses:
             starts.append(rank)
             firsts.append(first)
             eachs.append(each)
             rank += sequences * each
     table = [np.array(x, np.int64) for x in (starts, firsts, eachs)]
-    numbered = running_total(pieces.withColumn("_size", size), ["_size"], "_hash", ["doc_id", "piece", "start", "length", "ids_crc32"], F.lit(1), "_rank")
+    numbered = running_total(pieces.withColumn("_size", F.col("length").cast("int")), ["_size"], "_hash", ["doc_id", "piece", "start", "length", "ids_crc32"], F.lit(1), "_rank")
 
     def place(batch: pa.RecordBatch) -> dict:
         start, first, each = table
