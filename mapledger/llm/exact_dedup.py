@@ -2,7 +2,8 @@
 
 Texts are grouped by length, then by length and a hash of their first bytes,
 then by a hash of the whole text. Each step only looks at groups that have two
-members or more after the last one, so the whole text is hashed for few rows.
+members or more after the last one. The whole text is only hashed for rows whose
+length and first characters occur again.
 """
 
 from __future__ import annotations
@@ -18,17 +19,18 @@ def exact_copies(docs: DataFrame, carry: tuple[str, ...] = (), head_chars: int =
 
     Null counts as the empty text. Of equal texts the row with the largest
     doc_id is kept (``keep_id``); if that id repeats, one of its rows is. A
-    null id is smaller than any other.
+    null id is smaller than any other. text_key is null where a text needed no
+    comparison beyond its first characters.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    rows = docs.select("doc_id", "text", text_key().alias("text_key"), *carry, F.octet_length(text).alias("_size"))
+    rows = docs.select("doc_id", "text", *carry, F.octet_length(text).alias("_size"))
     head = F.xxhash64(F.substring(text, 1, head_chars))
     sizes = staged(rows.groupBy("_size").count().where("count > 1").select("_size"), "copies-sizes")
     heads = staged(rows.join(small_side(sizes), "_size").groupBy("_size", head.alias("_head")).count()
                    .where("count > 1").select("_size", "_head", F.lit(True).alias("_shared")), "copies-heads")
     hashed = staged(
         rows.withColumn("_head", head).join(small_side(heads), ["_size", "_head"], "left")
-        .select("doc_id", "text_key", *carry, F.when(F.col("_shared"), F.sha2(text, 256)).alias("_content"),
+        .select("doc_id", F.when(F.col("_shared"), text_key()).alias("text_key"), *carry, F.when(F.col("_shared"), F.sha2(text, 256)).alias("_content"),
                 F.monotonically_increasing_id().alias("_row")), "copies-hashed")
     groups = staged(hashed.where(F.col("_content").isNotNull()).groupBy("_content")
                     .agg(F.count("*").alias("_n"), F.max(F.struct("doc_id", "_row")).alias("_keep")).where("_n > 1"), "copies-groups")

@@ -196,18 +196,17 @@ def pairs_of_blocks(candidates: DataFrame) -> DataFrame:
             .select("hub", "set_id", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
 
 
-def split_large_hubs(candidates: DataFrame, signed: DataFrame, shared: DataFrame) -> DataFrame:
+def split_large_hubs(candidates: DataFrame, met: DataFrame) -> DataFrame:
     """Candidates whose hubs with many sets are parted by signature.
 
     Sets with one hub share a signature with it, but few do so with each other.
-    In a large group only those that share one are to meet. ``signed`` has
-    (set_id, signature), ``shared`` (signature, hub).
+    In a large group only those that share one are to meet. ``met`` has
+    (signature, hub, set_id) of all signatures that several sets share.
     """
     large = staged(candidates.groupBy("hub").count().where(F.col("count") > SKETCHES).select("hub"), "near-large")
     if large.isEmpty():
         return candidates
-    parted = (signed.join(small_side(shared.join(small_side(large), "hub")), "signature")
-              .select(F.xxhash64("hub", "signature").alias("hub"), "set_id").distinct())
+    parted = met.join(small_side(large), "hub").select(F.xxhash64("hub", "signature").alias("hub"), "set_id")
     return staged(candidates.join(small_side(large), "hub", "left_anti").union(parted), "near-parted")
 
 
@@ -293,11 +292,11 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     with staged_briefly(sign_documents(docs, size, percent), "near-signatures") as sets:
         signed = staged(sets.drop("signatures", "sketch"), "near-sets")
         one = sets.where("set_id is not null").select("set_id", F.explode("signatures").alias("signature"))
-        # Copies of one set fall together here, before anything is shuffled.
-        shared = staged(one.groupBy("signature").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last"))
-                        .where("hub < last").select("signature", "hub"), "near-buckets")
-        candidates = staged(one.join(small_side(shared), "signature").select("hub", "set_id").distinct(), "near-candidates")
-        candidates = split_large_hubs(candidates, one, shared)
+        # Both sides of the join read one shuffle of the signatures.
+        dealt = one.repartition("signature")
+        shared = dealt.groupBy("signature").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last")).where("hub < last")
+        met = staged(dealt.join(shared.drop("last"), "signature").select("signature", "hub", "set_id").distinct(), "near-buckets")
+        candidates = split_large_hubs(staged(met.select("hub", "set_id").distinct(), "near-candidates"), met)
         sketches = sets.join(candidates.select("set_id").distinct(), "set_id", "left_semi").dropDuplicates(["set_id"])
         candidates = staged(narrow_candidates(
             candidates, staged(sketches.select("set_id", "n_shingles", "sketch"), "near-sketches"), percent), "near-narrowed")

@@ -9,6 +9,7 @@ are counted in a fixed table of hash cells, which bounds memory for any script.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +22,9 @@ from mapledger.llm.tables import text_key
 
 CELLS = 1 << 16
 RANKS = 300
-NO_LETTERS = re.compile(r"[\W\d_]+")
+#: Python's word characters hold number signs that are neither digits nor letters, such as ½.
+NUMBER_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha())
+NO_LETTERS = re.compile(rf"[\W_{NUMBER_SIGNS}]+")
 UNKNOWN = "und"
 
 

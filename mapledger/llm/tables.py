@@ -64,14 +64,26 @@ def text_key(column: str = "text") -> Column:
     return F.xxhash64(F.coalesce(F.col(column), F.lit("")), F.col(column).isNull())
 
 
+def _same(other: str) -> Column:
+    """Joins documents with the keys under this alias.
+
+    Only the ids are matched at first, so texts are hashed for rows whose id is
+    among the keys. The alias keeps apart columns of the same names.
+    """
+    return F.col("doc_id").eqNullSafe(F.col(f"{other}._id")) & F.coalesce(text_key() == F.col(f"{other}._key"), F.lit(False))
+
+
+def _keys(rows: DataFrame) -> DataFrame:
+    return rows.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
+
+
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """Rows of ``docs`` but those whose (doc_id, text_key) is in ``dropped``.
 
     Null ids match null ids. The texts are shuffled only if the dropped keys
     are too many to broadcast.
     """
-    drop = small_side(dropped.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")))
-    return docs.join(drop, F.col("doc_id").eqNullSafe(F.col("_id")) & (text_key() == F.col("_key")), "left_anti")
+    return docs.join(small_side(_keys(dropped)).alias("_dropped"), _same("_dropped"), "left_anti")
 
 
 def leave_one(docs: DataFrame, dropped: DataFrame, repeated: DataFrame) -> DataFrame:
@@ -84,8 +96,7 @@ def leave_one(docs: DataFrame, dropped: DataFrame, repeated: DataFrame) -> DataF
     rest = without(docs, dropped.select("doc_id", "text_key").union(keys))
     if keys.isEmpty():
         return rest
-    known = keys.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
-    again = docs.join(known, F.col("doc_id").eqNullSafe(F.col("_id")) & (text_key() == F.col("_key")), "left_semi")
+    again = docs.join(_keys(keys).alias("_again"), _same("_again"), "left_semi")
     return rest.unionByName(again.dropDuplicates(["doc_id", "text"]))
 
 

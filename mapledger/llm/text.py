@@ -44,11 +44,14 @@ def texts(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
     return [t or b"" for t in batch.column(column).cast(pa.binary()).to_pylist()]
 
 
-def map_batches(rows: DataFrame, convert: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
-    """Rows made from each Arrow batch: ``convert`` returns columns by name."""
+def map_batches(rows: DataFrame, convert: Callable[[pa.RecordBatch], dict], schema: str, size: int = 2000) -> DataFrame:
+    """Rows made from Arrow batches: ``convert`` returns columns by name.
+
+    It gets at most ``size`` rows at a time, which bounds what it makes of them.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                yield pa.RecordBatch.from_pydict(convert(batch))
+            for at in range(0, batch.num_rows, size):
+                yield pa.RecordBatch.from_pydict(convert(batch[at:at + size]))
 
     return rows.mapInArrow(run, schema)

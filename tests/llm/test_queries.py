@@ -84,7 +84,7 @@ def test_document_languages(spark, folder, docs):
     for doc_id, text, lang, _ in docs:
         row = got[doc_id]
         assert row["held_out"] == (fold(doc_id, 5) == 0) and 0 <= row["score"] <= 1
-        assert (row["lang_pred"] == "und") == (not re.search(r"[^\W\d_]", text or ""))
+        assert (row["lang_pred"] == "und") == (not any(map(str.isalpha, text or "")))
         if row["held_out"] and lang and len(text or "") > 100:
             held, right = held + 1, right + (row["lang_pred"] == lang)
     assert held and right / held > 0.95

@@ -1,5 +1,6 @@
 """Every operator on nulls, blanks, long texts, ties, repeated rows, clashing columns and no rows."""
 
+import math
 import random
 import re
 import string
@@ -179,21 +180,24 @@ def test_ngrams_stay_within_runs_of_letters():
 def test_packing_uses_the_room_that_exact_lengths_leave(low, high, capacity, spare):
     lengths = np.random.default_rng(1).integers(low, high, 30_000)
     counts = Counter(lengths.tolist())
-    unit, plan = packing.plan_lengths(counts, capacity)
-    longest = {}
-    for length in counts:
-        size = min(-(-length // unit), capacity // unit)
-        longest[size] = max(length, longest.get(size, 0))
     placed, filled = Counter(), Counter()
-    for size, first, sequences, each in plan:
-        placed[size] += sequences * each
+    for length, first, sequences, each in packing.plan_lengths(counts, capacity):
+        placed[length] += sequences * each
         for sequence in range(first, first + sequences):
-            filled[sequence] += each * longest[size]
-    assert placed == sum((Counter({min(-(-n // unit), capacity // unit): c}) for n, c in counts.items()), Counter())
+            filled[sequence] += each * length
+    assert placed == counts
     assert max(filled.values()) <= capacity
     assert len(filled) <= spare * lengths.sum() / capacity + 1
 
 
+def test_the_linear_program_packs_a_corpus(spark, data_dir, tokenizer):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
+    counts = dict(packing.token_pieces(docs, tokenizer, 4096).groupBy("length").count().collect())
+    plan = packing.plan_from(counts, 4096, packing.SHARES[0])
+    assert packing.plan_lengths(counts, 4096) == plan
+    assert max(first + n for _, first, n, _ in plan) == math.ceil(sum(n * c for n, c in counts.items()) / 4096)
+
+
 def test_words_have_the_ids_of_the_whole_text(tokenizer):
     # Made-up words: other scripts, unusual capitals, the tokenizer's own marks, control characters.
     text = "Straße. ÀÉÎÿß, ÷× µª Σας ǅ İstanbul. can't éa's <|endoftext|>. a\x01b \x01 éa, Å é. ﬁx ẞ Ÿ ,. .a Ø,, A."
