@@ -130,14 +130,39 @@ def test_churn_model_scores_everyone(spark, data_dir):
     assert 0.0 <= row.p_active <= 1.0
 
 
+def groups_of(links):
+    """The smallest member of each one's connected group."""
+    first = {x: x for pair in links for x in pair}
+
+    def root(x):
+        while first[x] != x:
+            x = first[x]
+        return x
+
+    for a, b in links:
+        low, high = sorted((root(a), root(b)))
+        first[high] = low
+    return {x: root(x) for x in first}
+
+
 def test_graph_jobs(spark, small):
-    groups = jobs.co_mapping_groups(spark, small).collect()
-    r = fact.report_rows(spark, small)
-    assert {g.uid for g in groups} == {x.uid for x in r.select("uid").distinct().collect()}
-    for g in groups:
-        assert g.group_uid <= g.uid and g.group_size >= 1
-    regions = jobs.active_tile_regions(spark, small).collect()
-    assert all(x.region <= x.quadkey for x in regions)
+    r = fact.report_rows(spark, small).select("uid", "quadkey", "_day").collect()
+    met = {}
+    links = [(met.setdefault((x.quadkey, x._day), x.uid), x.uid) for x in r]
+    want = groups_of(links)
+    sizes = Counter(want.values())
+    got = {g.uid: (g.group_uid, g.group_size) for g in jobs.co_mapping_groups(spark, small).collect()}
+    assert got == {uid: (group, sizes[group]) for uid, group in want.items()}
+
+    def place(quadkey):
+        return tuple(int("".join(str(int(d) >> axis & 1) for d in quadkey), 2) for axis in (0, 1))
+
+    tiles = {place(x.quadkey): x.quadkey for x in r}
+    want = groups_of([(q, tiles[near]) for (x, y), q in tiles.items() for dx in (-1, 0, 1) for dy in (-1, 0, 1)
+                      for near in ((x + dx, y + dy),) if near in tiles])
+    sizes = Counter(want.values())
+    got = {t.quadkey: (t.region, t.region_tiles) for t in jobs.active_tile_regions(spark, small).collect()}
+    assert got == {q: (region, sizes[region]) for q, region in want.items()}
 
 
 def _split_table(src: str, dest: str, parts: int, reverse: bool = False) -> None:

@@ -155,5 +155,6 @@ def test_connected_components_match_union_find(spark):
     edges += [(i, i + 1) for i in range(60, 80)]  # a long chain
     vdf = spark.createDataFrame([(v,) for v in range(n)], "vertex long")
     edf = spark.createDataFrame(edges, "src long, dst long")
-    got = {r.vertex: r.component for r in graph.connected_components(vdf, edf).collect()}
-    assert got == _union_find(n, edges)
+    for hot_rows in (2, 1_000_000):  # with and without vertices that count as hot
+        got = {r.vertex: r.component for r in graph.connected_components(vdf, edf, hot_rows=hot_rows).collect()}
+        assert got == _union_find(n, edges)
