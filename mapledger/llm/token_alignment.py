@@ -58,6 +58,10 @@ class Tokens:
         self._known_b: dict[bytes, bytes] = {}
         self._limit = limit
 
+    def forget(self) -> None:
+        self._known_a.clear()
+        self._known_b.clear()
+
     def _encode_a(self, text: str) -> np.ndarray:
         ids = np.array(self._a.encode_ordinary(text), np.uint32)
         return np.stack([ids, self._a_lengths[ids]], axis=1)
@@ -73,8 +77,7 @@ class Tokens:
     def learn(self, words: set[bytes], chunk: int = 2000) -> None:
         """Tokenise the words that aren't known yet, many at a time."""
         if len(self._known_a) > self._limit:
-            self._known_a.clear()
-            self._known_b.clear()
+            self.forget()
         new = []
         for word in words - self._known_a.keys():
             if not word or word[-1:].isspace() or word[-1] > 127 and word.decode()[-1].isspace():
@@ -120,7 +123,7 @@ class Tokens:
 
 @cache
 def tokens_of(ranks: str, pieces: str) -> Tokens:
-    """Kept by each worker over all its tasks, with the words it has met."""
+    """Loaded once by each worker."""
     return Tokens(ranks, pieces)
 
 
@@ -218,6 +221,7 @@ def align_documents(docs: DataFrame, ranks: str, pieces: str) -> DataFrame:
                 yield pa.RecordBatch.from_pydict(
                     {"doc_id": batch.column("doc_id")[start:end]} | _aligned(tokens, texts[start:end]))
                 start = end
+        tokens.forget()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
@@ -235,14 +239,18 @@ def count_links(aligned: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for batch in batches:
-            for at in range(0, batch.num_rows, 200):
-                more, n = np.unique(np.concatenate([*_links(batch.column("links")[at:at + 200])]), return_counts=True)
+            for at in range(0, batch.num_rows, 2000):
+                more, n = np.unique(np.concatenate([*_links(batch.column("links")[at:at + 2000])]), return_counts=True)
                 pairs, place = np.unique(np.concatenate([pairs, more]), return_inverse=True)
                 counts = np.bincount(place, np.concatenate([counts, n]), len(pairs)).astype(np.int64)
         yield pa.RecordBatch.from_pydict({"a": (pairs >> np.uint64(32)).astype(np.int64),
                                           "b": (pairs & np.uint64(OPEN)).astype(np.int64), "n": counts})
 
-    pairs = staged(aligned.select("links").mapInArrow(run, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n")), "link-counts")
+    # Rows of a few kilobytes keep the batches small, however long the texts are.
+    part = 4096
+    starts = F.sequence(F.lit(0), F.octet_length("links"), F.lit(part))
+    short = aligned.select(F.explode(F.transform(starts, lambda s: F.substring("links", s + 1, F.lit(part)))).alias("links"))
+    pairs = staged(short.mapInArrow(run, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n")), "link-counts")
     most = pairs.groupBy("b").agg(F.max("n").alias("_most"))
     return pairs.join(most, "b").select("a", "b", "n", (F.col("n") == F.col("_most")).alias("best"))
 
