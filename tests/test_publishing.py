@@ -68,13 +68,16 @@ def test_a_stopped_write_leaves_the_old_files(spark, tmp_path):
     assert len(lines(f"{tmp_path}/old")) == 2
 
 
-def test_new_snapshots_join_the_statistics(spark, small):
+def test_new_snapshots_join_the_statistics(spark, small, tmp_path):
+    before = spark.conf.get("spark.mapledger.output")
+    spark.conf.set("spark.mapledger.output", str(tmp_path))  # other tests count the series' snapshots
     first = sorted(map(tuple, jobs.sql_relations(spark, small).collect()))
     assert sorted(map(tuple, jobs.sql_relations(spark, small).collect())) == first
     assert spark.sql("SELECT count(DISTINCT ds) FROM daily_stats").first()[0] == 3
     out = fact.ensure_snapshot(spark, small, "2024-09-01")
     stored = snapshot.read_snapshot(spark, out, "2024-09-01").count()
     assert spark.sql("SELECT count(*) FROM daily_stats WHERE ds = '2024-09-01'").first()[0] == stored > 0
+    spark.conf.set("spark.mapledger.output", before)
 
 
 def test_boundaries_from_geojson(spark, tmp_path):
