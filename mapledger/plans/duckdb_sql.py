@@ -684,3 +684,28 @@ SQL_RELATIONS = _with("""stats AS (SELECT r.* FROM r JOIN (VALUES (DATE '2024-10
   ON r._day <= d.ds)""") + "\nUNION ALL\n".join(
     f"SELECT '{name}' AS relation, count(*) AS row_count, count(DISTINCT uid) AS mappers, max(_day) AS latest_day FROM {rows}"
     for name, rows in (("member_changesets", "mcs"), ("daily_rollup", "r"), ("daily_stats", "stats")))
+
+VOLUNTEER_HOURS = _with(
+    "moments AS (SELECT DISTINCT uid, edited_at AS moment FROM planet_history WHERE edited_at > TIMESTAMP '2015-01-01 00:00:00' AND uid IN (SELECT uid FROM valid))",
+    "starts AS (SELECT *, coalesce(moment - lag(moment) OVER w > INTERVAL 1 HOUR, true) AS begins FROM moments WINDOW w AS (PARTITION BY uid ORDER BY moment))",
+    "numbered AS (SELECT *, sum(begins::INT) OVER (PARTITION BY uid ORDER BY moment) AS session FROM starts)",
+    "sessions AS (SELECT uid, session, min(moment) AS first, max(moment) AS last FROM numbered GROUP BY uid, session)") + """
+SELECT chapter_id, CAST(date_trunc('month', first) AS DATE) AS month_start, count(DISTINCT uid) AS mappers, count(*) AS sessions,
+  sum(epoch_us(last) - epoch_us(first)) / 3600000000.0 AS hours
+FROM sessions JOIN valid USING (uid) GROUP BY ALL
+"""
+
+STANDING_FEATURES = _with(
+    "versions AS (SELECT DISTINCT ON (type, id, version) * FROM planet_history WHERE type IN ('node', 'way'))",
+    "created AS (SELECT v.type, v.id, mcs.uid FROM versions v JOIN mcs ON v.changeset = mcs.id WHERE v.version = 1 AND (cardinality(v.tags) > 0 OR v.type = 'way'))",
+    "latest AS (SELECT DISTINCT ON (type, id) * FROM versions ORDER BY type, id, version DESC)",
+    """places AS (SELECT id, arg_max({'lon': lon, 'lat': lat}, version) AS p FROM planet_history
+  WHERE type = 'node' AND lat IS NOT NULL AND lon IS NOT NULL GROUP BY id)""",
+    """now AS (SELECT l.type, l.id, c.uid, l.version, l.tags, CASE l.type WHEN 'node' THEN [l.id] ELSE l.nds END AS nodes
+  FROM latest l JOIN created c USING (type, id) WHERE l.visible AND cardinality(l.tags) > 0)""",
+    "stops AS (SELECT type, id, unnest(nodes) AS node, generate_subscripts(nodes, 1) AS i FROM now)",
+    """lines AS (SELECT s.type, s.id, list(p ORDER BY i) FILTER (p IS NOT NULL) AS points, count(*) FILTER (p IS NULL) AS missing
+  FROM stops s LEFT JOIN places ON places.id = s.node GROUP BY s.type, s.id)""") + """
+SELECT type, id, chapter_id, version, tags, coalesce(points, []) AS points, coalesce(missing, 0) AS missing_nodes
+FROM now LEFT JOIN lines USING (type, id) JOIN valid USING (uid)
+"""

@@ -166,3 +166,52 @@ def duplicate_amenities(history: DataFrame, metres: float = 20.0, cell_m: float
     return (known.join(second, "first", "left").withColumn("_nearest", F.least(here, F.col("_nearest")))
             .select("id", "amenity", "changeset", (F.col("n") - 1 + F.coalesce("_others", F.lit(0))).alias("duplicates"),
                     "_nearest.nearest_id", "_nearest.distance_m"))
+
+
+def standing_features(history: DataFrame, geometry: DataFrame, members: DataFrame, hot_rows: int = 1_000_000) -> DataFrame:
+    """Tagged nodes and ways that members created, as they stand in the map today.
+
+    ``points`` are the positions of a way's nodes in order, or of the node
+    itself; ``missing_nodes`` counts those without one. Tags and node lists, the
+    wide columns, are only read for the latest versions of these features.
+    """
+    shapes = history.where(F.col("type").isin("node", "way"))
+    feature = (F.size("tags") > 0) | (F.col("type") == "way")
+    last = shapes.groupBy("type", "id").agg(
+        F.max(F.when((F.col("version") == 1) & feature, F.col("changeset"))).alias("changeset"), F.max("version").alias("version"))
+    chapters = roster.valid_roster(members).select(F.col("uid").alias("creator"), "chapter_id")
+    created = last.join(counted_changesets(geometry), "changeset").join(chapters, "creator").select("type", "id", "version", "chapter_id")
+    now = (shapes.where(F.coalesce("visible", F.lit(True)) & (F.size("tags") > 0)).select("type", "id", "version", "tags", "nds")
+           .join(created, ["type", "id", "version"]).dropDuplicates(["type", "id"])).checkpoint()
+    nodes = F.when(F.col("type") == "node", F.array("id")).otherwise(F.col("nds"))
+    stops = now.select("type", "id", F.posexplode(nodes).alias("place", "node")).checkpoint()
+    point = F.when(F.col("lat").isNotNull(), F.struct("place", F.struct("lon", "lat").alias("point")))
+    lines = (lookup_join(stops, node_positions(history), "node", hot_rows).groupBy("type", "id")
+             .agg(F.sort_array(F.collect_list(point)).alias("_stops"), F.count_if(F.col("lat").isNull()).alias("missing_nodes")))
+    none = F.array().cast("array<struct<lon:double,lat:double>>")
+    return now.join(lines, ["type", "id"], "left").select(
+        "type", "id", "chapter_id", "version", "tags", F.coalesce(F.col("_stops")["point"], none).alias("points"),
+        F.coalesce("missing_nodes", F.lit(0).cast("long")).alias("missing_nodes"))
+
+
+def volunteer_hours(history: DataFrame, members: DataFrame, since: str = rollup.CUTOFF, gap_s: int = 3600) -> DataFrame:
+    """Per chapter and month: mappers, their sessions, and hours between first and last edit.
+
+    A session ends where a mapper pauses for more than ``gap_s`` seconds, and
+    belongs to the month in which it begins. Edits first shrink to the first and
+    last one in each stretch of ``gap_s`` seconds of the clock, which can't hold
+    such a pause: a mapper with a tenth of the history leaves few rows.
+    """
+    gap = gap_s * 1_000_000
+    moment = F.unix_micros(F.col("edited_at").cast("timestamp"))
+    stretches = (history.where((F.col("edited_at") > F.lit(since).cast("timestamp_ntz")) & F.col("uid").isNotNull())
+                 .groupBy("uid", F.floor(moment / gap).alias("_stretch")).agg(F.min(moment).alias("first"), F.max(moment).alias("last"))
+                 .join(roster.valid_roster(members).select("uid", "chapter_id"), "uid"))
+    order = Window.partitionBy("uid").orderBy("_stretch")
+    begins = F.coalesce(F.col("first") - F.lag("last").over(order) > gap, F.lit(True)).cast("int")
+    sessions = (stretches.withColumn("_begins", begins).withColumn("_session", F.sum("_begins").over(order))
+                .groupBy("chapter_id", "uid", "_session").agg(F.min("first").alias("first"), F.max("last").alias("last")))
+    month = F.trunc(F.timestamp_micros("first").cast("date"), "month").alias("month_start")
+    return sessions.groupBy("chapter_id", month).agg(
+        F.count_distinct("uid").alias("mappers"), F.count(F.lit(1)).alias("sessions"),
+        (F.sum(F.col("last") - F.col("first")) / 3_600_000_000).alias("hours"))

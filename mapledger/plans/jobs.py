@@ -463,6 +463,18 @@ def duplicate_amenities(spark: SparkSession, root: str) -> DataFrame:
     return elements.duplicate_amenities(tables.read_history(spark, root))
 
 
+def standing_features(spark: SparkSession, root: str) -> DataFrame:
+    """Members' features as they stand today; also written as GeoJSONSeq."""
+    cs, hist, members = fact.inputs(spark, root)
+    df = elements.standing_features(hist, rollup.changeset_geometry(cs, members), members).checkpoint()
+    sinks.write_geojsonseq(df, f"{outputs_dir(spark, root)}/standing_features.geojsonseq", sinks.line_feature(df))
+    return df
+
+
+def volunteer_hours(spark: SparkSession, root: str) -> DataFrame:
+    return elements.volunteer_hours(tables.read_history(spark, root), tables.read_members(spark, root))
+
+
 # --- streaming ingest --------------------------------------------------------------
 
 def _stream_dirs(spark: SparkSession, root: str, name: str) -> tuple[str, str]:

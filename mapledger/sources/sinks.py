@@ -116,6 +116,19 @@ def polygon_feature(df: DataFrame, ring: str = "geometry") -> Column:
                               geom.alias("geometry")), _JSON_OPTS)
 
 
+def line_feature(df: DataFrame, points: str = "points") -> Column:
+    """GeoJSON Feature text of a point or a line given as ``array<struct<lon, lat>>``.
+
+    One position makes a Point, more a LineString, none a feature without geometry.
+    """
+    props = F.to_json(F.struct(*[c for c in df.columns if c != points]), _JSON_OPTS)
+    at = F.transform(F.col(points), lambda p: F.array(p["lon"], p["lat"]))
+    shape = (F.when(F.size(points) == 0, "null")
+             .when(F.size(points) == 1, F.concat(F.lit('{"type":"Point","coordinates":'), F.to_json(at[0]), F.lit("}")))
+             .otherwise(F.concat(F.lit('{"type":"LineString","coordinates":'), F.to_json(at), F.lit("}"))))
+    return F.concat(F.lit('{"type":"Feature","properties":'), props, F.lit(',"geometry":'), shape, F.lit("}"))
+
+
 def write_geojson(df: DataFrame, path: str, order: list, feature: Column | None = None) -> None:
     """One FeatureCollection document with features sorted by ``order``."""
     feat = feature if feature is not None else point_feature(df)

@@ -8,6 +8,8 @@ def _norm(v):
         return v
     if isinstance(v, (bytes, bytearray)):
         return bytes(v).hex()
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, list):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):

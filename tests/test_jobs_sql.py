@@ -26,7 +26,7 @@ CHECKED = [
     "country_monthly_activity", "home_vs_edit_country", "mapper_streaks", "chapter_tile_overlap",
     "tile_pyramid", "merge_tile_layers", "export_dashboard", "snapshot_series_counts",
     "chapter_index", "campaign_results", "refresh_changes", "feature_survival", "mapped_road_km", "duplicate_amenities",
-    "sql_relations",
+    "sql_relations", "standing_features", "volunteer_hours",
 ]
 
 

@@ -102,3 +102,13 @@ def test_country_reports_test_no_polygons(spark, small):
     jobs.geo_rows(spark, small)
     plan = jobs.edits_per_country(spark, small)._jdf.queryExecution().toString() + jobs.geo_rows(spark, small)._jdf.queryExecution().toString()
     assert "Join" not in plan
+
+
+def test_features_are_points_lines_or_nothing(spark):
+    # Made-up shapes.
+    rows = [(1, []), (2, [(1.5, 2.0)]), (3, [(1.5, 2.0), (3.0, -4.25)])]
+    shapes = spark.createDataFrame(rows, "id long, points array<struct<lon:double,lat:double>>")
+    got = [json.loads(r[0]) for r in shapes.orderBy("id").select(sinks.line_feature(shapes)).collect()]
+    assert [f["properties"] for f in got] == [{"id": i} for i, _ in rows]
+    assert [f["geometry"] and (f["geometry"]["type"], f["geometry"]["coordinates"]) for f in got] == [
+        None, ("Point", [1.5, 2.0]), ("LineString", [[1.5, 2.0], [3.0, -4.25]])]
