@@ -8,7 +8,6 @@ are counted in a fixed table of hash cells, which bounds memory for any script.
 
 from __future__ import annotations
 
-import re
 import sys
 from collections.abc import Iterator
 
@@ -22,9 +21,9 @@ from mapledger.llm.tables import text_key
 
 CELLS = 1 << 16
 RANKS = 300
-#: Python's word characters hold number signs that are neither digits nor letters, such as ½.
-NUMBER_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha())
-NO_LETTERS = re.compile(rf"[\W_{NUMBER_SIGNS}]+")
+#: Whether each code point is a letter; number signs such as ½ are none.
+IS_LETTER = np.fromiter((c.isalpha() for c in map(chr, range(sys.maxunicode + 1))), bool, sys.maxunicode + 1)
+MARK = np.uint32(ord("_"))
 UNKNOWN = "und"
 
 
@@ -35,9 +34,14 @@ def _mix(values: np.ndarray) -> np.ndarray:
 
 def cells_of(text: bytes) -> np.ndarray:
     """Hash cells of the 1- to 3-grams of all runs of letters, their ends marked with ``_``."""
-    marked = NO_LETTERS.sub("_", f"_{text.decode('utf-8', 'replace').lower()}_")
-    chars = np.frombuffer(marked.encode("utf-32-le"), np.uint32)
-    letter = chars != ord("_")
+    chars = np.frombuffer(f"_{text.decode('utf-8', 'replace').lower()}_".encode("utf-32-le"), np.uint32)
+    letter = IS_LETTER[chars]
+    # Of whatever stands between two runs of letters, one mark stays.
+    stays = letter.copy()
+    stays[1:] |= letter[:-1]
+    stays[0] = True
+    letter = letter[stays]
+    chars = np.where(letter, chars[stays], MARK)
     one = _mix(chars)
     two = _mix(one[:-1] + chars[1:])
     three = _mix(two[:-1] + chars[2:])
