@@ -22,9 +22,18 @@ def watch_path(path: str) -> str:
     return base
 
 
-def read_stream(spark: SparkSession, path: str, schema, max_files: int = 1) -> DataFrame:
-    """Stream the Parquet files at ``path`` with a declared schema."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+#: Stored bytes that a micro-batch takes from each source; at least one file.
+BATCH_BYTES = 8 << 30
+
+
+def read_stream(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Stream the Parquet files at ``path`` with a declared schema.
+
+    Each micro-batch takes as many files as fit ``BATCH_BYTES``. What a batch
+    updates costs as much for one file as for many, so a backlog of files is
+    not taken one by one.
+    """
+    return (spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES)
             .parquet(watch_path(path)))
 
 

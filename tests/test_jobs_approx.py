@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from mapledger.plans import analytics, fact, geo_reports, jobs, reports
 from mapledger.streaming import intake as stream_intake
+from mapledger.streaming import sources
 
 
 def test_approx_daily_mappers_within_five_percent(spark, small):
@@ -69,7 +70,8 @@ def test_hotspots_conserve_rows_and_features(spark, small):
     assert all(-180 <= x.center_lon <= 180 and -90 <= x.center_lat <= 90 for x in h)
 
 
-def test_stream_intake_matches_batch_across_batches(spark, small):
+def test_stream_intake_matches_batch_across_batches(spark, small, monkeypatch):
+    monkeypatch.setattr(sources, "BATCH_BYTES", 1)  # Each file is a batch.
     work = tempfile.mkdtemp(prefix="run-")
     t = pq.read_table(f"{small}/changesets.parquet")
     os.makedirs(f"{work}/cs")

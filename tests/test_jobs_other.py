@@ -1,6 +1,7 @@
 """Jobs without a SQL statement of their result: checked against brute-force
 versions, exact round trips or held-out accuracy."""
 
+import glob
 import json
 import os
 import tempfile
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from mapledger.plans import analytics, duckdb_sql, fact, jobs, layers
 from mapledger.sources import sinks, snapshot
 from mapledger.streaming import rollup as stream_rollup
+from mapledger.streaming import sources as stream_sources
 from mapledger.sources import tables
 
 from compare import assert_same_rows
@@ -180,6 +182,7 @@ def _split_table(src: str, dest: str, parts: int, reverse: bool = False) -> None
 def test_streaming_rollup_equals_batch_with_late_and_repeated_rows(spark, small, monkeypatch):
     # Narrow id buckets so that batches touch some buckets and not others.
     monkeypatch.setattr(stream_rollup, "BUCKET_WIDTH", 5000)
+    monkeypatch.setattr(stream_sources, "BATCH_BYTES", 1)  # Each file is a batch.
     work = tempfile.mkdtemp(prefix="run-")
     # History arrives in reverse order, so many versions come before their changesets.
     _split_table(f"{small}/changesets.parquet", f"{work}/cs", 3)
@@ -187,6 +190,7 @@ def test_streaming_rollup_equals_batch_with_late_and_repeated_rows(spark, small,
     members = tables.read_members(spark, small)
     out, ck = f"{work}/out", f"{work}/ck"
     state = stream_rollup.run_incremental_rollup(spark, f"{work}/cs", f"{work}/hist", members, out, ck)
+    assert len(glob.glob(f"{ck}/commits/[0-9]*")) == 3
     batch_mcs = jobs.member_changesets(spark, small)
     assert_same_rows([tuple(r) for r in state.member_changesets().select(*batch_mcs.columns).collect()],
                      [tuple(r) for r in batch_mcs.collect()])
