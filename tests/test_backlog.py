@@ -26,6 +26,7 @@ def backlog(small):
 @pytest.mark.parametrize("name, state", [
     ("stream_changeset_intake", "changeset_intake"),
     ("stream_daily_activity", "rollup"),
+    ("stream_daily_rollup", "rollup"),
 ])
 def test_a_backlog_of_files_is_one_batch(spark, backlog, name, state):
     assert getattr(jobs, name)(spark, backlog).count()
