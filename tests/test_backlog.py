@@ -28,6 +28,7 @@ def backlog(small):
     ("stream_daily_activity", "rollup"),
     ("stream_daily_rollup", "rollup"),
     ("stream_hashtag_counts", "rollup"),
+    ("stream_member_changesets", "rollup"),
 ])
 def test_a_backlog_of_files_is_one_batch(spark, backlog, name, state):
     assert getattr(jobs, name)(spark, backlog).count()
