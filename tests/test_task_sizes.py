@@ -37,6 +37,7 @@ def copy(small):
     "snapshot_row_count",
     "gender_totals",
     "top_chapters",
+    "top_country_chapters",
 ])
 def test_the_fact_table_is_built_in_more_tasks_for_more_input(spark, small, copy, monkeypatch, name):
     want = sorted(map(tuple, getattr(jobs, name)(spark, small).collect()))
