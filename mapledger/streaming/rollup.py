@@ -4,9 +4,12 @@ and repeated rows included, and the derived tables are updated in place.
 Both streams are merged into one stream of envelopes (one struct column per
 source) so one query owns all writes. Each micro-batch:
 
-1. appends its raw rows to landing tables partitioned by changeset-id range
+1. appends its rows to landing tables partitioned by changeset-id range
    bucket (``changesets.id`` and ``planet_history.changeset`` share the
-   bucket function) and by batch id, so a replayed batch overwrites itself;
+   bucket function) and by batch id, so a replayed batch overwrites itself.
+   They hold what the derived tables are made from: all changesets without
+   their comments, and the flags of element versions instead of their tags
+   and shapes;
 2. recomputes member changesets, their counters and hashtag counts for the
    touched buckets only, from everything landed in those buckets, and
    overwrites those bucket partitions (an upsert by id);
@@ -21,24 +24,30 @@ read, so all rows carry the final date.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mapledger import schemas
+from mapledger import config, schemas
 from mapledger.plans import fact, layers, rollup
+from mapledger.sources import snapshot
 from mapledger.streaming.sources import read_stream
 
 # Changeset ids per bucket. Ids grow with upload time, so range buckets keep
 # a batch of new uploads inside the newest buckets, and a late history row
 # touches only the bucket of its own changeset.
 BUCKET_WIDTH = 1 << 20
-#: Tasks that write one bucket or month.
-SALTS = 16
+#: Names the layout of the landing tables. State of another layout is not continued.
+LAYOUT = "flags"
+CHANGESET_COLUMNS = ["id", "uid", "created_at", "num_changes", "min_lat", "min_lon", "max_lat", "max_lon"]
 
 
-def _salt(key: str) -> Column:
-    """Spreads the rows of one output folder over up to ``SALTS`` tasks."""
-    return F.pmod(F.xxhash64(key), F.lit(SALTS))
+def _landed_changesets(changesets: DataFrame) -> DataFrame:
+    used = F.map_filter("tags", lambda key, _: key.isin("hashtags", "created_by"))
+    return changesets.select(*CHANGESET_COLUMNS, used.alias("tags"))
+
+
+def _landed_history(history: DataFrame) -> DataFrame:
+    return rollup.element_flags(rollup.meaningful_versions(history))
 
 
 def _bucket(col: str) -> F.Column:
@@ -46,13 +55,17 @@ def _bucket(col: str) -> F.Column:
 
 
 def _envelopes(spark: SparkSession, changesets_path: str, history_path: str) -> DataFrame:
-    cs_t = schemas.CHANGESETS
-    h_t = schemas.PLANET_HISTORY
-    cs = read_stream(spark, changesets_path, cs_t).select(
-        F.struct(*cs_t.fieldNames()).alias("cs"), F.lit(None).cast(h_t).alias("h"))
-    h = read_stream(spark, history_path, h_t).select(
-        F.lit(None).cast(cs_t).alias("cs"), F.struct(*h_t.fieldNames()).alias("h"))
-    return cs.unionByName(h)
+    # Reduced before anything is kept or shuffled, so the scans skip the other columns.
+    cs = _landed_changesets(read_stream(spark, changesets_path, schemas.CHANGESETS))
+    h = _landed_history(read_stream(spark, history_path, schemas.PLANET_HISTORY))
+    return (cs.select(F.struct(*cs.columns).alias("cs"), F.lit(None).cast(h.schema).alias("h"))
+            .unionByName(h.select(F.lit(None).cast(cs.schema).alias("cs"), F.struct(*h.columns).alias("h"))))
+
+
+def _write(rows: DataFrame, path: str, *folders: str) -> None:
+    """Replace the partitions that ``rows`` has. Spark cuts large ones into
+    several tasks and lets one task write many small ones."""
+    rows.hint("rebalance", folders[0]).write.mode("overwrite").partitionBy(*folders).parquet(path)
 
 
 class IncrementalRollup:
@@ -81,15 +94,15 @@ class IncrementalRollup:
         df = self._read("landing/changesets")
         if buckets is not None:
             df = df.where(F.col("bucket").isin(buckets))
-        return df.select(*schemas.CHANGESETS.fieldNames())
+        return df.drop("bucket", "batch")
 
     def landed_history(self, buckets=None) -> DataFrame:
         if not self._exists("landing/history"):
-            return self.spark.createDataFrame([], schemas.PLANET_HISTORY)
+            return _landed_history(self.spark.createDataFrame([], schemas.PLANET_HISTORY))
         df = self._read("landing/history")
         if buckets is not None:
             df = df.where(F.col("bucket").isin(buckets))
-        return df.select(*schemas.PLANET_HISTORY.fieldNames())
+        return df.drop("bucket", "batch")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Land one micro-batch and update the touched partitions."""
@@ -103,28 +116,27 @@ class IncrementalRollup:
         for name, df, key in (("changesets", cs, "id"), ("history", h, "changeset")):
             if name == "history" and h.isEmpty():
                 continue
-            (df.withColumn("bucket", _bucket(key)).withColumn("batch", F.lit(batch_id))
-             .repartition("bucket", _salt(key))
-             .write.mode("overwrite").partitionBy("bucket", "batch").parquet(self.path(f"landing/{name}")))
+            _write(df.withColumn("bucket", _bucket(key)).withColumn("batch", F.lit(batch_id)),
+                   self.path(f"landing/{name}"), "bucket", "batch")
         batch.unpersist()
         if touched and self._exists("landing/changesets"):
-            self._update(touched)
+            landed = snapshot.input_bytes(self.spark, [self.path("landing")])
+            with config.small_tasks(self.spark, config.partitions_for(self.spark, landed)):
+                self._update(touched)
 
     def _update(self, buckets: list[int]) -> None:
         # Member changesets, their counters and hashtags only grow as rows
         # land, so overwriting the touched partitions is an upsert.
         cs = self.landed_changesets(buckets)
         geom = rollup.changeset_geometry(cs, self.members)
-        mcs = rollup.member_changesets(geom, rollup.changeset_totals(self.landed_history(buckets), geom))
+        mcs = rollup.member_changesets(geom, rollup.count_elements(self.landed_history(buckets), geom))
         mcs = mcs.withColumn("bucket", _bucket("id")).withColumn("month", F.trunc("_day", "month"))
-        mcs.repartition("bucket", _salt("id")).write.mode("overwrite").partitionBy("bucket").parquet(
-            self.path("member_changesets"))
+        _write(mcs, self.path("member_changesets"), "bucket")
         # Later steps read the touched buckets back instead of recomputing them.
         mcs = self._read("member_changesets", mcs.schema).where(F.col("bucket").isin(buckets))
         tags = (mcs.select("bucket", F.explode("hashtags").alias("hashtag"))
                 .groupBy("bucket", "hashtag").agg(F.count(F.lit(1)).alias("count")))
-        tags.repartition("bucket", _salt("hashtag")).write.mode("overwrite").partitionBy("bucket").parquet(
-            self.path("hashtag_counts"))
+        _write(tags, self.path("hashtag_counts"), "bucket")
 
         # A fact row depends on the changesets of its (uid, tile, day), all in
         # one month: rebuild the touched months (a handful of recent months
@@ -135,13 +147,12 @@ class IncrementalRollup:
         all_mcs = self._read("member_changesets", mcs.schema).where(F.col("month").isin(months))
         facts = (rollup.daily_rollup(all_mcs.drop("bucket", "month"), self.members, "").drop("ds")
                  .withColumn("month", F.trunc("_day", "month")))
-        facts.repartition("month", _salt("uid")).write.mode("overwrite").partitionBy("month").parquet(self.path("facts"))
+        _write(facts, self.path("facts"), "month")
 
         r = fact.with_totals(self._read("facts", facts.schema).where(F.col("month").isin(months)))
         daily = (layers.daily_activity(r).select("day", *layers.MEASURES)
                  .withColumn("month", F.trunc("day", "month")))
-        daily.repartition("month").write.mode("overwrite").partitionBy("month").parquet(
-            self.path("daily_activity"))
+        _write(daily, self.path("daily_activity"), "month")
 
     def member_changesets(self, with_buckets: bool = False) -> DataFrame:
         df = self._read("member_changesets")

@@ -34,3 +34,14 @@ def test_a_backlog_of_files_is_one_batch(spark, backlog, name, state):
     assert getattr(jobs, name)(spark, backlog).count()
     streams = os.path.dirname(jobs._stream_dirs(spark, backlog, state)[0]).rsplit(f"/{state}", 1)[0]
     assert len(glob.glob(f"{streams}/{state}/**/commits/[0-9]*", recursive=True)) == 1
+
+
+@pytest.mark.parametrize("name", [
+    "stream_daily_rollup",
+])
+def test_streams_keep_only_what_their_tables_are_made_from(spark, backlog, name):
+    assert getattr(jobs, name)(spark, backlog).count()
+    out = f"{jobs._incremental(spark, backlog).out}/landing".removeprefix("file:")
+    for table, unused in (("history", {"tags", "nds", "relation_members"}), ("changesets", {"user_name", "comments_count"})):
+        files = glob.glob(f"{out}/{table}/*/*/*.parquet")
+        assert files and not unused & set(pq.read_schema(files[0]).names)
