@@ -40,6 +40,7 @@ def test_a_backlog_of_files_is_one_batch(spark, backlog, name, state):
     "stream_daily_activity",
     "stream_daily_rollup",
     "stream_hashtag_counts",
+    "stream_member_changesets",
 ])
 def test_streams_keep_only_what_their_tables_are_made_from(spark, backlog, name):
     assert getattr(jobs, name)(spark, backlog).count()
