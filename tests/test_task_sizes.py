@@ -1,13 +1,16 @@
 """Joins and groupings are cut into more tasks for more input."""
 
 import glob
+import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from mapledger import config
 from mapledger.plans import fact, jobs
+from mapledger.sources import snapshot
 
 
 def test_partitions_follow_the_input(spark):
@@ -25,6 +28,16 @@ def test_small_tasks_leave_the_settings_as_they_were(spark):
     assert [spark.conf.get(k) for k in keys] == before
 
 
+def test_a_tables_size_needs_no_details_of_its_files(spark, tmp_path, monkeypatch):
+    for i in range(3):
+        os.makedirs(tmp_path / f"bucket={i}")
+        pq.write_table(pa.table({"id": list(range(1000 * i))}), tmp_path / f"bucket={i}" / "rows.parquet")
+    want = sum(os.path.getsize(f) for f in glob.glob(f"{tmp_path}/*/*.parquet"))
+    monkeypatch.setattr(snapshot, "_input_files", None)
+    assert snapshot.input_bytes(spark, [f"{tmp_path}", f"{tmp_path}/bucket=2/rows.parquet"]) == \
+        want + os.path.getsize(tmp_path / "bucket=2" / "rows.parquet")
+
+
 @pytest.fixture(scope="module")
 def copy(small):
     work = tempfile.mkdtemp(prefix="run-")
