@@ -29,8 +29,10 @@ from mapledger.llm.tables import BROADCAST_BYTES, staged
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Stand for a word whose tokens depend on its neighbours, and for one that B alters.
 OPEN, ALTERED = 2 ** 32 - 1, 2 ** 32 - 2
-#: Tokens of A in one place of the vectors, and bytes of text merged at a time.
-PLACE_TOKENS, MERGED_BYTES = 128, 2_000_000
+#: Tokens of A in one place of the vectors.
+PLACE_TOKENS = 128
+#: Bytes of text merged at a time, which takes many times as much memory, and rows read at a time.
+MERGED_BYTES, READ_ROWS = 500_000, 1000
 
 
 class Tokens:
@@ -41,7 +43,7 @@ class Tokens:
     with other white space before a space are tokenised whole.
     """
 
-    def __init__(self, ranks: str, pieces: str, limit: int = 250_000):
+    def __init__(self, ranks: str, pieces: str, limit: int = 100_000):
         import sentencepiece
         import tiktoken
 
@@ -199,6 +201,20 @@ def _aligned(tokens: Tokens, texts: list[bytes]) -> dict[str, list]:
                    "links": [links[s:e].tobytes() for s, e in zip(link_edges, link_edges[1:], strict=False)]}
 
 
+def small_parts(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, list[bytes]]]:
+    """The ids and texts of a batch, in parts of ``MERGED_BYTES`` at most; a longer text is a part of its own."""
+    for at in range(0, batch.num_rows, READ_ROWS):
+        rows = batch[at:at + READ_ROWS]
+        texts, start = tx.texts(rows), 0
+        while start < len(texts):
+            end, size = start, 0
+            while end < len(texts) and (end == start or size + len(texts[end]) <= MERGED_BYTES):
+                size += len(texts[end])
+                end += 1
+            yield rows.column("doc_id")[start:end], texts[start:end]
+            start = end
+
+
 def align_documents(docs: DataFrame, ranks: str, pieces: str) -> DataFrame:
     """doc_id, n_a, n_b, n_groups, groups and links for every row of ``docs``.
 
@@ -212,15 +228,8 @@ def align_documents(docs: DataFrame, ranks: str, pieces: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = tokens_of(ranks, pieces)
         for batch in batches:
-            texts, start = tx.texts(batch), 0
-            while start < len(texts):
-                end, size = start, 0
-                while end < len(texts) and (end == start or size + len(texts[end]) <= MERGED_BYTES):
-                    size += len(texts[end])
-                    end += 1
-                yield pa.RecordBatch.from_pydict(
-                    {"doc_id": batch.column("doc_id")[start:end]} | _aligned(tokens, texts[start:end]))
-                start = end
+            for ids, texts in small_parts(batch):
+                yield pa.RecordBatch.from_pydict({"doc_id": ids} | _aligned(tokens, texts))
         tokens.forget()
 
     kind = docs.schema["doc_id"].dataType.simpleString()

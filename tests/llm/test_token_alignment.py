@@ -5,6 +5,7 @@ import os
 from collections import Counter
 
 import duckdb
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -87,3 +88,12 @@ def test_strange_texts(spark, encode, monkeypatch):
     monkeypatch.setattr(token_alignment, "BROADCAST_BYTES", -1)
     by_join = token_alignment.weigh_links(aligned).drop("groups").where(F.lit(True)).collect()
     assert sorted(by_table) == sorted(by_join)
+
+
+def test_few_texts_are_merged_at_a_time():
+    # Made-up texts: many short ones, a long one and a null.
+    texts = [*["word " * 200] * 2500, "x" * 700_000, None]
+    parts = list(token_alignment.small_parts(pa.RecordBatch.from_pydict({"doc_id": list(range(len(texts))), "text": texts})))
+    assert [i for ids, _ in parts for i in ids.to_pylist()] == list(range(len(texts)))
+    assert [t for _, part in parts for t in part] == [(t or "").encode() for t in texts]
+    assert all(len(part) == 1 or sum(map(len, part)) <= 500_000 for _, part in parts)
