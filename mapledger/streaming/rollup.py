@@ -24,6 +24,11 @@ read, so all rows carry the final date.
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,6 +73,13 @@ def _write(rows: DataFrame, path: str, *folders: str) -> None:
     rows.hint("rebalance", folders[0]).write.mode("overwrite").partitionBy(*folders).parquet(path)
 
 
+def _together(spark: SparkSession, *writes: Callable[[], None]) -> None:
+    """Run writes that don't need each other side by side, so none leaves cores idle at its end."""
+    with ThreadPoolExecutor(len(writes)) as pool:
+        for written in [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]:
+            written.result()
+
+
 class IncrementalRollup:
     """Tables maintained under ``out`` for a roster ``members``."""
 
@@ -113,11 +125,10 @@ class IncrementalRollup:
         touched = sorted(r["bucket"] for r in
                          cs.select(_bucket("id").alias("bucket"))
                          .unionByName(h.select(_bucket("changeset").alias("bucket"))).distinct().collect())
-        for name, df, key in (("changesets", cs, "id"), ("history", h, "changeset")):
-            if name == "history" and h.isEmpty():
-                continue
-            _write(df.withColumn("bucket", _bucket(key)).withColumn("batch", F.lit(batch_id)),
-                   self.path(f"landing/{name}"), "bucket", "batch")
+        landed = [("changesets", cs, "id")] + ([] if h.isEmpty() else [("history", h, "changeset")])
+        _together(self.spark, *[functools.partial(
+            _write, df.withColumn("bucket", _bucket(key)).withColumn("batch", F.lit(batch_id)),
+            self.path(f"landing/{name}"), "bucket", "batch") for name, df, key in landed])
         batch.unpersist()
         if touched and self._exists("landing/changesets"):
             landed = snapshot.input_bytes(self.spark, [self.path("landing")])
@@ -136,8 +147,10 @@ class IncrementalRollup:
         mcs = self._read("member_changesets", mcs.schema).where(F.col("bucket").isin(buckets))
         tags = (mcs.select("bucket", F.explode("hashtags").alias("hashtag"))
                 .groupBy("bucket", "hashtag").agg(F.count(F.lit(1)).alias("count")))
-        _write(tags, self.path("hashtag_counts"), "bucket")
+        _together(self.spark, lambda: _write(tags, self.path("hashtag_counts"), "bucket"),
+                  lambda: self._update_facts(mcs))
 
+    def _update_facts(self, mcs: DataFrame) -> None:
         # A fact row depends on the changesets of its (uid, tile, day), all in
         # one month: rebuild the touched months (a handful of recent months
         # for new uploads, the old month for a late row).

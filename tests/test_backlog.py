@@ -3,11 +3,13 @@
 import glob
 import os
 import tempfile
+import threading
 
 import pyarrow.parquet as pq
 import pytest
 
 from mapledger.plans import jobs
+from mapledger.streaming import rollup as stream_rollup
 
 
 @pytest.fixture(scope="module")
@@ -48,3 +50,22 @@ def test_streams_keep_only_what_their_tables_are_made_from(spark, backlog, name)
     for table, unused in (("history", {"tags", "nds", "relation_members"}), ("changesets", {"user_name", "comments_count"})):
         files = glob.glob(f"{out}/{table}/*/*/*.parquet")
         assert files and not unused & set(pq.read_schema(files[0]).names)
+
+
+def test_a_stream_writes_tables_side_by_side(spark, backlog, monkeypatch):
+    write, pairs = stream_rollup._write, {name: threading.Barrier(2, timeout=60) for name in ("landing", "counts")}
+
+    def meet(rows, path, *folders):
+        if "/landing/" in path:
+            pairs["landing"].wait()
+        elif path.endswith(("/hashtag_counts", "/facts")):
+            pairs["counts"].wait()
+        write(rows, path, *folders)
+
+    monkeypatch.setattr(stream_rollup, "_write", meet)
+    work = tempfile.mkdtemp(prefix="run-")
+    state = stream_rollup.run_incremental_rollup(
+        spark, f"{backlog}/changesets.parquet", f"{backlog}/planet_history.parquet",
+        jobs.tables.read_members(spark, backlog), f"{work}/out", f"{work}/checkpoint")
+    want = jobs.hashtag_counts(spark, backlog).select("hashtag", "count")
+    assert sorted(map(tuple, state.hashtag_counts().collect())) == sorted(map(tuple, want.collect()))
