@@ -12,3 +12,15 @@ def test_a_groups_points_are_read_and_joined_once(spark, small):
     want = jobs.daily_rollup(spark, small)
     same = ["uid", "quadkey", "_day", "centroid", "convex_hull"]
     assert sorted(map(tuple, got.select(*same).collect())) == sorted(map(tuple, want.select(*same).collect()))
+
+
+def _totals_plan(spark, small):
+    changesets, history, members = fact.inputs(spark, small)
+    totals = rollup.changeset_totals(history, rollup.changeset_geometry(changesets, members))
+    return totals._jdf.queryExecution()
+
+
+def test_removing_repeated_versions_keeps_one_number_for_each(spark, small):
+    plan = _totals_plan(spark, small).optimizedPlan().toString()
+    repeats = next(line for line in plan.splitlines() if "Aggregate [changeset" in line and "version" in line)
+    assert repeats.count("first(") == 1
