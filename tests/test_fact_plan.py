@@ -24,3 +24,8 @@ def test_removing_repeated_versions_keeps_one_number_for_each(spark, small):
     plan = _totals_plan(spark, small).optimizedPlan().toString()
     repeats = next(line for line in plan.splitlines() if "Aggregate [changeset" in line and "version" in line)
     assert repeats.count("first(") == 1
+
+
+def test_the_history_is_not_sorted_to_find_members_versions(spark, small):
+    plan = _totals_plan(spark, small).sparkPlan().toString()
+    assert "ShuffledHashJoin [changeset" in plan
