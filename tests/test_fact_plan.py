@@ -1,5 +1,6 @@
 """The fact table's tasks hold few sorted or hashed copies of their rows."""
 
+from mapledger import config
 from mapledger.plans import fact, jobs, rollup
 from mapledger.sources import tables
 
@@ -29,3 +30,8 @@ def test_removing_repeated_versions_keeps_one_number_for_each(spark, small):
 def test_the_history_is_not_sorted_to_find_members_versions(spark, small):
     plan = _totals_plan(spark, small).sparkPlan().toString()
     assert "ShuffledHashJoin [changeset" in plan
+
+
+def test_large_joins_send_python_small_batches(spark):
+    with config.small_tasks(spark, 8):
+        assert int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) <= 1000

@@ -66,6 +66,12 @@ def test_chunked_hull_equals_direct(spark):
     assert a == b
 
 
+def test_only_full_chunks_are_reduced(spark):
+    lists = spark.createDataFrame([(None, None), ([0.0, 1.0, 2.0, 1.0], [0.0, 0.0, 0.0, 1.0])], "xs array<double>, ys array<double>")
+    got = [r.h.xs for r in lists.select(pointset.partial_hull("xs", "ys").alias("h")).collect()]
+    assert got[0] is None and sorted(got[1]) == [0.0, 1.0, 2.0]
+
+
 def _square(x0, y0, x1, y1):
     x0, y0, x1, y1 = map(float, (x0, y0, x1, y1))
     return [{"lon": x0, "lat": y0}, {"lon": x1, "lat": y0}, {"lon": x1, "lat": y1},
